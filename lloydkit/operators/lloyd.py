@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from lloydkit.operators import kernel as K
 from lloydkit.operators.points import DatasetInfo
+from lloydkit.session import ship_package
 
 DEFAULT_MAX_ITER = 20
 # Upper bound on the centroid bytes shipped to the tasks in one broadcast. Datasets whose
@@ -121,6 +122,7 @@ def run_kernel(spark: SparkSession, points: DataFrame, payload: dict, make_kerne
     statistic rows by (ds, grp, slot), ``"min_key"`` keeps the smallest key per (ds, grp) and
     ``"farthest"`` keeps the largest distances per dataset.
     """
+    ship_package(spark)
     sizes = {g: sum(v.nbytes for v in p.values() if isinstance(v, np.ndarray)) + 1024 for g, p in payload.items()}
     out = []
     for group in _broadcast_groups(sizes):
@@ -175,11 +177,17 @@ def _stats_from_rows(rows: list, fits: dict[int, DatasetFit], e_coord: dict, e_s
     return out
 
 
-def _means(stats: PassStats, old: np.ndarray, e: int) -> np.ndarray:
+def exact_to_float(total: int, e: int, n: int = 1) -> float:
+    """``total * 2**(e-92) / n`` rounded once to float64 (Python int division is correctly rounded)."""
+    return math.ldexp(total / n, e - K.FRACTION_BITS)
+
+
+def means(stats: PassStats, old: np.ndarray, e: int) -> np.ndarray:
+    """New centroids: exact sums over counts; a cluster without points keeps its old centroid."""
     new = old.copy()
     for j, n in enumerate(stats.counts):
         if n > 0:
-            new[j] = [math.ldexp(s / int(n), e - K.FRACTION_BITS) for s in stats.sums[j]]
+            new[j] = [exact_to_float(s, e, int(n)) for s in stats.sums[j]]
     return new
 
 
@@ -217,20 +225,28 @@ def mean_variance(spark: SparkSession, prepared: PreparedPoints) -> dict[int, fl
     payload = {g: {"C": f.centroids, "E": e[g], "Ep": K.squared_exponent(e[g], f.centroids.shape[1])} for g, f in zero.items()}
     rows = run_kernel(spark, prepared.df, payload, K.pass_kernel, K.STAT_SCHEMA)
     st = _stats_from_rows(rows, zero, e, {g: p["Ep"] for g, p in payload.items()})
-    centred = {g: DatasetFit(infos[g], _means(st[g], zero[g].centroids, e[g])) for g in infos}
+    centred = {g: DatasetFit(infos[g], means(st[g], zero[g].centroids, e[g])) for g in infos}
     payload = {g: {"C": f.centroids, "E": e[g], "Ep": K.squared_exponent(e[g], f.centroids.shape[1])} for g, f in centred.items()}
     rows = run_kernel(spark, prepared.df, payload, K.pass_kernel, K.STAT_SCHEMA)
     st = _stats_from_rows(rows, centred, e, {g: p["Ep"] for g, p in payload.items()})
     return {g: st[g].sse / (infos[g].n * infos[g].d) if infos[g].n and infos[g].d else 0.0 for g in infos}
 
 
-def evaluate(spark: SparkSession, prepared: PreparedPoints, centroids: dict[int, np.ndarray]) -> dict[int, PassStats]:
-    """Assign every point to the given centroids and return counts and exact SSE per dataset."""
+def evaluate(spark: SparkSession, prepared: PreparedPoints, centroids: dict[int, np.ndarray],
+             previous: dict[int, np.ndarray] | None = None) -> dict[int, PassStats]:
+    """Assign every point to the given centroids: counts, exact sums and SSE per dataset.
+
+    With ``previous``, ``moved`` counts the points whose nearest centroid differs between the
+    previous and the given centroids.
+    """
     infos = prepared.by_index()
     e = {g: K.value_exponent(infos[g].max_abs) for g in centroids}
     ep = {g: K.squared_exponent(e[g], infos[g].d) for g in centroids}
     fits = {g: DatasetFit(infos[g], np.asarray(c, dtype=np.float64)) for g, c in centroids.items()}
     payload = {g: {"C": fits[g].centroids, "E": e[g], "Ep": ep[g]} for g in fits}
+    if previous is not None:
+        for g in payload:
+            payload[g]["P"] = np.asarray(previous[g], dtype=np.float64)
     rows = run_kernel(spark, prepared.df, payload, K.pass_kernel, K.STAT_SCHEMA)
     return _stats_from_rows(rows, fits, e, ep)
 
@@ -282,7 +298,7 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
         elapsed = time.perf_counter() - t0
         for g, f in active.items():
             st = stats[g]
-            new = _means(st, f.centroids, e[g])
+            new = means(st, f.centroids, e[g])
             diff = np.abs(new - f.centroids)
             shift = float(diff.max()) if diff.size else 0.0
             shift_sq = float((diff ** 2).sum())
@@ -349,5 +365,6 @@ def transform(spark: SparkSession, prepared: PreparedPoints, centroids: dict[int
     size = sum(p["C"].nbytes for p in payload.values())
     if size > MAX_BROADCAST_BYTES:
         raise ValueError(f"centroids of {size} bytes exceed the broadcast budget; transform datasets in groups")
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(payload)
     return prepared.df.filter(F.col("ds").isin(list(payload))).mapInArrow(K.assign_kernel(bc), K.ASSIGN_SCHEMA)

@@ -286,7 +286,7 @@ def exact_rank_values(df: DataFrame, group: str, value: str, ranks: DataFrame) -
     tagged = part.withColumn("pid", F.spark_partition_id())
     counts = tagged.groupBy("pid", group).agg(F.count(F.lit(1)).alias("c"))
     w = counts.withColumn("before", F.sum("c").over(
-        Window.partitionBy(group).orderBy("pid").rowsBetween(-(1 << 62), -1)))
+        Window.partitionBy(group).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)))
     offsets = w.select("pid", group, F.coalesce("before", F.lit(0)).alias("before"), "c")
     wanted = offsets.join(F.broadcast(ranks), group).filter(
         (F.col("r") > F.col("before")) & (F.col("r") <= F.col("before") + F.col("c")))
@@ -297,3 +297,150 @@ def exact_rank_values(df: DataFrame, group: str, value: str, ranks: DataFrame) -
         .filter(F.col("rn") == F.col("r"))
         .select(group, F.col(value).alias("threshold"))
     )
+
+
+# ---------------------------------------------------------------- seeds and one pass
+
+
+def _seed_frame(spark: SparkSession, infos: list[DatasetInfo], seeds: dict[int, np.ndarray], ids: dict[int, list[int]]) -> DataFrame:
+    by_index = {i.index: i for i in infos}
+    rows = [(by_index[g].name, j, int(ids[g][j]), [float(x) for x in c[j]]) for g, c in seeds.items() for j in range(c.shape[0])]
+    return spark.createDataFrame(rows, "dataset STRING, cluster INT, point_id BIGINT, centroid ARRAY<DOUBLE>")
+
+
+def first_k_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Centroid i of each dataset = the valid point with the (i+1)-th smallest row_no."""
+    valid = blob_valid_points(spark, base_dir)
+    return seeding.first_k_seeds(spark, valid, collect_dataset_info(valid))
+
+
+def random_seeds(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """k distinct valid points per dataset drawn uniformly with a fixed seed."""
+    valid = blob_valid_points(spark, base_dir)
+    return seeding.random_seeds(spark, valid, collect_dataset_info(valid), seed)
+
+
+def kmeanspp_seeds(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """k-means++ seeds per dataset (squared-distance weighted draws, best of several candidates)."""
+    valid = blob_valid_points(spark, base_dir)
+    infos = collect_dataset_info(valid)
+    prepared = lloyd.prepare_points(spark, seeding.with_seed_hash(valid, seed), infos, extra_cols=("h",))
+    seeds, ids = seeding.kmeanspp_seeds(spark, prepared, seed)
+    out = _seed_frame(spark, infos, seeds, ids)
+    prepared.release()
+    return out
+
+
+def _seed_vectors(spark: SparkSession, seeds: DataFrame, infos: list[DatasetInfo]) -> DataFrame:
+    """(dataset, cents): each dataset's centroids as one array ordered by cluster.
+
+    Collects k rows per dataset; the result is broadcast when the model bytes are below the
+    budget (known from the collected profile), otherwise joined with a shuffle.
+    """
+    per = seeds.groupBy("dataset").agg(F.sort_array(F.collect_list(F.struct("cluster", "centroid"))).alias("cs"))
+    per = per.select("dataset", F.transform("cs", lambda s: s["centroid"]).alias("cents"))
+    model_bytes = sum(i.k * i.d * 8 for i in infos)
+    return F.broadcast(per) if model_bytes <= lloyd.MAX_BROADCAST_BYTES else per
+
+
+def _first_k_context(spark, base_dir):
+    valid = blob_valid_points(spark, base_dir)
+    infos = collect_dataset_info(valid)
+    seeds = seeding.first_k_seeds(spark, valid, infos)
+    return valid, infos, seeds
+
+
+def nearest_centroid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid point's nearest first-k seed (ties to the lowest index) and its squared distance."""
+    valid, infos, seeds = _first_k_context(spark, base_dir)
+    dists = distances_to(F.col("features"), F.col("cents"))
+    return (
+        valid.join(_seed_vectors(spark, seeds, infos), "dataset")
+        .withColumn("ds2", dists)
+        .select("point_id", "dataset", nearest_index(F.col("ds2")).alias("cluster"), F.array_min("ds2").alias("sq_dist"))
+    )
+
+
+def squared_distance_to_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Squared distance from every valid point to every first-k seed of its dataset."""
+    valid, infos, seeds = _first_k_context(spark, base_dir)
+    model_bytes = sum(i.k * i.d * 8 for i in infos)
+    s = seeds.select("dataset", "cluster", "centroid")
+    s = F.broadcast(s) if model_bytes <= lloyd.MAX_BROADCAST_BYTES else s
+    return valid.join(s, "dataset").select(
+        "point_id", "dataset", "cluster", squared_distance(F.col("features"), F.col("centroid")).alias("sq_dist"))
+
+
+def centroid_distances(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Euclidean distance from every embedding to each of the k embeddings with the smallest vec_id."""
+    pts = embedding_points(spark, base_dir)
+    w = Window.partitionBy("dataset").orderBy("point_id")
+    cents = (pts.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= k)
+             .select((F.col("rn") - 1).cast("int").alias("cluster"), F.col("features").alias("centroid")))
+    return pts.crossJoin(F.broadcast(cents)).select(
+        F.col("point_id").alias("vec_id"), "cluster", F.sqrt(squared_distance(F.col("features"), F.col("centroid"))).alias("dist"))
+
+
+def _one_pass(spark, base_dir):
+    """First-k seeds, then one assignment pass with exact per-cluster statistics."""
+    valid = blob_valid_points(spark, base_dir)
+    infos = collect_dataset_info(valid)
+    prepared = lloyd.prepare_points(spark, valid, infos)
+    seeds, ids = seed_arrays(spark, valid, prepared, "first")
+    stats = lloyd.evaluate(spark, prepared, seeds)
+    return prepared, infos, seeds, stats
+
+
+def cluster_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dataset and non-empty cluster: points assigned to the nearest seed and their exact float64 sums."""
+    prepared, infos, seeds, stats = _one_pass(spark, base_dir)
+    rows = []
+    for g, st in stats.items():
+        i = prepared.by_index()[g]
+        e = K.value_exponent(i.max_abs)
+        for j, n in enumerate(st.counts):
+            if n > 0:
+                sums = [lloyd.exact_to_float(s, e) for s in st.sums[j]]
+                rows.append((i.name, j, int(n), sums))
+    prepared.release()
+    return spark.createDataFrame(rows, "dataset STRING, cluster INT, n BIGINT, sums ARRAY<DOUBLE>")
+
+
+def _updated(prepared, seeds, stats):
+    out = {}
+    for g, st in stats.items():
+        e = K.value_exponent(prepared.by_index()[g].max_abs)
+        out[g] = lloyd.means(st, seeds[g], e)
+    return out
+
+
+def centroid_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Centroids after one pass: mean of assigned points; an empty cluster keeps its seed."""
+    prepared, infos, seeds, stats = _one_pass(spark, base_dir)
+    new = _updated(prepared, seeds, stats)
+    rows = [(prepared.by_index()[g].name, j, int(stats[g].counts[j]), [float(x) for x in c[j]])
+            for g, c in new.items() for j in range(c.shape[0])]
+    prepared.release()
+    return spark.createDataFrame(rows, "dataset STRING, cluster INT, n BIGINT, centroid ARRAY<DOUBLE>")
+
+
+def centroid_shift(spark: SparkSession, base_dir: str, tol: float = 1e-12) -> DataFrame:
+    """Largest absolute coordinate change between seeds and once-updated centroids, per dataset."""
+    prepared, infos, seeds, stats = _one_pass(spark, base_dir)
+    new = _updated(prepared, seeds, stats)
+    rows = []
+    for g, c in new.items():
+        shift = float(np.abs(c - seeds[g]).max()) if c.size else 0.0
+        rows.append((prepared.by_index()[g].name, shift, shift > tol))
+    prepared.release()
+    return spark.createDataFrame(rows, "dataset STRING, max_shift DOUBLE, moved BOOLEAN")
+
+
+def reassignment_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points whose nearest centroid differs between the seeds and the once-updated centroids."""
+    prepared, infos, seeds, stats = _one_pass(spark, base_dir)
+    new = _updated(prepared, seeds, stats)
+    moved = lloyd.evaluate(spark, prepared, new, previous=seeds)
+    rows = [(prepared.by_index()[g].name, int(st.counts.sum()), int(st.moved.sum())) for g, st in moved.items()]
+    prepared.release()
+    return spark.createDataFrame(rows, "dataset STRING, n BIGINT, reassigned BIGINT")

@@ -55,3 +55,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         base = base[len("file:"):]
     token = os.urandom(6).hex()
     return f"{base.rstrip('/')}/{name}-{token}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``lloydkit`` importable in the Python workers of this SparkContext.
+
+    The Arrow kernels are functions of this package, so executors must be able to import it.
+    When it is not installed on the executors, a zip of the package is added with
+    ``addPyFile`` once per SparkContext.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="lloydkit-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "lloydkit"), "zip", os.path.dirname(pkg_dir), "lloydkit")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
