@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 PID = "_range_pid"
 
 
-def range_slices(df: DataFrame, group: str, order: str, partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned by (group, order), tagged with their partition id."""
-    parts = df.repartitionByRange(partitions, group, order) if partitions else df.repartitionByRange(group, order)
+def _order_list(order) -> list:
+    return list(order) if isinstance(order, (list, tuple)) else [order]
+
+
+def range_slices(df: DataFrame, group: str, order, partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned by (group, *order), tagged with their partition id."""
+    keys = [group, *_order_list(order)]
+    parts = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     return parts.withColumn(PID, F.spark_partition_id())
 
 
-def running_count(df: DataFrame, group: str, order: str, flag: str, out: str, partitions: int | None = None) -> DataFrame:
+def running_count(df: DataFrame, group: str, order, flag: str, out: str, partitions: int | None = None) -> DataFrame:
     """Adds ``out`` = number of rows with a true ``flag`` in the same group up to and including
     this row (by ``order``)."""
     s = range_slices(df, group, order, partitions)
@@ -30,7 +35,7 @@ def running_count(df: DataFrame, group: str, order: str, flag: str, out: str, pa
     before = per.withColumn(
         "_before", F.coalesce(F.sum("_c").over(Window.partitionBy(group).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select(PID, group, "_before")
-    local = F.sum(f).over(Window.partitionBy(PID, group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    local = F.sum(f).over(Window.partitionBy(PID, group).orderBy(*_order_list(order)).rowsBetween(Window.unboundedPreceding, 0))
     return (
         s.join(before, [PID, group])
         .withColumn(out, (local + F.col("_before")).cast("bigint"))
