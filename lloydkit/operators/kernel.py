@@ -179,27 +179,39 @@ class PassAccumulator:
         return np.full(len(grp), g, np.int32), grp.astype(np.int32), slot.astype(np.int32), self.stats[nz]
 
 
+def models_by_dataset(payload: dict, key: str = "C") -> tuple[dict[int, list], dict[int, int]]:
+    """Group model ids by the dataset index they read (``ds``, default the model id itself)."""
+    by_ds: dict[int, list] = {}
+    for m, p in payload.items():
+        by_ds.setdefault(int(p.get("ds", m)), []).append(m)
+    dims = {g: payload[ms[0]][key].shape[1] for g, ms in by_ds.items()}
+    return by_ds, dims
+
+
 def pass_kernel(bc, ds_col: str = "ds", feat_col: str = "features"):
     """mapInArrow function: assign points to the nearest centroid and emit partial statistics.
 
-    ``bc.value`` maps a dataset index to a dict with ``C`` (k x d centroids used for this
-    pass), optional ``P`` (centroids of the previous pass, to count reassigned points),
-    ``E`` and ``Ep`` (exponents for coordinate and squared-distance sums).
+    ``bc.value`` maps a model id to a dict with ``C`` (k x d centroids used for this pass),
+    ``ds`` (the dataset index whose points the model reads; several models may share one),
+    optional ``P`` (centroids of the previous pass, to count reassigned points), and ``E`` and
+    ``Ep`` (exponents for coordinate and squared-distance sums). Output rows carry the model id
+    in the ``ds`` column.
     """
 
     def run(batches):
         payload = bc.value
-        dims = {g: p["C"].shape[1] for g, p in payload.items()}
+        by_ds, dims = models_by_dataset(payload)
         accs: dict[int, PassAccumulator] = {}
         for batch in batches:
             for g, _rows, X in iter_groups(batch, ds_col, feat_col, dims):
-                p = payload[g]
-                idx, best = nearest(X, p["C"])
-                prev = nearest(X, p["P"])[0] if p.get("P") is not None else None
-                acc = accs.get(g)
-                if acc is None:
-                    acc = accs[g] = PassAccumulator(p["C"].shape[0], dims[g])
-                acc.add(X, idx, best, prev, p["E"], p["Ep"])
+                for m in by_ds[g]:
+                    p = payload[m]
+                    idx, best = nearest(X, p["C"])
+                    prev = nearest(X, p["P"])[0] if p.get("P") is not None else None
+                    acc = accs.get(m)
+                    if acc is None:
+                        acc = accs[m] = PassAccumulator(p["C"].shape[0], dims[g])
+                    acc.add(X, idx, best, prev, p["E"], p["Ep"])
         cols = [[], [], [], []]
         for g, acc in accs.items():
             for c, v in zip(cols, acc.rows(g)):
@@ -234,24 +246,25 @@ def assign_kernel(bc, ds_col: str = "ds", feat_col: str = "features", id_col: st
 
 
 def farthest_kernel(bc, ds_col: str = "ds", feat_col: str = "features", id_col: str = "point_id"):
-    """mapInArrow function: per partition and dataset, the ``m`` points farthest from their own
-    nearest centroid (ties by smaller point_id), with their features. ``bc.value[g]`` holds
-    ``C`` and ``m``."""
+    """mapInArrow function: per partition and model, the ``m`` points farthest from their own
+    nearest centroid (ties by smaller point_id), with their features. ``bc.value[model]`` holds
+    ``C``, ``m`` and ``ds``."""
 
     def run(batches):
         payload = bc.value
-        dims = {g: p["C"].shape[1] for g, p in payload.items()}
+        by_ds, dims = models_by_dataset(payload)
         best_rows: dict[int, list] = {}
         for batch in batches:
             ids = batch.column(id_col).to_numpy(zero_copy_only=False)
             for g, rows, X in iter_groups(batch, ds_col, feat_col, dims):
-                m = payload[g]["m"]
-                idx, dist = nearest(X, payload[g]["C"])
-                order = np.lexsort((ids[rows], -dist))[:m]
-                kept = best_rows.setdefault(g, [])
-                kept.extend((float(dist[o]), int(ids[rows][o]), int(idx[o]), X[o].tolist()) for o in order)
-                kept.sort(key=lambda t: (-t[0], t[1]))
-                del kept[m:]
+                for model in by_ds[g]:
+                    m = payload[model]["m"]
+                    idx, dist = nearest(X, payload[model]["C"])
+                    order = np.lexsort((ids[rows], -dist))[:m]
+                    kept = best_rows.setdefault(model, [])
+                    kept.extend((float(dist[o]), int(ids[rows][o]), int(idx[o]), X[o].tolist()) for o in order)
+                    kept.sort(key=lambda t: (-t[0], t[1]))
+                    del kept[m:]
         out = [(g, -1, 0.0, pid, dist, feats) for g, kept in best_rows.items() for dist, pid, _c, feats in kept]
         if out:
             yield _candidate_batch(out)

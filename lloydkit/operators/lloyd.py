@@ -129,7 +129,8 @@ def run_kernel(spark: SparkSession, points: DataFrame, payload: dict, make_kerne
         part = {g: payload[g] for g in group}
         bc = spark.sparkContext.broadcast(part)
         try:
-            df = points.filter(F.col("ds").isin(group)).mapInArrow(make_kernel(bc), schema)
+            datasets = sorted({int(p.get("ds", m)) for m, p in part.items()})
+            df = points.filter(F.col("ds").isin(datasets)).mapInArrow(make_kernel(bc), schema)
             if reduce == "sum":
                 df = df.groupBy("ds", "grp", "slot").agg(F.sum(F.col("ival").cast("decimal(38,0)")).alias("v"))
             elif reduce == "min_key":
@@ -196,7 +197,7 @@ def _relocate(spark, points, fits, stats, e_coord):
     need = {g: int((st.counts == 0).sum()) for g, st in stats.items() if (st.counts == 0).any()}
     if not need:
         return
-    payload = {g: {"C": fits[g].used, "m": m} for g, m in need.items()}
+    payload = {g: {"C": fits[g].used, "m": m, "ds": fits[g].info.index} for g, m in need.items()}
     rows = run_kernel(spark, points, payload, K.farthest_kernel, K.CANDIDATE_SCHEMA, reduce="farthest")
     by_ds: dict[int, list] = {}
     for r in rows:
@@ -233,17 +234,20 @@ def mean_variance(spark: SparkSession, prepared: PreparedPoints) -> dict[int, fl
 
 
 def evaluate(spark: SparkSession, prepared: PreparedPoints, centroids: dict[int, np.ndarray],
-             previous: dict[int, np.ndarray] | None = None) -> dict[int, PassStats]:
-    """Assign every point to the given centroids: counts, exact sums and SSE per dataset.
+             previous: dict[int, np.ndarray] | None = None, model_ds: dict[int, int] | None = None) -> dict[int, PassStats]:
+    """Assign every point to the given centroids: counts, exact sums and SSE per model.
 
-    With ``previous``, ``moved`` counts the points whose nearest centroid differs between the
+    Models are keyed by id; ``model_ds`` names the dataset index each model reads (default:
+    the id itself), so several models of one dataset are evaluated in the same pass. With
+    ``previous``, ``moved`` counts the points whose nearest centroid differs between the
     previous and the given centroids.
     """
     infos = prepared.by_index()
-    e = {g: K.value_exponent(infos[g].max_abs) for g in centroids}
-    ep = {g: K.squared_exponent(e[g], infos[g].d) for g in centroids}
-    fits = {g: DatasetFit(infos[g], np.asarray(c, dtype=np.float64)) for g, c in centroids.items()}
-    payload = {g: {"C": fits[g].centroids, "E": e[g], "Ep": ep[g]} for g in fits}
+    model_ds = model_ds or {m: m for m in centroids}
+    e = {m: K.value_exponent(infos[model_ds[m]].max_abs) for m in centroids}
+    ep = {m: K.squared_exponent(e[m], infos[model_ds[m]].d) for m in centroids}
+    fits = {m: DatasetFit(infos[model_ds[m]], np.asarray(c, dtype=np.float64)) for m, c in centroids.items()}
+    payload = {m: {"C": fits[m].centroids, "E": e[m], "Ep": ep[m], "ds": model_ds[m]} for m in fits}
     if previous is not None:
         for g in payload:
             payload[g]["P"] = np.asarray(previous[g], dtype=np.float64)
@@ -252,25 +256,28 @@ def evaluate(spark: SparkSession, prepared: PreparedPoints, centroids: dict[int,
 
 
 def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarray], options: FitOptions,
-        state_dir: str | None = None, resume: bool = False, stop_after: int | None = None) -> dict[int, DatasetFit]:
+        state_dir: str | None = None, resume: bool = False, stop_after: int | None = None,
+        model_ds: dict[int, int] | None = None) -> dict[int, DatasetFit]:
     """Run Lloyd passes on every dataset in ``seeds`` until each one stops.
 
     ``state_dir`` (a folder on shared storage) receives the state of every dataset after
     every pass; with ``resume`` the fit starts from the last saved pass and skips datasets
     that had finished. ``stop_after`` ends the run early after that many passes of this call
-    (to simulate an interruption).
+    (to simulate an interruption). Models are keyed by id and ``model_ds`` names the dataset
+    index each one reads (default: the id itself); models of the same dataset share passes.
     """
     infos = prepared.by_index()
+    model_ds = model_ds or {m: m for m in seeds}
     tol = options.tolerance()
-    e = {g: K.value_exponent(infos[g].max_abs) for g in seeds}
-    ep = {g: K.squared_exponent(e[g], infos[g].d) for g in seeds}
-    fits = {g: DatasetFit(infos[g], np.asarray(c, dtype=np.float64).copy()) for g, c in seeds.items()}
+    e = {g: K.value_exponent(infos[model_ds[g]].max_abs) for g in seeds}
+    ep = {g: K.squared_exponent(e[g], infos[model_ds[g]].d) for g in seeds}
+    fits = {g: DatasetFit(infos[model_ds[g]], np.asarray(c, dtype=np.float64).copy()) for g, c in seeds.items()}
     if resume and state_dir:
         _load_state(spark, state_dir, fits)
     var_tol = {}
     if options.stop == "variance":
-        mv = mean_variance(spark, PreparedPoints(prepared.df, [infos[g] for g in seeds]))
-        var_tol = {g: tol * mv[g] for g in seeds}
+        mv = mean_variance(spark, PreparedPoints(prepared.df, [infos[i] for i in sorted(set(model_ds.values()))]))
+        var_tol = {g: tol * mv[model_ds[g]] for g in seeds}
     passes_run = 0
     while True:
         active = {g: f for g, f in fits.items() if not f.done and f.iterations < options.max_iter}
@@ -285,7 +292,7 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
         need_prev = options.stop in ("stable", "variance") or options.track_reassigned
         payload = {}
         for g, f in active.items():
-            p = {"C": f.centroids, "E": e[g], "Ep": ep[g]}
+            p = {"C": f.centroids, "E": e[g], "Ep": ep[g], "ds": model_ds[g]}
             if need_prev and f.used is not None:
                 p["P"] = f.used
             payload[g] = p
@@ -336,8 +343,8 @@ def _save_state(spark, state_dir: str, fits: dict[int, DatasetFit], step: int):
             "sizes": f.sizes, "iterations": f.iterations, "converged": f.converged, "done": f.done,
             "history": f.history, "seconds": f.seconds,
         }
-        rows.append((f.info.name, f.iterations, json.dumps(state)))
-    (spark.createDataFrame(rows, "dataset STRING, iterations INT, state STRING")
+        rows.append((int(g), f.info.name, f.iterations, json.dumps(state)))
+    (spark.createDataFrame(rows, "model INT, dataset STRING, iterations INT, state STRING")
      .coalesce(1).write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/step={step:05d}"))
 
 
@@ -346,11 +353,10 @@ def _load_state(spark, state_dir: str, fits: dict[int, DatasetFit]):
         saved = spark.read.parquet(state_dir)
     except Exception:
         return
-    latest = saved.groupBy("dataset").agg(F.max_by("state", F.struct("step", "iterations")).alias("state")).collect()
-    by_name = {f.info.name: f for f in fits.values()}
+    latest = saved.groupBy("model", "dataset").agg(F.max_by("state", F.struct("step", "iterations")).alias("state")).collect()
     for r in latest:
-        f = by_name.get(r["dataset"])
-        if f is None:
+        f = fits.get(r["model"])
+        if f is None or f.info.name != r["dataset"]:
             continue
         s = json.loads(r["state"])
         f.centroids = np.array(s["centroids"], dtype=np.float64)

@@ -207,27 +207,36 @@ def within_cluster_sse(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "dataset STRING, n BIGINT, k INT, sse DOUBLE, mean_sq_dist DOUBLE, empty_clusters INT")
 
 
+def first_rows(spark: SparkSession, valid: DataFrame, infos: list[DatasetInfo], k_max: int) -> dict[int, np.ndarray]:
+    """The first min(k_max, n) valid points of each dataset by row_no, as matrices by dataset index."""
+    capped = [DatasetInfo(i.index, i.name, i.n, i.d, min(k_max, i.n), i.n_labels, i.max_abs) for i in infos]
+    rows = seeding.top_k_per_dataset(spark, valid, capped, ["row_no", "point_id"]).collect()
+    return seeding.seeds_to_arrays(rows, capped)[0]
+
+
 def k_sweep_elbow(spark: SparkSession, base_dir: str, k_values=range(1, 13)) -> DataFrame:
-    """For each dataset and k in 1..12: shift-stop fit, then SSE against the final centroids."""
+    """For each dataset and k in 1..12: shift-stop fit from the first k points, then the SSE
+    against the final centroids. All (dataset, k) models share each pass over the points."""
     valid = blob_valid_points(spark, base_dir)
-    base_infos = collect_dataset_info(valid)
-    prepared = lloyd.prepare_points(spark, valid, base_infos)
+    infos = collect_dataset_info(valid)
+    prepared = lloyd.prepare_points(spark, valid, infos)
+    ks = sorted(k_values)
+    heads = first_rows(spark, valid, infos, max(ks))
+    n_ds = len(infos)
+    seeds, model_ds, model_k = {}, {}, {}
+    for i in infos:
+        for t, k in enumerate(ks):
+            if k <= i.n:
+                m = i.index + n_ds * t
+                seeds[m], model_ds[m], model_k[m] = heads[i.index][:k], i.index, k
+    fits = lloyd.fit(spark, prepared, seeds, FitOptions(stop="shift"), model_ds=model_ds)
+    ev = lloyd.evaluate(spark, prepared, {m: f.centroids for m, f in fits.items()}, model_ds=model_ds)
+    base = {model_ds[m]: ev[m].sse for m in fits if model_k[m] == 1}
     rows = []
-    sse_k1: dict[str, float] = {}
-    for k in k_values:
-        infos = [DatasetInfo(i.index, i.name, i.n, i.d, k, i.n_labels, i.max_abs) for i in base_infos if k <= i.n]
-        if not infos:
-            continue
-        sub = PreparedPoints(prepared.df, infos)
-        run = run_fit(spark, valid, "first", FitOptions(stop="shift"), infos=infos, prepared=sub)
-        ev = lloyd.evaluate(spark, sub, {g: f.centroids for g, f in run.fits.items()})
-        for g, f in run.fits.items():
-            sse = float(ev[g].sse)
-            if k == 1:
-                sse_k1[f.info.name] = sse
-            base = sse_k1.get(f.info.name)
-            ratio = sse / base if base else None
-            rows.append((f.info.name, k, int(f.iterations), bool(f.converged), sse, ratio))
+    for m, f in fits.items():
+        sse = float(ev[m].sse)
+        b = base.get(model_ds[m])
+        rows.append((f.info.name, model_k[m], int(f.iterations), bool(f.converged), sse, sse / b if b else None))
     prepared.release()
     return spark.createDataFrame(rows, "dataset STRING, k INT, iterations INT, converged BOOLEAN, sse DOUBLE, sse_ratio DOUBLE")
 
