@@ -75,49 +75,30 @@ def limbs_to_fraction(limb_sums, exponent: int) -> Fraction:
     return Fraction(total) * (Fraction(2) ** (exponent - FRACTION_BITS))
 
 
-def nearest(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of and squared distance to the nearest row of C for every row of X.
-
-    Distances add (x - c)^2 over dimensions in order; strict ``<`` keeps the lowest index
-    on exact ties.
-    """
-    m = X.shape[0]
-    k, d = C.shape
-    XT = np.ascontiguousarray(X.T)
-    best = np.full(m, np.inf)
-    idx = np.zeros(m, dtype=np.int32)
-    acc = np.empty(m)
-    tmp = np.empty(m)
-    for j in range(k):
-        acc.fill(0.0)
-        cj = C[j]
-        for i in range(d):
-            np.subtract(XT[i], cj[i], out=tmp)
-            np.multiply(tmp, tmp, out=tmp)
-            np.add(acc, tmp, out=acc)
-        better = acc < best
-        best[better] = acc[better]
-        idx[better] = j
-    return idx, best
-
-
 def distances_to_each(X: np.ndarray, C: np.ndarray) -> np.ndarray:
-    """(m, k) squared distances, dimension order as in :func:`nearest`."""
+    """(m, k) squared distances: (x - c)^2 added over dimensions in order, for all centroids at
+    once (the same operations per element as a dimension loop, so the sums are bit-identical)."""
     m = X.shape[0]
     k, d = C.shape
-    XT = np.ascontiguousarray(X.T)
-    out = np.empty((m, k))
-    tmp = np.empty(m)
-    for j in range(k):
-        acc = np.zeros(m)
-        for i in range(d):
-            np.subtract(XT[i], C[j, i], out=tmp)
-            np.multiply(tmp, tmp, out=tmp)
-            np.add(acc, tmp, out=acc)
-        out[:, j] = acc
+    out = np.zeros((m, k))
+    tmp = np.empty((m, k))
+    for i in range(d):
+        np.subtract(X[:, i:i + 1], C[None, :, i], out=tmp)
+        np.multiply(tmp, tmp, out=tmp)
+        np.add(out, tmp, out=out)
     return out
 
 
+def nearest(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of and squared distance to the nearest row of C for every row of X.
+
+    ``argmin`` returns the first minimum, so exact ties go to the lowest index.
+    """
+    dist = distances_to_each(X, C)
+    idx = np.argmin(dist, axis=1).astype(np.int32)
+    return idx, dist[np.arange(X.shape[0]), idx]
+
+
 def _group_sums(keys: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     """Exact int64 sums of the rows of ``values`` (m, w) per key in [0, n_groups)."""
     out = np.zeros((n_groups, values.shape[1]), dtype=np.int64)
