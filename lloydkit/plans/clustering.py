@@ -20,6 +20,7 @@ from lloydkit.operators import lloyd
 from lloydkit.operators import seeding
 from lloydkit.operators.lloyd import FitOptions, PreparedPoints
 from lloydkit.operators.points import DatasetInfo, collect_dataset_info, valid_points
+from lloydkit.plans.sql_fragments import FIRST_K_SEEDS_SQL, SEED_DISTANCES_SQL
 from lloydkit.sources.tables import read_table
 
 FIT_SCHEMA = "dataset STRING, cluster INT, centroid ARRAY<DOUBLE>, size BIGINT, iterations INT, converged BOOLEAN"
@@ -453,3 +454,26 @@ def reassignment_count(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = [(prepared.by_index()[g].name, int(st.counts.sum()), int(st.moved.sum())) for g, st in moved.items()]
     prepared.release()
     return spark.createDataFrame(rows, "dataset STRING, n BIGINT, reassigned BIGINT")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what some of the jobs above return, used by the tests.
+
+FIRST_K_SEEDS_QUERY_SQL = FIRST_K_SEEDS_SQL
+
+SQUARED_DISTANCE_TO_SEEDS_SQL = SEED_DISTANCES_SQL
+
+NEAREST_CENTROID_SQL = f"""
+SELECT point_id, dataset, cluster, sq_dist FROM ({SEED_DISTANCES_SQL})
+QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY sq_dist, cluster) = 1
+"""
+
+CENTROID_DISTANCES_SQL = """
+WITH e AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS f FROM embeddings WHERE embedding IS NOT NULL),
+c AS (SELECT CAST(row_number() OVER (ORDER BY vec_id) - 1 AS INTEGER) AS cluster, f AS centroid FROM e
+      QUALIFY row_number() OVER (ORDER BY vec_id) <= 10)
+SELECT e.vec_id, c.cluster,
+       sqrt(list_reduce(list_transform(range(1, len(e.f) + 1), lambda i: (e.f[i] - c.centroid[i]) * (e.f[i] - c.centroid[i])),
+                        lambda a, b: a + b)) AS dist
+FROM e CROSS JOIN c
+"""

@@ -13,6 +13,7 @@ from lloydkit.operators import points as P
 from lloydkit.operators.lloyd import FitOptions
 from lloydkit.operators.ordered import running_count
 from lloydkit.plans.clustering import LINEITEM_MEASURES, blob_valid_points, run_fit
+from lloydkit.plans.sql_fragments import CLASSIFIED_POINTS_SQL
 from lloydkit.session import scratch_path
 from lloydkit.sources import points_csv as C
 from lloydkit.sources.tables import read_table
@@ -154,3 +155,20 @@ def csv_to_fit_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return fits.select(
         "dataset_file_name", tier_of(F.col("dataset_file_name")).alias("dataset_tier"), "number_of_points", "dimensions",
         "number_of_clusters", "convergence_iterations", "converged", F.lit("SUCCESS").alias("status"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what some of the jobs above return, used by the tests.
+
+POINT_VALIDATION_SQL = f"""
+SELECT point_id, dataset, reason IS NULL AS valid, reason FROM ({CLASSIFIED_POINTS_SQL})
+"""
+
+DATASET_PROFILE_SQL = f"""
+SELECT p.dataset, count(*) FILTER (WHERE reason IS NULL) AS n, any_value(p.d) AS d,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_invalid,
+       count(DISTINCT label) FILTER (WHERE reason IS NULL) AS n_labels,
+       CAST(CASE WHEN n_labels > 0 THEN n_labels ELSE 5 END AS INTEGER) AS k,
+       k >= 1 AND k <= n AS k_ok
+FROM ({CLASSIFIED_POINTS_SQL}) p GROUP BY p.dataset
+"""

@@ -13,6 +13,7 @@ from lloydkit.operators import runs as R
 from lloydkit.operators import telemetry as T
 from lloydkit.operators.points import classify_points
 from lloydkit.sources.results_csv import export_columns, shape_label
+from lloydkit.plans.sql_fragments import PARSED_NUMBER_SQL, RUN_SPEEDUP_SQL, SERIAL_BASELINE_SQL, TIER_SQL
 from lloydkit.sources.tables import read_table, table_exists
 
 
@@ -223,3 +224,96 @@ def dataset_size_check(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.coalesce("run_rows", F.lit(0)).cast("bigint").alias("run_rows"),
                 F.coalesce("mismatched_runs", F.lit(0)).cast("bigint").alias("mismatched_runs"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what some of the jobs above return, used by the tests.
+
+SECONDS_SQL = PARSED_NUMBER_SQL.format(col="execution_time_seconds")
+
+BASELINE_TIMES_SQL = SERIAL_BASELINE_SQL
+
+RUN_RATES_SQL = f"""
+SELECT run_seq, run_id, seconds,
+       CASE WHEN number_of_points IS NULL OR seconds IS NULL THEN NULL
+            WHEN seconds > 0 THEN number_of_points / seconds ELSE 0.0 END AS throughput,
+       CASE WHEN cpu_seconds IS NULL OR seconds IS NULL THEN NULL
+            WHEN seconds > 0 THEN cpu_seconds / seconds * 100.0 ELSE 0.0 END AS cpu_percent
+FROM (SELECT DISTINCT ON (run_seq) run_seq, run_id, number_of_points, cpu_seconds, {SECONDS_SQL} AS seconds FROM run_results)
+"""
+
+DATASET_TIER_SQL = f"""
+SELECT n AS dataset_file_name, {TIER_SQL.format(col='n')} AS tier
+FROM (SELECT dataset_file_name AS n FROM run_results UNION SELECT file_name FROM dataset_catalog)
+"""
+
+RUN_SPEEDUP_QUERY_SQL = RUN_SPEEDUP_SQL
+
+SPEEDUP_MATRIX_SQL = f"""
+SELECT dataset_file_name, trim(algorithm_version) AS algorithm, threads_used, count(*) AS runs,
+       avg(speedup) AS mean_speedup, max(speedup) AS best_speedup
+FROM ({RUN_SPEEDUP_SQL}) sp JOIN (SELECT DISTINCT ON (run_seq) run_seq, status FROM run_results) st USING (run_seq)
+WHERE status = 'SUCCESS' AND speedup IS NOT NULL
+GROUP BY ALL
+"""
+
+SCALING_EFFICIENCY_SQL = f"""
+SELECT dataset_file_name, algorithm, threads_used, mean_speedup,
+       CASE WHEN threads_used > 0 THEN mean_speedup / threads_used END AS efficiency
+FROM ({SPEEDUP_MATRIX_SQL}) WHERE algorithm IN ('Naive Parallelism', 'Optimized Parallelism')
+"""
+
+ITERATION_PROFILE_SQL = f"""
+SELECT trim(algorithm_version) AS algorithm, {TIER_SQL.format(col='dataset_file_name')} AS tier, count(*) AS runs,
+       avg(convergence_iterations) AS mean_iterations, max(convergence_iterations) AS max_iterations,
+       count(*) FILTER (WHERE convergence_iterations >= 20) AS capped
+FROM (SELECT DISTINCT ON (run_seq) * FROM run_results)
+WHERE status = 'SUCCESS' AND convergence_iterations IS NOT NULL
+GROUP BY ALL
+"""
+
+RUN_DEDUP_SQL = """
+SELECT run_id, any_value(run_seq) AS run_seq, any_value(algorithm_version) AS algorithm_version,
+       any_value(dataset_file_name) AS dataset_file_name, any_value(execution_time_seconds) AS execution_time_seconds,
+       any_value(logged_at) AS logged_at, count(*) AS copies
+FROM run_results GROUP BY run_id
+"""
+
+RUNS_UPSERT_SQL = """
+SELECT DISTINCT ON (run_id) run_id, run_seq, algorithm_version, dataset_file_name, execution_time_seconds, status, logged_at
+FROM run_results ORDER BY run_id, run_seq DESC
+"""
+
+LOG_RUN_COVERAGE_SQL = """
+WITH r AS (SELECT run_id, any_value(power_metrics_status) AS power_metrics_status FROM run_results GROUP BY run_id),
+l AS (SELECT run_id, count(DISTINCT line_no) AS log_lines FROM telemetry_lines GROUP BY run_id)
+SELECT coalesce(r.run_id, l.run_id) AS run_id, r.run_id IS NOT NULL AS has_result, l.run_id IS NOT NULL AS has_log,
+       coalesce(l.log_lines, 0) AS log_lines, r.power_metrics_status
+FROM r FULL OUTER JOIN l ON r.run_id = l.run_id
+"""
+
+LAST_TEMPERATURE_SQL = """
+SELECT run_id, arg_max(v, line_no) || ' C' AS thermals
+FROM (SELECT DISTINCT ON (run_id, line_no) run_id, line_no,
+             regexp_extract_all(line, '(?i)(?:CPU|GPU).*temperature:\\s*([0-9.]+)\\s*C', 1)[-1] AS v
+      FROM telemetry_lines
+      WHERE regexp_matches(line, '(?i)(?:CPU|GPU).*temperature:\\s*([0-9.]+)\\s*C'))
+GROUP BY run_id
+"""
+
+POWER_SAMPLES_SQL = """
+WITH l AS (SELECT DISTINCT ON (run_id, line_no) run_id, line_no, line FROM telemetry_lines),
+k AS (
+  SELECT run_id, line_no, 'cpu' AS kind, regexp_extract(line, '(?i)CPU Power:\\s*([0-9.]+)\\s*(mW|W)', ['n', 'u']) AS m
+  FROM l WHERE regexp_matches(line, '(?i)CPU Power:\\s*([0-9.]+)\\s*(mW|W)')
+  UNION ALL
+  SELECT run_id, line_no, 'gpu', regexp_extract(line, '(?i)GPU Power:\\s*([0-9.]+)\\s*(mW|W)', ['n', 'u'])
+  FROM l WHERE regexp_matches(line, '(?i)GPU Power:\\s*([0-9.]+)\\s*(mW|W)')
+  UNION ALL
+  SELECT run_id, line_no, 'package', regexp_extract(line, '(?i)(?:Combined|Package).*Power.*:\\s*([0-9.]+)\\s*(mW|W)', ['n', 'u'])
+  FROM l WHERE regexp_matches(line, '(?i)(?:Combined|Package).*Power.*:\\s*([0-9.]+)\\s*(mW|W)')
+)
+SELECT run_id, line_no, kind,
+       CASE WHEN lower(m.u) = 'mw' THEN TRY_CAST(m.n AS DOUBLE) / 1000.0 ELSE TRY_CAST(m.n AS DOUBLE) END AS watts
+FROM k WHERE TRY_CAST(m.n AS DOUBLE) IS NOT NULL
+"""
