@@ -2,9 +2,10 @@
 
 Points are persisted once and never shuffled by a pass. Every pass is one Spark job: the
 Arrow kernel assigns each point to its nearest centroid and accumulates exact partial sums
-per partition, a ``groupBy`` merges the partials, and only per-cluster statistics (k x d
-numbers per dataset) reach the driver, which updates the centroids and applies the stop
-rule. All datasets that are still running share each pass.
+per partition, a ``groupBy`` merges the partials (or the driver, when partitions x model
+size is provably small), and only per-cluster statistics (k x d numbers per dataset) reach
+the driver, which updates the centroids and applies the stop rule. All datasets that are
+still running share each pass.
 
 Variants (one function, three switches):
 
@@ -70,12 +71,18 @@ class DatasetFit:
     seconds: float = 0.0
 
 
+# Partial statistic rows (partitions x clusters x slots) up to this count are merged on the
+# driver in one stage; above it Spark merges them with a groupBy first.
+DRIVER_MERGE_ROWS = 2_000_000
+
+
 @dataclass
 class PreparedPoints:
     """Valid points keyed by a small dataset index, persisted for repeated passes."""
 
     df: DataFrame
     infos: list[DatasetInfo]
+    partitions: int | None = None
 
     def by_index(self) -> dict[int, DatasetInfo]:
         return {i.index: i for i in self.infos}
@@ -97,7 +104,11 @@ def prepare_points(spark: SparkSession, valid: DataFrame, infos: list[DatasetInf
         df = df.repartition(parallelism)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
-    return PreparedPoints(df, infos)
+    return PreparedPoints(df, infos, df.rdd.getNumPartitions())
+
+
+def _bounds(prepared: PreparedPoints) -> dict:
+    return {"partitions": prepared.partitions, "max_points": max((i.n for i in prepared.infos), default=0)}
 
 
 def _broadcast_groups(payload_bytes: dict[int, int], limit: int = MAX_BROADCAST_BYTES) -> list[list[int]]:
@@ -113,14 +124,29 @@ def _broadcast_groups(payload_bytes: dict[int, int], limit: int = MAX_BROADCAST_
     return groups
 
 
+def _merge_on_driver(df: DataFrame) -> list:
+    """Sum partial statistic rows by (ds, grp, slot) on the driver (bounded row count)."""
+    table = df.toArrow()
+    if table.num_rows == 0:
+        return []
+    merged = table.group_by(["ds", "grp", "slot"]).aggregate([("ival", "sum")])
+    return [{"ds": d, "grp": g, "slot": s, "v": v} for d, g, s, v in zip(
+        merged.column("ds").to_pylist(), merged.column("grp").to_pylist(), merged.column("slot").to_pylist(),
+        merged.column("ival_sum").to_pylist())]
+
+
 def run_kernel(spark: SparkSession, points: DataFrame, payload: dict, make_kernel, schema: str,
-               reduce: str = "sum") -> list:
+               reduce: str = "sum", partitions: int | None = None, max_points: int | None = None) -> list:
     """Run one kernel job over the points of the datasets in ``payload``.
 
     The payload is split into broadcast groups of bounded size; each group is one job. The
     per-partition rows are reduced on Spark before they are collected: ``"sum"`` adds
     statistic rows by (ds, grp, slot), ``"min_key"`` keeps the smallest key per (ds, grp) and
     ``"farthest"`` keeps the largest distances per dataset.
+
+    With ``"sum"``, when the number of partitions and the model sizes bound the partial rows
+    below ``DRIVER_MERGE_ROWS`` (and int64 sums cannot overflow, ``max_points`` < 2**35), the
+    partials are merged on the driver, which saves a shuffle stage per pass on small inputs.
     """
     ship_package(spark)
     sizes = {g: sum(v.nbytes for v in p.values() if isinstance(v, np.ndarray)) + 1024 for g, p in payload.items()}
@@ -132,6 +158,12 @@ def run_kernel(spark: SparkSession, points: DataFrame, payload: dict, make_kerne
             datasets = sorted({int(p.get("ds", m)) for m, p in part.items()})
             df = points.filter(F.col("ds").isin(datasets)).mapInArrow(make_kernel(bc), schema)
             if reduce == "sum":
+                slots = sum(p["C"].shape[0] * (K.COORD_SLOT0 + K.N_LIMBS * p["C"].shape[1]) if "C" in p
+                            else len(p.get("candidates", [])) * K.N_LIMBS for p in part.values())
+                small = partitions is not None and partitions * slots <= DRIVER_MERGE_ROWS
+                if small and max_points is not None and max_points < (1 << 35):
+                    out.extend(_merge_on_driver(df))
+                    continue
                 df = df.groupBy("ds", "grp", "slot").agg(F.sum(F.col("ival").cast("decimal(38,0)")).alias("v"))
             elif reduce == "min_key":
                 best = F.min_by(F.struct("key", "point_id", "sq_dist", "features"), F.struct("key", "point_id"))
@@ -224,11 +256,11 @@ def mean_variance(spark: SparkSession, prepared: PreparedPoints) -> dict[int, fl
     e = {g: K.value_exponent(i.max_abs) for g, i in infos.items()}
     zero = {g: DatasetFit(i, np.zeros((1, i.d))) for g, i in infos.items()}
     payload = {g: {"C": f.centroids, "E": e[g], "Ep": K.squared_exponent(e[g], f.centroids.shape[1])} for g, f in zero.items()}
-    rows = run_kernel(spark, prepared.df, payload, K.pass_kernel, K.STAT_SCHEMA)
+    rows = run_kernel(spark, prepared.df, payload, K.pass_kernel, K.STAT_SCHEMA, **_bounds(prepared))
     st = _stats_from_rows(rows, zero, e, {g: p["Ep"] for g, p in payload.items()})
     centred = {g: DatasetFit(infos[g], means(st[g], zero[g].centroids, e[g])) for g in infos}
     payload = {g: {"C": f.centroids, "E": e[g], "Ep": K.squared_exponent(e[g], f.centroids.shape[1])} for g, f in centred.items()}
-    rows = run_kernel(spark, prepared.df, payload, K.pass_kernel, K.STAT_SCHEMA)
+    rows = run_kernel(spark, prepared.df, payload, K.pass_kernel, K.STAT_SCHEMA, **_bounds(prepared))
     st = _stats_from_rows(rows, centred, e, {g: p["Ep"] for g, p in payload.items()})
     return {g: st[g].sse / (infos[g].n * infos[g].d) if infos[g].n and infos[g].d else 0.0 for g in infos}
 
@@ -251,7 +283,7 @@ def evaluate(spark: SparkSession, prepared: PreparedPoints, centroids: dict[int,
     if previous is not None:
         for g in payload:
             payload[g]["P"] = np.asarray(previous[g], dtype=np.float64)
-    rows = run_kernel(spark, prepared.df, payload, K.pass_kernel, K.STAT_SCHEMA)
+    rows = run_kernel(spark, prepared.df, payload, K.pass_kernel, K.STAT_SCHEMA, **_bounds(prepared))
     return _stats_from_rows(rows, fits, e, ep)
 
 
@@ -296,7 +328,7 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
             if need_prev and f.used is not None:
                 p["P"] = f.used
             payload[g] = p
-        rows = run_kernel(spark, prepared.df, payload, K.pass_kernel, K.STAT_SCHEMA)
+        rows = run_kernel(spark, prepared.df, payload, K.pass_kernel, K.STAT_SCHEMA, **_bounds(prepared))
         stats = _stats_from_rows(rows, active, e, ep)
         for g, f in active.items():
             f.used = f.centroids.copy()
