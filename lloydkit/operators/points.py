@@ -17,9 +17,13 @@ from lloydkit.functions.vectors import all_finite, as_double_vector
 DEFAULT_K = 5  # k used when no point carries a label
 
 
+POINT_COLUMNS = ["point_id", "dataset", "row_no", "features", "label"]
+
+
 def distinct_points(points: DataFrame) -> DataFrame:
-    """One row per point_id. Copies are identical, so any copy may be kept."""
-    return points.dropDuplicates(["point_id"])
+    """One row per point_id. Rows sharing a point_id are exact copies, so a distinct over the
+    point columns removes them with hash aggregation (combined map-side before the shuffle)."""
+    return points.select(*POINT_COLUMNS).distinct()
 
 
 def classify_points(points: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -56,18 +56,18 @@ LINEITEM_ORDER = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey"] + LINE
 def lineitem_points(spark: SparkSession, base_dir: str, dataset: str = "lineitem") -> DataFrame:
     """Line items with all four measures finite as float64 points; repeated rows stay separate.
 
-    ``point_id`` is the 0-based rank of the row in the seeding order, built from per-partition
-    counts after a range sort (no single-partition window).
+    The seeding order is kept as columns (no global sort): ``point_id`` is a unique id and
+    seeds are taken by :data:`LINEITEM_ORDER`.
     """
     li = read_table(spark, base_dir, "lineitem")
     vec = F.array(*[F.col(c).cast("double") for c in LINEITEM_MEASURES])
     ok = F.lit(True)
     for c in LINEITEM_MEASURES:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c)) & (F.abs(F.col(c)) != F.lit(float("inf")))
-    rows = li.filter(ok).select(*LINEITEM_ORDER)
-    ranked = rows.orderBy(*LINEITEM_ORDER).withColumn("point_id", F.monotonically_increasing_id())
-    return ranked.select(F.lit(dataset).alias("dataset"), "point_id", F.col("point_id").alias("row_no"),
-                         F.lit(None).cast("int").alias("label"), F.lit(4).alias("d"), vec.alias("features"))
+    return li.filter(ok).select(
+        F.lit(dataset).alias("dataset"), F.monotonically_increasing_id().alias("point_id"),
+        F.lit(None).cast("bigint").alias("row_no"), F.lit(None).cast("int").alias("label"), F.lit(4).alias("d"),
+        vec.alias("features"), *LINEITEM_ORDER)
 
 
 @dataclass
@@ -83,10 +83,17 @@ class FitRun:
         return self.prepared.by_index()[g].name
 
 
-def seed_arrays(spark: SparkSession, valid: DataFrame, prepared: PreparedPoints, init: str, seed: int = 42):
+def seed_arrays(spark: SparkSession, valid: DataFrame, prepared: PreparedPoints, init: str, seed: int = 42,
+                order: list[str] | None = None):
+    """Seeds per dataset index: first k rows (by ``order``, default row_no then point_id),
+    k random rows, or k-means++."""
     infos = prepared.infos
     if init == "first":
-        rows = seeding.first_k_seeds(spark, valid, infos).collect()
+        if order:
+            seeding.check_k(infos)
+            rows = seeding.top_k_per_dataset(spark, valid, infos, order + ["point_id"]).collect()
+        else:
+            rows = seeding.first_k_seeds(spark, valid, infos).collect()
         return seeding.seeds_to_arrays(rows, infos)
     if init == "random":
         rows = seeding.random_seeds(spark, valid, infos, seed).collect()
@@ -99,7 +106,8 @@ def seed_arrays(spark: SparkSession, valid: DataFrame, prepared: PreparedPoints,
 def run_fit(spark: SparkSession, valid: DataFrame, init: str = "first", options: FitOptions | None = None,
             requested_k: int | None = None, parallelism: int | None = None, seed: int = 42,
             state_dir: str | None = None, resume: bool = False, stop_after: int | None = None,
-            infos: list[DatasetInfo] | None = None, prepared: PreparedPoints | None = None) -> FitRun:
+            infos: list[DatasetInfo] | None = None, prepared: PreparedPoints | None = None,
+            order: list[str] | None = None) -> FitRun:
     """Seed and fit every dataset of ``valid``; the fit time excludes loading and seeding."""
     options = options or FitOptions()
     if infos is None:
@@ -109,7 +117,7 @@ def run_fit(spark: SparkSession, valid: DataFrame, init: str = "first", options:
         extra = ("h",) if init == "kmeans++" else ()
         source = seeding.with_seed_hash(valid, seed) if init == "kmeans++" else valid
         prepared = lloyd.prepare_points(spark, source, infos, parallelism, extra)
-    seeds, ids = seed_arrays(spark, valid, prepared, init, seed)
+    seeds, ids = seed_arrays(spark, valid, prepared, init, seed, order)
     t0 = time.perf_counter()
     fits = lloyd.fit(spark, prepared, seeds, options, state_dir=state_dir, resume=resume, stop_after=stop_after)
     return FitRun(prepared, infos, seeds, ids, fits, time.perf_counter() - t0)
@@ -182,7 +190,8 @@ def fit_kmeanspp(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lineitem_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line items clustered on quantity, price, discount and tax (float64, first-k, k = 5)."""
-    run = run_fit(spark, lineitem_points(spark, base_dir), "first", FitOptions(stop="shift"), requested_k=5)
+    run = run_fit(spark, lineitem_points(spark, base_dir), "first", FitOptions(stop="shift"), requested_k=5,
+                  order=LINEITEM_ORDER)
     (f,) = run.fits.values()
     rows = [(j, [float(x) for x in f.centroids[j]], int(f.sizes[j]), int(f.iterations), bool(f.converged)) for j in range(len(f.sizes))]
     run.prepared.release()
@@ -382,13 +391,20 @@ def squared_distance_to_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def centroid_distances(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    """Euclidean distance from every embedding to each of the k embeddings with the smallest vec_id."""
+    """Euclidean distance from every embedding to each of the k embeddings with the smallest vec_id.
+
+    The k centroids (a parameter-bounded set, cut per partition before the shuffle) become
+    one array joined to each point by its set name; the k distances are exploded per point.
+    """
     pts = embedding_points(spark, base_dir)
     w = Window.partitionBy("dataset").orderBy("point_id")
     cents = (pts.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= k)
-             .select((F.col("rn") - 1).cast("int").alias("cluster"), F.col("features").alias("centroid")))
-    return pts.crossJoin(F.broadcast(cents)).select(
-        F.col("point_id").alias("vec_id"), "cluster", F.sqrt(squared_distance(F.col("features"), F.col("centroid"))).alias("dist"))
+             .groupBy("dataset").agg(F.sort_array(F.collect_list(F.struct("rn", "features"))).alias("cs"))
+             .select("dataset", F.transform("cs", lambda c: c["features"]).alias("cents")))
+    dists = F.transform(F.col("cents"), lambda c: F.sqrt(squared_distance(F.col("features"), c)))
+    return pts.join(F.broadcast(cents), "dataset").select(
+        F.col("point_id").alias("vec_id"), F.posexplode(dists).alias("cluster", "dist")).select(
+        "vec_id", F.col("cluster").cast("int").alias("cluster"), "dist")
 
 
 def _one_pass(spark, base_dir):
