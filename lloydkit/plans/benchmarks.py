@@ -68,15 +68,24 @@ def _baselines(spark, base_dir) -> DataFrame:
     return R.baseline_times(read_table(spark, base_dir, "run_results"), "last")
 
 
-def serial_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
-    """float64 first-k Lloyd (shift stop) on every catalog dataset: one 'Serial Baseline' row each."""
+def _record(rows: DataFrame, results_dir: str | None, replace: bool = False) -> DataFrame:
+    """Append (or replace) run rows in a results folder when one is given."""
+    if results_dir:
+        rows = rows.persist()
+        (replace_results if replace else append_results)(rows, results_dir)
+    return rows
+
+
+def serial_benchmark(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    """float64 first-k Lloyd (shift stop) on every catalog dataset: one 'Serial Baseline' row each.
+    With ``results_dir`` the rows are appended to that results folder."""
     run = run_fit(spark, _catalog_points(spark, base_dir), "first", FitOptions(stop="shift"), parallelism=1)
     rows = _run_rows(run, ALGORITHM_OF["first_shift"], 1)
     run.prepared.release()
-    return _finish(spark, rows, None)
+    return _record(_finish(spark, rows, None), results_dir)
 
 
-def _sweep(spark, base_dir, variant: str, algorithm: str, threads=THREAD_COUNTS) -> DataFrame:
+def _sweep(spark, base_dir, variant: str, algorithm: str, threads=THREAD_COUNTS, results_dir: str | None = None) -> DataFrame:
     init, options = VARIANTS[variant]
     valid = _catalog_points(spark, base_dir)
     infos = collect_dataset_info(valid)
@@ -85,41 +94,45 @@ def _sweep(spark, base_dir, variant: str, algorithm: str, threads=THREAD_COUNTS)
         run = run_fit(spark, valid, init, options, parallelism=p, infos=infos)
         rows.extend(_run_rows(run, algorithm, p))
         run.prepared.release()
-    return _finish(spark, rows, _baselines(spark, base_dir))
+    return _record(_finish(spark, rows, _baselines(spark, base_dir)), results_dir)
 
 
-def threaded_benchmark_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+def threaded_benchmark_sweep(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
     """float64 first-k shift-stop fit at 1, 2, 4 and 8 way parallelism, with speedup."""
-    return _sweep(spark, base_dir, "first_shift", ALGORITHM_OF["threaded"])
+    return _sweep(spark, base_dir, "first_shift", ALGORITHM_OF["threaded"], results_dir=results_dir)
 
 
-def optimized_benchmark_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+def optimized_benchmark_sweep(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
     """First-k fit with the assignment-settled stop at 1, 2, 4 and 8 way parallelism, with speedup."""
-    return _sweep(spark, base_dir, "first_stable", ALGORITHM_OF["first_stable"])
+    return _sweep(spark, base_dir, "first_stable", ALGORITHM_OF["first_stable"], results_dir=results_dir)
 
 
-def random_start_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+def random_start_benchmark(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
     """Lloyd from k random distinct points (seed 42), assignment-settled stop, with speedup."""
-    return _sweep(spark, base_dir, "random_stable", ALGORITHM_OF["random_stable"], threads=(1,))
+    return _sweep(spark, base_dir, "random_stable", ALGORITHM_OF["random_stable"], threads=(1,), results_dir=results_dir)
 
 
-def kmeanspp_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+def kmeanspp_benchmark(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
     """Lloyd from k-means++ seeds, empty clusters relocated, variance-scaled stop, with speedup."""
-    return _sweep(spark, base_dir, "kmeanspp", ALGORITHM_OF["kmeanspp"], threads=(1,))
+    return _sweep(spark, base_dir, "kmeanspp", ALGORITHM_OF["kmeanspp"], threads=(1,), results_dir=results_dir)
 
 
-def framework_benchmark_suite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fresh random-start and k-means++ rows for the tier 1, 2 and 3 datasets (two rows each)."""
+def framework_benchmark_suite(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Fresh random-start and k-means++ rows for the tier 1, 2 and 3 datasets (two rows each).
+
+    Baseline times are loaded once. With ``results_dir`` (the framework results folder) its
+    previous contents are replaced by these rows; other results folders are not touched.
+    """
     valid = _catalog_points(spark, base_dir).filter(tier_of(F.col("dataset")) != NO_TIER)
     infos = collect_dataset_info(valid)
-    baselines = _baselines(spark, base_dir)
+    baselines = _baselines(spark, base_dir).persist()
     rows = []
     for variant in ("random_stable", "kmeanspp"):
         init, options = VARIANTS[variant]
         run = run_fit(spark, valid, init, options, parallelism=1, infos=infos)
         rows.extend(_run_rows(run, ALGORITHM_OF[variant], 1))
         run.prepared.release()
-    return _finish(spark, rows, baselines)
+    return _record(_finish(spark, rows, baselines), results_dir, replace=True)
 
 
 def _as_typed(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import time
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -108,16 +109,24 @@ def run_fit(spark: SparkSession, valid: DataFrame, init: str = "first", options:
             state_dir: str | None = None, resume: bool = False, stop_after: int | None = None,
             infos: list[DatasetInfo] | None = None, prepared: PreparedPoints | None = None,
             order: list[str] | None = None) -> FitRun:
-    """Seed and fit every dataset of ``valid``; the fit time excludes loading and seeding."""
+    """Seed and fit every dataset of ``valid``; the fit time excludes loading and seeding.
+
+    ``valid`` is persisted while the profile, the fit's own narrow copy and the seeds are
+    taken from it, so the scan and deduplication run once.
+    """
     options = options or FitOptions()
-    if infos is None:
-        infos = collect_dataset_info(valid, requested_k)
-    seeding.check_k(infos)
-    if prepared is None:
-        extra = ("h",) if init == "kmeans++" else ()
-        source = seeding.with_seed_hash(valid, seed) if init == "kmeans++" else valid
-        prepared = lloyd.prepare_points(spark, source, infos, parallelism, extra)
-    seeds, ids = seed_arrays(spark, valid, prepared, init, seed, order)
+    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if infos is None:
+            infos = collect_dataset_info(valid, requested_k)
+        seeding.check_k(infos)
+        if prepared is None:
+            extra = ("h",) if init == "kmeans++" else ()
+            source = seeding.with_seed_hash(valid, seed) if init == "kmeans++" else valid
+            prepared = lloyd.prepare_points(spark, source, infos, parallelism, extra)
+        seeds, ids = seed_arrays(spark, valid, prepared, init, seed, order)
+    finally:
+        valid.unpersist()
     t0 = time.perf_counter()
     fits = lloyd.fit(spark, prepared, seeds, options, state_dir=state_dir, resume=resume, stop_after=stop_after)
     return FitRun(prepared, infos, seeds, ids, fits, time.perf_counter() - t0)
@@ -159,23 +168,50 @@ def fit_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "pass INT, reassigned BIGINT, max_shift DOUBLE, sizes ARRAY<BIGINT>, empty INT")
 
 
-def _variant_fit(spark, base_dir, variant: str, write_to: str | None = None) -> DataFrame:
+HISTORY_SCHEMA = ("dataset STRING, pass INT, reassigned BIGINT, max_shift DOUBLE, sizes ARRAY<BIGINT>, empty INT, "
+                  "sse DOUBLE")
+
+
+def history_table(spark: SparkSession, run: FitRun) -> DataFrame:
+    """One row per dataset and pass: reassigned points, largest shift, sizes, empty clusters, SSE."""
+    rows = [(f.info.name, h["pass"], h["reassigned"], float(h["max_shift"]), [int(x) for x in h["sizes"]], int(h["empty"]),
+             float(h["sse"])) for f in run.fits.values() for h in f.history]
+    return spark.createDataFrame(rows, HISTORY_SCHEMA)
+
+
+def save_fit(spark: SparkSession, run: FitRun, out_dir: str) -> None:
+    """Write the centroid table and the per-pass history of a fit under ``out_dir``."""
+    fit_table(spark, run).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/centroids")
+    history_table(spark, run).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/history")
+
+
+def _variant_fit(spark, base_dir, variant: str, out_dir: str | None = None) -> DataFrame:
     init, options = VARIANTS[variant]
+    if out_dir:
+        options = FitOptions(options.stop, options.tol, options.empty, options.max_iter, track_reassigned=True)
     valid = blob_valid_points(spark, base_dir)
     run = run_fit(spark, valid, init, options)
     out = fit_table(spark, run)
+    if out_dir:
+        save_fit(spark, run, out_dir)
     run.prepared.release()
     return out
 
 
-def fit_shift_stop(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per dataset: float64 Lloyd from first-k seeds until no coordinate moves more than 1e-12."""
-    return _variant_fit(spark, base_dir, "first_shift")
+def fit_shift_stop(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per dataset: float64 Lloyd from first-k seeds until no coordinate moves more than 1e-12.
+
+    With ``out_dir``, the centroid table and the per-pass history are written there.
+    """
+    return _variant_fit(spark, base_dir, "first_shift", out_dir)
 
 
-def fit_stable_stop(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per dataset: first-k Lloyd until no point changes cluster and shift <= 1e-6."""
-    return _variant_fit(spark, base_dir, "first_stable")
+def fit_stable_stop(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per dataset: first-k Lloyd until no point changes cluster and shift <= 1e-6.
+
+    With ``out_dir``, the centroid table and the per-pass history are written there.
+    """
+    return _variant_fit(spark, base_dir, "first_stable", out_dir)
 
 
 def fit_random_start(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,10 +234,17 @@ def lineitem_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "cluster INT, centroid ARRAY<DOUBLE>, size BIGINT, iterations INT, converged BOOLEAN")
 
 
-def fit_and_transform(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the shift-stop model per dataset, then label every valid point with its final centroid."""
+def fit_and_transform(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the shift-stop model per dataset, then label every valid point with its final centroid.
+
+    With ``out_dir``, the assignments are written there partitioned by dataset.
+    """
     run = run_fit(spark, blob_valid_points(spark, base_dir), "first", FitOptions(stop="shift"))
-    return final_assignment(spark, run)
+    assigned = final_assignment(spark, run)
+    if out_dir:
+        assigned.write.mode("overwrite").partitionBy("dataset").parquet(out_dir)
+        return spark.read.parquet(out_dir).select("point_id", "dataset", "cluster", "sq_dist")
+    return assigned
 
 
 def within_cluster_sse(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,10 +23,21 @@ def _blob(spark, base_dir):
     return read_table(spark, base_dir, "blob_points"), read_table(spark, base_dir, "dataset_catalog")
 
 
-def point_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct stored point, valid or with the first failing reason."""
+def point_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct stored point, valid or with the first failing reason.
+
+    With ``out_dir``, valid points (features as float64) and the quarantine of invalid ones
+    are written there as two tables.
+    """
     pts, cat = _blob(spark, base_dir)
-    return P.classify_points(pts, cat).select("point_id", "dataset", "valid", "reason")
+    classified = P.classify_points(pts, cat)
+    if out_dir:
+        classified = classified.persist()
+        (classified.filter("valid").select("point_id", "dataset", "row_no", F.col("features").cast("array<double>").alias("features"), "label")
+         .write.mode("overwrite").partitionBy("dataset").parquet(f"{out_dir.rstrip('/')}/valid"))
+        (classified.filter(~F.col("valid")).select("point_id", "dataset", "row_no", "features", "label", "reason")
+         .write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine"))
+    return classified.select("point_id", "dataset", "valid", "reason")
 
 
 def dataset_profile(spark: SparkSession, base_dir: str, requested_k: int | None = None) -> DataFrame:
@@ -61,9 +72,16 @@ def clean_points(valid: DataFrame) -> DataFrame:
     return ranked.select("point_id", "dataset", (F.col("_pos") - 1).alias("ord"), "features", "label")
 
 
-def point_table_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean point table: one row per valid point_id, features as float64, file order kept in ``ord``."""
-    return clean_points(blob_valid_points(spark, base_dir))
+def point_table_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean point table: one row per valid point_id, features as float64, file order kept in ``ord``.
+
+    With ``out_dir``, the table is written there partitioned by dataset and read back.
+    """
+    clean = clean_points(blob_valid_points(spark, base_dir))
+    if out_dir:
+        write_clean_points(clean, out_dir)
+        return spark.read.parquet(out_dir).select("point_id", "dataset", "ord", "features", "label")
+    return clean
 
 
 def write_clean_points(points: DataFrame, path: str) -> None:
@@ -95,9 +113,16 @@ def point_file_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.load_points(_lines(spark, base_dir))
 
 
-def point_file_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every rejected data line and every file rejected as a whole, with the reason."""
-    return C.quarantine(_lines(spark, base_dir))
+def point_file_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every rejected data line and every file rejected as a whole, with the reason.
+
+    With ``out_dir``, the quarantine table is written there.
+    """
+    q = C.quarantine(_lines(spark, base_dir))
+    if out_dir:
+        q.write.mode("overwrite").parquet(out_dir)
+        return spark.read.parquet(out_dir)
+    return q
 
 
 def point_file_profile(spark: SparkSession, base_dir: str) -> DataFrame:

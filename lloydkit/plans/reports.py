@@ -39,13 +39,22 @@ RESULTS_SCHEMA = (
 )
 
 
-def benchmark_results_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed runs table: numbers parsed, N/A and bad values NULL; a missing source gives no rows."""
+def _written(spark: SparkSession, df: DataFrame, out_dir: str | None) -> DataFrame:
+    """Write ``df`` to ``out_dir`` when given and return what was written."""
+    if not out_dir:
+        return df
+    df.write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir).select(*df.columns)
+
+
+def benchmark_results_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed runs table: numbers parsed, N/A and bad values NULL; a missing source gives no rows.
+    With ``out_dir`` the typed table is written there."""
     if table_exists(base_dir, "run_results"):
         results = _results(spark, base_dir)
     else:
         results = spark.createDataFrame([], RESULTS_SCHEMA)
-    return R.typed_runs(results).select(*R.TYPED_COLUMNS)
+    return _written(spark, R.typed_runs(results).select(*R.TYPED_COLUMNS), out_dir)
 
 
 def benchmark_results_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,8 +93,9 @@ def algorithm_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.algorithm_leaderboard(_results(spark, base_dir))
 
 
-def run_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.run_dedup(_results(spark, base_dir))
+def run_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per run_id with its copy count; with ``out_dir`` the table is written there."""
+    return _written(spark, R.run_dedup(_results(spark, base_dir)), out_dir)
 
 
 def runs_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,17 +202,19 @@ def log_run_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("log_lines", F.lit(0)).cast("bigint").alias("log_lines"), "power_metrics_status")
 
 
-def run_report_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Complete run rows rebuilt from the results and the logs (stored power texts ignored)."""
+def run_report_enrichment(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete run rows rebuilt from the results and the logs (stored power texts ignored).
+    With ``out_dir`` the enriched table is written there."""
     results = _results(spark, base_dir)
     runs = R.distinct_runs(results).select(
         "run_id", "algorithm_version", "dataset_file_name", "number_of_points", R.seconds().alias("seconds"))
     runs = R.with_speedup(runs, R.baseline_times(results))
     power = power_capture(results, _lines(spark, base_dir)).drop("gpu_power_w")
-    return runs.join(power, "run_id", "left").select(
+    enriched = runs.join(power, "run_id", "left").select(
         "run_id", "algorithm_version", "dataset_file_name", tier_of(F.col("dataset_file_name")).alias("tier"), "seconds",
         R.throughput(F.col("number_of_points"), F.col("seconds")).alias("throughput"), "speedup",
         "cpu_power_w", "package_power_w", "package_energy_j", "instructions_per_cycle", "thermals", "power_metrics_status")
+    return _written(spark, enriched, out_dir)
 
 
 def dataset_size_check(spark: SparkSession, base_dir: str) -> DataFrame:

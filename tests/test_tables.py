@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+
 from lloydkit.operators import lloyd, seeding
 from lloydkit.operators.lloyd import FitOptions
 from lloydkit.operators.points import collect_dataset_info
@@ -147,3 +148,26 @@ def test_resumed_fit_equals_uninterrupted_fit(spark, sf001, scratch):
     assert resumed.keys() == straight.keys()
     for key, r in straight.items():
         assert resumed[key].asDict() == r.asDict()
+
+
+def test_write_steps(spark, sf001, scratch):
+    from lloydkit.plans import benchmarks, reports
+    from lloydkit.sources.results_csv import read_results_csv
+
+    fits = clustering.fit_shift_stop(spark, sf001, out_dir=scratch + "/fit")
+    assert spark.read.parquet(scratch + "/fit/centroids").count() == fits.count()
+    hist = spark.read.parquet(scratch + "/fit/history")
+    per_ds = {r["dataset"]: r["n"] for r in hist.groupBy("dataset").agg(F.max("pass").alias("n")).collect()}
+    assert per_ds == {r["dataset"]: r["iterations"] for r in fits.select("dataset", "iterations").distinct().collect()}
+    assigned = clustering.fit_and_transform(spark, sf001, out_dir=scratch + "/assigned")
+    assert any(name.startswith("dataset=") for name in os.listdir(scratch + "/assigned"))
+    assert assigned.count() == clustering.blob_valid_points(spark, sf001).count()
+    points.point_validation(spark, sf001, out_dir=scratch + "/validated")
+    v = spark.read.parquet(scratch + "/validated/valid").count()
+    q = spark.read.parquet(scratch + "/validated/quarantine").count()
+    assert v + q == spark.read.parquet(os.path.join(sf001, "blob_points.parquet")).select("point_id").distinct().count()
+    rows = benchmarks.framework_benchmark_suite(spark, sf001, results_dir=scratch + "/framework")
+    rows2 = benchmarks.framework_benchmark_suite(spark, sf001, results_dir=scratch + "/framework")
+    assert read_results_csv(spark, scratch + "/framework").count() == rows2.count() == rows.count()
+    typed = reports.benchmark_results_ingest(spark, sf001, out_dir=scratch + "/typed")
+    assert typed.count() == spark.read.parquet(os.path.join(sf001, "run_results.parquet")).count()
