@@ -54,7 +54,8 @@ def duplicate_point_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     pts = read_table(spark, base_dir, "blob_points")
     rows = pts.groupBy("dataset").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("point_id").alias("ids"))
-    vecs = (P.distinct_points(pts).filter(F.col("features").isNotNull())
+    same = F.transform("features", lambda x: F.when(F.isnan(x), F.lit(float("nan"))).otherwise(x + F.lit(0.0)))
+    vecs = (P.distinct_points(pts).filter(F.col("features").isNotNull()).withColumn("features", same)
             .groupBy("dataset", "features").agg(F.count(F.lit(1)).alias("c"))
             .groupBy("dataset").agg(F.count(F.lit(1)).alias("distinct_vectors"), F.sum("c").alias("points"),
                                     F.max("c").alias("largest_group")))
