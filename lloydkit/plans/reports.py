@@ -13,7 +13,9 @@ from lloydkit.operators import runs as R
 from lloydkit.operators import telemetry as T
 from lloydkit.operators.points import classify_points
 from lloydkit.sources.results_csv import export_columns, shape_label
-from lloydkit.plans.sql_fragments import PARSED_NUMBER_SQL, RUN_SPEEDUP_SQL, SERIAL_BASELINE_SQL, TIER_SQL
+from lloydkit.plans.sql_fragments import (
+    CLASSIFIED_POINTS_SQL, PARSED_NUMBER_SQL, RUN_SPEEDUP_SQL, SERIAL_BASELINE_SQL, TIER_SQL,
+)
 from lloydkit.sources.tables import read_table, table_exists
 
 
@@ -329,3 +331,133 @@ SELECT run_id, line_no, kind,
        CASE WHEN lower(m.u) = 'mw' THEN TRY_CAST(m.n AS DOUBLE) / 1000.0 ELSE TRY_CAST(m.n AS DOUBLE) END AS watts
 FROM k WHERE TRY_CAST(m.n AS DOUBLE) IS NOT NULL
 """
+
+RESULTS_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (run_id) * FROM run_results),
+l AS (SELECT *, lag(logged_at) OVER (PARTITION BY results_file ORDER BY run_seq) AS prev_at FROM d),
+r AS (SELECT results_file, count(*) AS n_rows, count(DISTINCT run_id) AS ids FROM run_results GROUP BY results_file)
+SELECT r.results_file, any_value(r.n_rows) AS rows, any_value(r.n_rows - r.ids) AS repeated,
+       count(*) FILTER (WHERE {SECONDS_SQL} IS NULL) AS bad_time,
+       count(*) FILTER (WHERE {SECONDS_SQL} <= 0) AS nonpositive_time,
+       count(*) FILTER (WHERE coalesce(status, '') <> 'SUCCESS') AS failed,
+       count(*) FILTER (WHERE dataset_file_name NOT IN (SELECT file_name FROM dataset_catalog)) AS unknown_dataset,
+       count(*) FILTER (WHERE logged_at < prev_at) AS late,
+       count(*) FILTER (WHERE algorithm_version <> trim(algorithm_version) OR algorithm_version NOT IN
+             ('Serial Baseline', 'Naive Parallelism', 'Optimized Parallelism', 'Scikit-Learn K-Means', 'PyTorch K-Means'))
+             AS odd_algorithm
+FROM r JOIN l ON r.results_file = l.results_file GROUP BY r.results_file
+"""
+
+DATASET_SIZE_CHECK_SQL = f"""
+WITH c AS (SELECT file_name, nominal_points, dimensions FROM dataset_catalog),
+p AS (SELECT dataset, count(*) AS stored_points, count(*) FILTER (WHERE reason IS NULL) AS valid_points
+      FROM ({CLASSIFIED_POINTS_SQL}) GROUP BY dataset),
+r AS (SELECT DISTINCT ON (run_id) dataset_file_name, number_of_points, dataset_dimensions FROM run_results),
+m AS (SELECT c.file_name, count(*) AS run_rows,
+             count(*) FILTER (WHERE r.number_of_points IS NULL OR r.number_of_points <> c.nominal_points
+                              OR coalesce(r.dataset_dimensions, '') <> format('{{:,}} x {{}}', c.nominal_points, c.dimensions))
+               AS mismatched_runs
+      FROM c JOIN r ON r.dataset_file_name = c.file_name GROUP BY c.file_name)
+SELECT c.file_name, coalesce(p.stored_points, 0) AS stored_points, coalesce(p.valid_points, 0) AS valid_points,
+       c.nominal_points, c.dimensions, coalesce(m.run_rows, 0) AS run_rows, coalesce(m.mismatched_runs, 0) AS mismatched_runs
+FROM c LEFT JOIN p ON p.dataset = c.file_name LEFT JOIN m ON m.file_name = c.file_name
+"""
+
+_TOKEN_NUMBER = PARSED_NUMBER_SQL
+
+IPC_SAMPLES_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (run_id, line_no) run_id, line_no, line FROM telemetry_lines),
+t AS (
+  SELECT run_id, line_no,
+         list_concat(regexp_extract_all(line, '(?i)([0-9]+(?:\\.[0-9]+)?)\\s*(?:insn|instructions) per cycle', 1),
+                     regexp_extract_all(line, '(?i)IPC\\s*[:=]\\s*([0-9]+(?:\\.[0-9]+)?)', 1),
+                     regexp_extract_all(line, '(?i)instructions/cycle\\s*[:=]\\s*([0-9]+(?:\\.[0-9]+)?)', 1)) AS texts,
+         string_split_regex(trim(line), '\\s+') AS tok
+  FROM l),
+p AS (
+  SELECT run_id, line_no, len(texts) AS ord, {_TOKEN_NUMBER.format(col='tok[-4]')} AS instr,
+         {_TOKEN_NUMBER.format(col='tok[-3]')} AS cycles
+  FROM t
+  WHERE len(tok) >= 6 AND (contains(tok[1], 'serial_kmeans') OR contains(tok[1], 'naive_parallel_kmeans')
+        OR contains(tok[1], 'python') OR contains(tok[1], 'Python')))
+SELECT run_id, line_no, CAST(ord AS INTEGER) AS ord, 'text' AS source, CAST(v AS DOUBLE) AS ipc
+FROM (SELECT run_id, line_no, unnest(texts) AS v, unnest(range(len(texts))) AS ord FROM t)
+UNION ALL
+SELECT run_id, line_no, CAST(ord AS INTEGER), 'process', instr / cycles FROM p WHERE instr IS NOT NULL AND cycles > 0
+"""
+
+POWER_SUMMARY_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (run_id, line_no) run_id, line_no, line FROM telemetry_lines),
+p AS ({POWER_SAMPLES_SQL}),
+means AS (SELECT run_id, avg(watts) FILTER (WHERE kind = 'cpu') AS cpu_w, avg(watts) FILTER (WHERE kind = 'gpu') AS gpu_w,
+                 avg(watts) FILTER (WHERE kind = 'package') AS pkg_w FROM p GROUP BY run_id),
+i AS (SELECT run_id, avg(ipc) AS ipc FROM ({IPC_SAMPLES_SQL}) GROUP BY run_id),
+h AS (SELECT run_id, count(*) FILTER (WHERE starts_with(line, '*** Sampled system activity')) AS n_samples FROM l GROUP BY run_id)
+SELECT h.run_id, m.cpu_w, m.gpu_w,
+       coalesce(m.pkg_w, CASE WHEN m.cpu_w IS NOT NULL THEN m.cpu_w + coalesce(m.gpu_w, 0.0) END) AS package_w,
+       i.ipc, h.n_samples, package_w IS NOT NULL AS captured
+FROM h LEFT JOIN means m ON m.run_id = h.run_id LEFT JOIN i ON i.run_id = h.run_id
+"""
+
+RUN_POWER_CAPTURE_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (run_id) run_id, {SECONDS_SQL} AS seconds FROM run_results),
+ps AS ({POWER_SUMMARY_SQL}), t AS ({LAST_TEMPERATURE_SQL})
+SELECT r.run_id, ps.cpu_w AS cpu_power_w, ps.gpu_w AS gpu_power_w, ps.package_w AS package_power_w,
+       ps.package_w * r.seconds AS package_energy_j, ps.ipc AS instructions_per_cycle, coalesce(t.thermals, 'N/A') AS thermals,
+       CASE WHEN ps.package_w IS NOT NULL THEN 'Captured via powermetrics'
+            ELSE 'Available via powermetrics (requires sudo)' END AS power_metrics_status
+FROM r LEFT JOIN ps ON ps.run_id = r.run_id LEFT JOIN t ON t.run_id = r.run_id
+"""
+
+_ENERGY_SQL = f"""
+SELECT r.run_id, r.algorithm_version, r.dataset_file_name, r.number_of_points, ps.package_w, ps.ipc,
+       ps.package_w * r.seconds AS energy_j
+FROM (SELECT DISTINCT ON (run_id) run_id, algorithm_version, dataset_file_name, number_of_points, status,
+             {SECONDS_SQL} AS seconds FROM run_results) r
+JOIN ({POWER_SUMMARY_SQL}) ps ON ps.run_id = r.run_id
+WHERE r.status = 'SUCCESS' AND ps.package_w IS NOT NULL AND r.seconds > 0 AND r.number_of_points > 0
+"""
+
+ENERGY_PER_POINT_SQL = f"""
+SELECT run_id, algorithm_version, dataset_file_name, energy_j, energy_j / number_of_points AS joules_per_point,
+       CASE WHEN energy_j <> 0 THEN number_of_points / energy_j END AS points_per_joule
+FROM ({_ENERGY_SQL})
+"""
+
+POWER_BY_ALGORITHM_SQL = f"""
+SELECT trim(algorithm_version) AS algorithm, {TIER_SQL.format(col='dataset_file_name')} AS tier, count(*) AS runs,
+       avg(package_w) AS mean_package_w, avg(energy_j) AS mean_energy_j, avg(ipc) AS mean_ipc
+FROM ({_ENERGY_SQL}) GROUP BY ALL
+"""
+
+SAMPLE_INTERVALS_SQL = """
+WITH h AS (
+  SELECT run_id, line_no,
+         regexp_extract(line, '^\\*\\*\\* Sampled system activity \\(([A-Za-z]{3}) ([A-Za-z]{3}) +([0-9]{1,2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) ([0-9]{4}) \\+0000\\) \\(([0-9]+(?:\\.[0-9]+)?)ms elapsed\\) \\*\\*\\*',
+                        ['dow', 'mon', 'day', 'hms', 'year', 'ms']) AS m
+  FROM (SELECT DISTINCT ON (run_id, line_no) run_id, line_no, line FROM telemetry_lines)
+  WHERE starts_with(line, '*** Sampled system activity')),
+p AS (
+  SELECT run_id, line_no,
+         CASE WHEN m.year <> '' THEN TRY_CAST(m.ms AS DOUBLE) END AS ms,
+         CASE WHEN m.year <> '' THEN TRY_CAST(m.year || '-' ||
+              lpad(CAST(list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], m.mon) AS VARCHAR), 2, '0')
+              || '-' || lpad(m.day, 2, '0') || ' ' || m.hms || '+00' AS TIMESTAMPTZ) END AS ts
+  FROM h)
+SELECT run_id, count(*) AS samples, avg(ms) AS mean_ms, max(ms) AS max_ms,
+       arg_min(ts, line_no) AS first_at, arg_max(ts, line_no) AS last_at
+FROM p GROUP BY run_id
+"""
+
+PROCESS_CPU_SHARE_SQL = f"""
+WITH t AS (SELECT run_id, string_split_regex(trim(line), '\\s+') AS tok
+           FROM (SELECT DISTINCT ON (run_id, line_no) run_id, line_no, line FROM telemetry_lines)),
+p AS (SELECT run_id, tok[1] AS name, {_TOKEN_NUMBER.format(col='tok[3]')} AS cpu, {_TOKEN_NUMBER.format(col='tok[4]')} AS instr,
+             {_TOKEN_NUMBER.format(col='tok[5]')} AS cycles, {_TOKEN_NUMBER.format(col='tok[6]')} AS a,
+             {_TOKEN_NUMBER.format(col='tok[7]')} AS b
+      FROM t WHERE len(tok) = 7 AND regexp_full_match(tok[2], '[+-]?[0-9]+'))
+SELECT run_id, name, count(*) AS rows, avg(cpu) AS mean_cpu_ms,
+       sum(instr) FILTER (WHERE cycles > 0) / sum(cycles) FILTER (WHERE cycles > 0) AS instr_per_cycle
+FROM p WHERE cpu IS NOT NULL AND instr IS NOT NULL AND cycles IS NOT NULL AND a IS NOT NULL AND b IS NOT NULL
+GROUP BY run_id, name
+"""
