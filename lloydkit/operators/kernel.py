@@ -52,20 +52,23 @@ def squared_exponent(e: int, d: int) -> int:
     return 2 * e + 2 + max(1, math.ceil(math.log2(max(d, 1)))) + 1
 
 
-def exact_limbs(values: np.ndarray, exponent: int) -> list[np.ndarray]:
-    """Four int64 arrays whose weighted sum is ``values`` on a grid of ``2**(exponent-92)``.
+def exact_limbs(values: np.ndarray, exponent: int, as_float: bool = False) -> list[np.ndarray]:
+    """Four arrays of integers whose weighted sum is ``values`` on a grid of ``2**(exponent-92)``.
 
-    Every limb is below 2**27 in absolute value, so int64 sums of up to 2**36 values are exact.
+    Every limb is below 2**27 in absolute value, so int64 sums of up to 2**36 values are exact,
+    and so are float64 sums of up to 2**26 values in any order. ``as_float`` returns the limbs
+    as integer-valued float64 arrays for such sums.
     """
-    a = np.ldexp(np.asarray(values, dtype=np.float64), 52 - exponent)
-    hi_f = np.trunc(a)
-    lo = np.rint(np.ldexp(a - hi_f, 40)).astype(np.int64)
-    hi = hi_f.astype(np.int64)
-    h1 = hi >> 26
-    h0 = hi - (h1 << 26)
-    l1 = lo >> 20
-    l0 = lo - (l1 << 20)
-    return [h1, h0, l1, l0]
+    # Scaling by powers of two is exact, so plain products replace ldexp.
+    a = np.asarray(values, dtype=np.float64) * math.ldexp(1.0, 52 - exponent)
+    hi = np.trunc(a)
+    lo = np.rint((a - hi) * 2.0**40)
+    h1 = np.floor(hi * 2.0**-26)
+    h0 = hi - h1 * 2.0**26
+    l1 = np.floor(lo * 2.0**-20)
+    l0 = lo - l1 * 2.0**20
+    limbs = [h1, h0, l1, l0]
+    return limbs if as_float else [x.astype(np.int64) for x in limbs]
 
 
 def limbs_to_fraction(limb_sums, exponent: int) -> Fraction:
@@ -89,14 +92,50 @@ def distances_to_each(X: np.ndarray, C: np.ndarray) -> np.ndarray:
     return out
 
 
+EPS = np.finfo(np.float64).eps
+
+
+def exact_distance_to(X: np.ndarray, C: np.ndarray, idx: np.ndarray) -> np.ndarray:
+    """Squared distance of each row of X to its chosen centroid, added in dimension order."""
+    diff = X - C[idx]
+    acc = np.zeros(X.shape[0])
+    for i in range(X.shape[1]):
+        col = diff[:, i]
+        acc += col * col
+    return acc
+
+
 def nearest(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of and squared distance to the nearest row of C for every row of X.
 
-    ``argmin`` returns the first minimum, so exact ties go to the lowest index.
+    The result is that of comparing distances summed in dimension order, the first minimum
+    winning (ties go to the lowest index). A matrix-product estimate picks the winner wherever
+    its error bound proves the choice; rows whose runner-up is within that bound are decided
+    with the exact dimension-order distances. The returned distance is always the exact one.
     """
-    dist = distances_to_each(X, C)
-    idx = np.argmin(dist, axis=1).astype(np.int32)
-    return idx, dist[np.arange(X.shape[0]), idx]
+    m = X.shape[0]
+    k, d = C.shape
+    if m == 0:
+        return np.zeros(0, dtype=np.int32), np.zeros(0)
+    if k == 1:
+        idx = np.zeros(m, dtype=np.int32)
+        return idx, exact_distance_to(X, C, idx)
+    xx = np.einsum("ij,ij->i", X, X)
+    cc = np.einsum("ij,ij->i", C, C)
+    est = xx[:, None] - 2.0 * (X @ C.T) + cc[None, :]
+    # Both the estimate and the dimension-order sum are within gamma*(|x|^2+|c|^2) of the true
+    # squared distance (gamma well above (d+2) eps), so their difference is within twice that.
+    bound = 4.0 * (d + 4) * EPS * (xx[:, None] + cc[None, :]) + 1e-300
+    guess = np.argmin(est, axis=1)
+    rows = np.arange(m)
+    ceiling = est[rows, guess] + bound[rows, guess]
+    rivals = (est - bound <= ceiling[:, None]).sum(axis=1)
+    idx = guess.astype(np.int32)
+    unclear = np.flatnonzero(rivals > 1)
+    if unclear.size:
+        exact = distances_to_each(X[unclear], C)
+        idx[unclear] = np.argmin(exact, axis=1)
+    return idx, exact_distance_to(X, C, idx)
 
 
 def _group_sums(keys: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
@@ -122,6 +161,10 @@ def iter_groups(batch: pa.RecordBatch, ds_name: str, feat_name: str, dims: dict)
     starts = np.zeros(len(lens), dtype=np.int64)
     if len(lens) > 1:
         np.cumsum(lens[:-1], out=starts[1:])
+    first = int(ds[0])
+    if first in dims and (ds == first).all() and len(vals) == len(ds) * dims[first]:
+        yield first, np.arange(len(ds)), vals.reshape(len(ds), dims[first])
+        return
     order = np.argsort(ds, kind="stable")
     sds = ds[order]
     cuts = np.flatnonzero(sds[1:] != sds[:-1]) + 1
@@ -141,6 +184,9 @@ class PassAccumulator:
         self.k, self.d = k, d
         self.stats = np.zeros((k, COORD_SLOT0 + N_LIMBS * d), dtype=np.int64)
 
+    # Rows summed per block: integer-valued float64 sums of limbs below 2**27 stay exact.
+    BLOCK = 1 << 25
+
     def add(self, X, idx, best, prev_idx, e_coord: int, e_sq: int):
         k, d = self.k, self.d
         self.stats[:, SLOT_COUNT] += np.bincount(idx, minlength=k)
@@ -148,10 +194,15 @@ class PassAccumulator:
             self.stats[:, SLOT_MOVED] += np.bincount(idx, minlength=k)
         else:
             self.stats[:, SLOT_MOVED] += np.bincount(idx[idx != prev_idx], minlength=k)
-        sse = exact_limbs(best, e_sq)
-        coords = exact_limbs(X, e_coord)
-        values = np.concatenate([np.stack(sse, axis=1)] + coords, axis=1)
-        self.stats[:, SLOT_SSE0:] += _group_sums(idx, values, k)
+        for start in range(0, len(idx), self.BLOCK):
+            part = slice(start, start + self.BLOCK)
+            rows = idx[part]
+            onehot = np.zeros((k, len(rows)))
+            onehot[rows, np.arange(len(rows))] = 1.0
+            for i, limb in enumerate(exact_limbs(best[part], e_sq, as_float=True)):
+                self.stats[:, SLOT_SSE0 + i] += (onehot @ limb).astype(np.int64)
+            for i, limb in enumerate(exact_limbs(X[part], e_coord, as_float=True)):
+                self.stats[:, COORD_SLOT0 + i * d: COORD_SLOT0 + (i + 1) * d] += (onehot @ limb).astype(np.int64)
 
     def rows(self, g: int):
         k, w = self.stats.shape

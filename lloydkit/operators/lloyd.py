@@ -96,10 +96,15 @@ def prepare_points(spark: SparkSession, valid: DataFrame, infos: list[DatasetInf
     """Attach the dataset index, keep only what the kernels read, and persist.
 
     The index table has one row per dataset, already collected to the driver, so its size is
-    known before it is broadcast.
+    known before it is broadcast. When every coordinate is a widened float32 value (known from
+    the profile), the copy is stored as float32, which halves its memory and the bytes sent to
+    the kernels each pass; the kernels widen to float64 exactly.
     """
     index = spark.createDataFrame([(i.name, i.index) for i in infos], "dataset STRING, ds INT")
-    df = valid.join(F.broadcast(index), "dataset").select("ds", "point_id", "features", *extra_cols)
+    features = F.col("features")
+    if infos and all(i.f32_exact for i in infos):
+        features = features.cast("array<float>")
+    df = valid.join(F.broadcast(index), "dataset").select("ds", "point_id", features.alias("features"), *extra_cols)
     if parallelism:
         df = df.repartition(parallelism)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)

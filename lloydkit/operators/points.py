@@ -98,6 +98,7 @@ class DatasetInfo:
     k: int
     n_labels: int
     max_abs: float
+    f32_exact: bool = False  # every coordinate is a float32 value widened to float64
 
 
 def collect_dataset_info(valid: DataFrame, requested_k: int | None = None) -> list[DatasetInfo]:
@@ -109,6 +110,7 @@ def collect_dataset_info(valid: DataFrame, requested_k: int | None = None) -> li
             F.max(F.size("features")).alias("d"),
             F.count_distinct("label").alias("n_labels"),
             F.max(F.array_max(F.transform("features", lambda x: F.abs(x)))).alias("max_abs"),
+            F.min(F.forall("features", lambda x: x.cast("float").cast("double") == x).cast("int")).alias("f32"),
         )
         .orderBy("dataset")
         .collect()
@@ -116,5 +118,6 @@ def collect_dataset_info(valid: DataFrame, requested_k: int | None = None) -> li
     out = []
     for i, r in enumerate(rows):
         k = infer_k(int(r["n_labels"]), requested_k)
-        out.append(DatasetInfo(i, r["dataset"], int(r["n"]), int(r["d"]), int(k), int(r["n_labels"]), float(r["max_abs"] or 0.0)))
+        out.append(DatasetInfo(i, r["dataset"], int(r["n"]), int(r["d"]), int(k), int(r["n_labels"]),
+                               float(r["max_abs"] or 0.0), bool(r["f32"])))
     return out
