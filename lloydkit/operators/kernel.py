@@ -139,14 +139,14 @@ def nearest(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _group_sums(keys: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    """Exact int64 sums of the rows of ``values`` (m, w) per key in [0, n_groups)."""
+    """Sums of the rows of integer-valued ``values`` (m, w) per key in [0, n_groups), as int64."""
     out = np.zeros((n_groups, values.shape[1]), dtype=np.int64)
     if len(keys) == 0:
         return out
     order = np.argsort(keys, kind="stable")
     sk = keys[order]
     starts = np.flatnonzero(np.r_[True, sk[1:] != sk[:-1]])
-    out[sk[starts]] = np.add.reduceat(values[order], starts, axis=0)
+    out[sk[starts]] = np.add.reduceat(values[order], starts, axis=0).astype(np.int64)
     return out
 
 
@@ -184,8 +184,11 @@ class PassAccumulator:
         self.k, self.d = k, d
         self.stats = np.zeros((k, COORD_SLOT0 + N_LIMBS * d), dtype=np.int64)
 
-    # Rows summed per block: integer-valued float64 sums of limbs below 2**27 stay exact.
-    BLOCK = 1 << 25
+    # Rows summed per block (integer-valued float64 sums of limbs below 2**27 stay exact far
+    # beyond this), which also bounds the one-hot matrix to k x 65,536.
+    BLOCK = 1 << 16
+    # Above this many clusters a one-hot product wastes work; sorted segment sums are used.
+    ONEHOT_MAX_K = 64
 
     def add(self, X, idx, best, prev_idx, e_coord: int, e_sq: int):
         k, d = self.k, self.d
@@ -197,12 +200,19 @@ class PassAccumulator:
         for start in range(0, len(idx), self.BLOCK):
             part = slice(start, start + self.BLOCK)
             rows = idx[part]
-            onehot = np.zeros((k, len(rows)))
-            onehot[rows, np.arange(len(rows))] = 1.0
+            if k <= self.ONEHOT_MAX_K:
+                onehot = np.zeros((k, len(rows)))
+                onehot[rows, np.arange(len(rows))] = 1.0
+
+                def per_cluster(values):
+                    return (onehot @ values).astype(np.int64)
+            else:
+                def per_cluster(values):
+                    return _group_sums(rows, values.reshape(len(rows), -1), k).reshape((k,) + values.shape[1:])
             for i, limb in enumerate(exact_limbs(best[part], e_sq, as_float=True)):
-                self.stats[:, SLOT_SSE0 + i] += (onehot @ limb).astype(np.int64)
+                self.stats[:, SLOT_SSE0 + i] += per_cluster(limb)
             for i, limb in enumerate(exact_limbs(X[part], e_coord, as_float=True)):
-                self.stats[:, COORD_SLOT0 + i * d: COORD_SLOT0 + (i + 1) * d] += (onehot @ limb).astype(np.int64)
+                self.stats[:, COORD_SLOT0 + i * d: COORD_SLOT0 + (i + 1) * d] += per_cluster(limb)
 
     def rows(self, g: int):
         k, w = self.stats.shape

@@ -58,3 +58,37 @@ def test_uniform_hash_stream_is_in_open_unit_interval():
     assert (u > 0).all() and (u < 1).all()
     assert abs(u.mean() - 0.5) < 0.05
     assert not np.array_equal(u, K.uniform_from_hash(h, 6))
+
+
+def test_fast_nearest_equals_dimension_order_loop_with_ties():
+    rng = np.random.default_rng(11)
+    for trial in range(150):
+        m, d, k = int(rng.integers(1, 200)), int(rng.integers(1, 12)), int(rng.integers(1, 7))
+        X = np.round(rng.normal(size=(m, d)) * 4) / 4
+        C = np.round(rng.normal(size=(k, d)) * 4) / 4
+        if k > 1:
+            C[-1] = C[0]
+        X[: min(m, k)] = C[: min(m, k)]
+        full = K.distances_to_each(X, C)
+        want = np.argmin(full, axis=1)
+        idx, best = K.nearest(X, C)
+        assert (idx == want).all() and (best == full[np.arange(m), want]).all(), trial
+
+
+def test_cluster_sums_equal_plain_limb_sums_for_small_and_large_k():
+    rng = np.random.default_rng(5)
+    for k in (3, 100):
+        X = rng.normal(size=(3000, 7))
+        C = rng.normal(size=(k, 7))
+        idx, best = K.nearest(X, C)
+        acc = K.PassAccumulator(k, 7)
+        acc.add(X, idx, best, None, 3, 12)
+        ref = np.zeros_like(acc.stats)
+        for j in range(k):
+            sel = idx == j
+            ref[j, 0] = ref[j, 1] = sel.sum()
+            for i, limb in enumerate(K.exact_limbs(best[sel], 12)):
+                ref[j, K.SLOT_SSE0 + i] = limb.sum()
+            for i, limb in enumerate(K.exact_limbs(X[sel], 3)):
+                ref[j, K.COORD_SLOT0 + i * 7: K.COORD_SLOT0 + (i + 1) * 7] = limb.sum(axis=0)
+        assert (ref == acc.stats).all()
