@@ -536,3 +536,54 @@ SELECT e.vec_id, c.cluster,
                         lambda a, b: a + b)) AS dist
 FROM e CROSS JOIN c
 """
+
+
+def _unrolled_lloyd_ctes(passes: int = 20) -> str:
+    """DuckDB CTEs for the first-k shift-stop fit of the embeddings, one block per pass.
+
+    a<t>: assignment in pass t (squared distance summed in dimension order, ties to the lowest
+    cluster); c<t>: centroids after pass t (empty clusters keep theirs); s<t>: largest
+    coordinate change; z<t>: cluster sizes.
+    """
+    sq = ("list_reduce(list_transform(range(1, len(e.f) + 1), lambda i: (e.f[i] - c.c[i]) * (e.f[i] - c.c[i])), "
+          "lambda x, y: x + y)")
+    parts = ["""e AS MATERIALIZED (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS f FROM embeddings
+      WHERE embedding IS NOT NULL AND list_bool_and(list_transform(embedding, lambda x: isfinite(x)))),
+k AS (SELECT CASE WHEN count(DISTINCT label) > 0 THEN count(DISTINCT label) ELSE 5 END AS k
+      FROM embeddings WHERE embedding IS NOT NULL),
+c0 AS MATERIALIZED (SELECT CAST(row_number() OVER (ORDER BY vec_id) - 1 AS INTEGER) AS cluster, f AS c FROM e
+      QUALIFY row_number() OVER (ORDER BY vec_id) <= (SELECT k FROM k))"""]
+    for t in range(1, passes + 1):
+        p = t - 1
+        parts.append(f"""a{t} AS MATERIALIZED (SELECT vec_id, cluster FROM (
+      SELECT e.vec_id, c.cluster, {sq} AS sq FROM e CROSS JOIN c{p} c)
+      QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY sq, cluster) = 1),
+m{t} AS MATERIALIZED (SELECT cluster, list(x ORDER BY i) AS c FROM (
+      SELECT cluster, i, fsum(x) / count(*) AS x FROM (
+        SELECT a.cluster, unnest(range(1, len(e.f) + 1)) AS i, unnest(e.f) AS x FROM a{t} a JOIN e USING (vec_id))
+      GROUP BY cluster, i) GROUP BY cluster),
+c{t} AS MATERIALIZED (SELECT o.cluster, coalesce(m.c, o.c) AS c FROM c{p} o LEFT JOIN m{t} m USING (cluster)),
+s{t} AS (SELECT {t} AS pass, max(list_reduce(list_transform(range(1, len(o.c) + 1), lambda i: abs(n.c[i] - o.c[i])),
+      lambda x, y: greatest(x, y))) AS shift FROM c{p} o JOIN c{t} n USING (cluster)),
+z{t} AS (SELECT {t} AS pass, c.cluster, count(a.vec_id) AS size FROM c0 c LEFT JOIN a{t} a USING (cluster) GROUP BY c.cluster),
+r{t} AS (SELECT {t} AS pass, count(*) FILTER (WHERE {'TRUE' if t == 1 else f'b.cluster <> a.cluster'}) AS reassigned
+      FROM a{t} a {'' if t == 1 else f'JOIN a{p} b USING (vec_id)'})""")
+    union = lambda name: " UNION ALL ".join(f"SELECT * FROM {name}{t}" for t in range(1, passes + 1))
+    parts.append(f"""shifts AS ({union('s')}),
+sizes AS ({union('z')}),
+moves AS ({union('r')}),
+stop AS (SELECT coalesce(min(pass) FILTER (WHERE shift <= 1e-12), {passes}) AS t FROM shifts)""")
+    return "WITH " + ",\n".join(parts)
+
+
+# The flagship fit stated as 20 unrolled passes over the embeddings.
+EMBEDDINGS_CLUSTER_SIZES_SQL = _unrolled_lloyd_ctes() + """
+SELECT cluster, size FROM sizes WHERE pass = (SELECT t FROM stop)
+"""
+
+FIT_HISTORY_SQL = _unrolled_lloyd_ctes() + """
+SELECT CAST(s.pass AS INTEGER) AS pass, r.reassigned, s.shift AS max_shift,
+       (SELECT list(size ORDER BY cluster) FROM sizes z WHERE z.pass = s.pass) AS sizes,
+       CAST((SELECT count(*) FILTER (WHERE size = 0) FROM sizes z WHERE z.pass = s.pass) AS INTEGER) AS empty
+FROM shifts s JOIN moves r USING (pass) WHERE s.pass <= (SELECT t FROM stop)
+"""
