@@ -21,7 +21,7 @@ from lloydkit.operators import lloyd
 from lloydkit.operators import seeding
 from lloydkit.operators.lloyd import FitOptions, PreparedPoints
 from lloydkit.operators.points import DatasetInfo, collect_dataset_info, valid_points
-from lloydkit.plans.sql_fragments import FIRST_K_SEEDS_SQL, SEED_DISTANCES_SQL
+from lloydkit.plans.sql_fragments import FIRST_K_SEEDS_SQL, SEED_DISTANCES_SQL, VALID_POINTS_SQL
 from lloydkit.sources.tables import read_table
 
 FIT_SCHEMA = "dataset STRING, cluster INT, centroid ARRAY<DOUBLE>, size BIGINT, iterations INT, converged BOOLEAN"
@@ -587,3 +587,128 @@ SELECT CAST(s.pass AS INTEGER) AS pass, r.reassigned, s.shift AS max_shift,
        CAST((SELECT count(*) FILTER (WHERE size = 0) FROM sizes z WHERE z.pass = s.pass) AS INTEGER) AS empty
 FROM shifts s JOIN moves r USING (pass) WHERE s.pass <= (SELECT t FROM stop)
 """
+
+
+def _unrolled_blob_ctes(passes: int = 20) -> str:
+    """DuckDB CTEs for per-dataset first-k Lloyd passes over the valid stored points.
+
+    a<t>: assignment in pass t with its squared distance; c<t>: centroids after pass t (empty
+    clusters keep theirs); s<t>: largest coordinate change per dataset; z<t>: sizes;
+    r<t>: points whose cluster differs from pass t-1 (t >= 2). ``cents``, ``shifts``,
+    ``sizes`` and ``moves`` collect every pass.
+    """
+    sq = ("list_reduce(list_transform(range(1, len(v.f) + 1), lambda i: (v.f[i] - c.c[i]) * (v.f[i] - c.c[i])), "
+          "lambda x, y: x + y)")
+    parts = [f"""valid AS MATERIALIZED ({VALID_POINTS_SQL}),
+c0 AS MATERIALIZED (SELECT dataset, cluster, centroid AS c FROM ({FIRST_K_SEEDS_SQL}))"""]
+    for t in range(1, passes + 1):
+        p = t - 1
+        parts.append(f"""a{t} AS MATERIALIZED (SELECT point_id, dataset, cluster, sq FROM (
+      SELECT v.point_id, v.dataset, c.cluster, {sq} AS sq FROM valid v JOIN c{p} c ON v.dataset = c.dataset)
+      QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY sq, cluster) = 1),
+m{t} AS MATERIALIZED (SELECT dataset, cluster, list(x ORDER BY i) AS c FROM (
+      SELECT dataset, cluster, i, fsum(x) / count(*) AS x FROM (
+        SELECT a.dataset, a.cluster, unnest(range(1, len(v.f) + 1)) AS i, unnest(v.f) AS x
+        FROM a{t} a JOIN valid v ON v.point_id = a.point_id)
+      GROUP BY dataset, cluster, i) GROUP BY dataset, cluster),
+c{t} AS MATERIALIZED (SELECT o.dataset, o.cluster, coalesce(m.c, o.c) AS c
+      FROM c{p} o LEFT JOIN m{t} m ON m.dataset = o.dataset AND m.cluster = o.cluster),
+s{t} AS (SELECT {t} AS pass, o.dataset, max(list_reduce(list_transform(range(1, len(o.c) + 1),
+      lambda i: abs(n.c[i] - o.c[i])), lambda x, y: greatest(x, y))) AS shift
+      FROM c{p} o JOIN c{t} n ON n.dataset = o.dataset AND n.cluster = o.cluster GROUP BY o.dataset),
+z{t} AS (SELECT {t} AS pass, c.dataset, c.cluster, count(a.point_id) AS size
+      FROM c0 c LEFT JOIN a{t} a ON a.dataset = c.dataset AND a.cluster = c.cluster GROUP BY c.dataset, c.cluster),
+w{t} AS (SELECT {t} AS pass, dataset, cluster, c FROM c{t})""" + ("" if t == 1 else f""",
+r{t} AS (SELECT {t} AS pass, a.dataset, count(*) FILTER (WHERE b.cluster <> a.cluster) AS reassigned
+      FROM a{t} a JOIN a{p} b ON a.point_id = b.point_id GROUP BY a.dataset)"""))
+    union = lambda name, first=1: " UNION ALL ".join(f"SELECT * FROM {name}{t}" for t in range(first, passes + 1))
+    parts.append(f"""cents AS ({union('w')}),
+shifts AS ({union('s')}),
+sizes AS ({union('z')})""" + ("" if passes < 2 else f""",
+moves AS ({union('r', 2)})"""))
+    return "WITH " + ",\n".join(parts)
+
+
+_SHIFT_STOP = """,
+stop AS (SELECT dataset, coalesce(min(pass) FILTER (WHERE shift <= 1e-12), {passes}) AS t FROM shifts GROUP BY dataset),
+final AS (SELECT c.dataset, c.cluster, c.c FROM stop st JOIN cents c ON c.dataset = st.dataset AND c.pass = st.t),
+labelled AS (SELECT point_id, dataset, cluster, sq FROM (
+      SELECT v.point_id, v.dataset, c.cluster, list_reduce(list_transform(range(1, len(v.f) + 1),
+             lambda i: (v.f[i] - c.c[i]) * (v.f[i] - c.c[i])), lambda x, y: x + y) AS sq
+      FROM valid v JOIN final c ON v.dataset = c.dataset)
+      QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY sq, cluster) = 1)
+"""
+
+_FIT_ROWS = """
+SELECT c.dataset, c.cluster, c.c AS centroid, z.size, CAST(st.t AS INTEGER) AS iterations, {converged} AS converged
+FROM stop st JOIN cents c ON c.dataset = st.dataset AND c.pass = st.t
+JOIN sizes z ON z.dataset = c.dataset AND z.cluster = c.cluster AND z.pass = st.t
+JOIN shifts sh ON sh.dataset = st.dataset AND sh.pass = st.t
+LEFT JOIN moves mv ON mv.dataset = st.dataset AND mv.pass = st.t
+"""
+
+FIT_SHIFT_STOP_SQL = (_unrolled_blob_ctes() + _SHIFT_STOP.format(passes=20)
+                      + _FIT_ROWS.format(converged="sh.shift <= 1e-12"))
+
+FIT_STABLE_STOP_SQL = _unrolled_blob_ctes() + """,
+stop AS (SELECT s.dataset, coalesce(min(s.pass) FILTER (WHERE s.pass >= 2 AND m.reassigned = 0 AND s.shift <= 1e-6), 20) AS t
+         FROM shifts s LEFT JOIN moves m ON m.dataset = s.dataset AND m.pass = s.pass GROUP BY s.dataset)
+""" + _FIT_ROWS.format(converged="(st.t >= 2 AND mv.reassigned = 0 AND sh.shift <= 1e-6)")
+
+FIT_AND_TRANSFORM_SQL = _unrolled_blob_ctes() + _SHIFT_STOP.format(passes=20) + """
+SELECT point_id, dataset, cluster, sq AS sq_dist FROM labelled
+"""
+
+WITHIN_CLUSTER_SSE_SQL = _unrolled_blob_ctes() + _SHIFT_STOP.format(passes=20) + """
+SELECT l.dataset, count(*) AS n, any_value(k.k) AS k, sum(l.sq) AS sse, sum(l.sq) / count(*) AS mean_sq_dist,
+       CAST(any_value(k.k) - count(DISTINCT l.cluster) AS INTEGER) AS empty_clusters
+FROM labelled l JOIN (SELECT dataset, CAST(count(*) AS INTEGER) AS k FROM final GROUP BY dataset) k ON k.dataset = l.dataset
+GROUP BY l.dataset
+"""
+
+LABEL_CLUSTER_CONTINGENCY_SQL = _unrolled_blob_ctes() + _SHIFT_STOP.format(passes=20) + """
+SELECT l.dataset, v.label, l.cluster, count(*) AS n FROM labelled l JOIN valid v ON v.point_id = l.point_id
+GROUP BY l.dataset, v.label, l.cluster
+"""
+
+CLUSTER_PURITY_SQL = _unrolled_blob_ctes() + _SHIFT_STOP.format(passes=20) + """,
+cont AS (SELECT l.dataset, v.label, l.cluster, count(*) AS n FROM labelled l JOIN valid v ON v.point_id = l.point_id
+         WHERE v.label IS NOT NULL GROUP BY l.dataset, v.label, l.cluster),
+major AS (SELECT dataset, cluster, label AS major FROM cont
+          QUALIFY row_number() OVER (PARTITION BY dataset, cluster ORDER BY n DESC, label) = 1)
+SELECT c.dataset, sum(c.n) AS labelled, sum(CASE WHEN c.label = m.major THEN c.n ELSE 0 END) AS matched,
+       sum(CASE WHEN c.label = m.major THEN c.n ELSE 0 END) / sum(c.n) AS purity
+FROM cont c JOIN major m ON m.dataset = c.dataset AND m.cluster = c.cluster GROUP BY c.dataset
+"""
+
+CLUSTER_OUTLIERS_SQL = _unrolled_blob_ctes() + _SHIFT_STOP.format(passes=20) + """,
+ranked AS (SELECT dataset, sq, row_number() OVER (PARTITION BY dataset ORDER BY sq) AS rn,
+                  count(*) OVER (PARTITION BY dataset) AS n FROM labelled),
+thr AS (SELECT dataset, sq AS threshold FROM ranked WHERE rn = CAST(ceil(0.99 * n) AS BIGINT))
+SELECT l.point_id, l.dataset, l.cluster, l.sq AS sq_dist, t.threshold FROM labelled l JOIN thr t ON t.dataset = l.dataset
+WHERE l.sq > t.threshold
+"""
+
+CLUSTER_STATS_SQL = _unrolled_blob_ctes(1) + """
+SELECT dataset, cluster, any_value(c.n) AS n, list(s ORDER BY i) AS sums FROM (
+  SELECT a.dataset, a.cluster, i, fsum(x) AS s FROM (
+    SELECT a.dataset, a.cluster, a.point_id, unnest(range(1, len(v.f) + 1)) AS i, unnest(v.f) AS x
+    FROM a1 a JOIN valid v ON v.point_id = a.point_id) a
+  GROUP BY a.dataset, a.cluster, i) s
+JOIN (SELECT dataset, cluster, count(*) AS n FROM a1 GROUP BY dataset, cluster) c USING (dataset, cluster)
+GROUP BY dataset, cluster
+"""
+
+CENTROID_UPDATE_SQL = _unrolled_blob_ctes(1) + """
+SELECT c.dataset, c.cluster, z.size AS n, c.c AS centroid
+FROM c1 c JOIN z1 z ON z.dataset = c.dataset AND z.cluster = c.cluster
+"""
+
+CENTROID_SHIFT_SQL = _unrolled_blob_ctes(1) + """
+SELECT dataset, shift AS max_shift, shift > 1e-12 AS moved FROM s1
+"""
+
+REASSIGNMENT_COUNT_SQL = _unrolled_blob_ctes(2) + """
+SELECT r.dataset, n.n, r.reassigned FROM r2 r JOIN (SELECT dataset, count(*) AS n FROM valid GROUP BY dataset) n
+ON n.dataset = r.dataset
+"""
