@@ -198,3 +198,62 @@ SELECT p.dataset, count(*) FILTER (WHERE reason IS NULL) AS n, any_value(p.d) AS
        k >= 1 AND k <= n AS k_ok
 FROM ({CLASSIFIED_POINTS_SQL}) p GROUP BY p.dataset
 """
+
+POINT_TABLE_DEDUP_SQL = f"""
+SELECT point_id, dataset, row_number() OVER (PARTITION BY dataset ORDER BY row_no, point_id) - 1 AS ord,
+       CAST(features AS DOUBLE[]) AS features, label
+FROM ({CLASSIFIED_POINTS_SQL}) WHERE reason IS NULL
+"""
+
+# Raw point files: header = first non-blank line, d = header fields - 1, fields trimmed.
+_PARSED_LINES_SQL = """
+WITH nb AS (SELECT * FROM csv_lines WHERE NOT regexp_full_match(line, '\\s*')),
+h AS (SELECT file_name, arg_min(line_no, line_no) AS hline, arg_min(line, line_no) AS header, count(*) AS non_blank
+      FROM nb GROUP BY file_name),
+files AS (SELECT f.file_name, h.hline, CAST(len(string_split(h.header, ',')) - 1 AS INTEGER) AS d, coalesce(h.non_blank, 0) AS nb,
+                 CASE WHEN coalesce(h.non_blank, 0) = 0 THEN 'empty_file' WHEN h.non_blank = 1 THEN 'header_only'
+                      WHEN len(string_split(h.header, ',')) - 1 <= 0 THEN 'no_features' END AS file_reason
+          FROM (SELECT DISTINCT file_name FROM csv_lines) f LEFT JOIN h ON h.file_name = f.file_name),
+lines AS (
+  SELECT nb.file_name, nb.line_no, nb.line, files.d,
+         list_transform(string_split(nb.line, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS fields
+  FROM nb JOIN files ON files.file_name = nb.file_name
+  WHERE files.file_reason IS NULL AND nb.line_no > files.hline),
+judged AS (
+  SELECT *, fields[1:d] AS feat, CASE WHEN len(fields) > d THEN fields[d + 1] END AS lab FROM lines),
+reasons AS (
+  SELECT *,
+    CASE WHEN len(fields) < d THEN 'too_few_features'
+         WHEN NOT list_bool_and(list_transform(feat, lambda x: regexp_full_match(x, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                                                          OR regexp_full_match(lower(x), '[+-]?(nan|inf|infinity)'))) THEN 'not_numeric'
+         WHEN NOT list_bool_and(list_transform(feat, lambda x: coalesce(isfinite(TRY_CAST(x AS DOUBLE)), FALSE)
+                                                          AND NOT regexp_full_match(lower(x), '[+-]?(nan|inf|infinity)'))) THEN 'not_finite'
+         WHEN NOT (lab IS NULL OR lab = '' OR (regexp_full_match(lab, '[+-]?[0-9]+') AND TRY_CAST(lab AS INTEGER) IS NOT NULL))
+              THEN 'bad_label'
+    END AS reason
+  FROM judged)
+"""
+
+POINT_FILE_LOAD_SQL = _PARSED_LINES_SQL + """
+SELECT file_name, line_no, list_transform(feat, lambda x: CAST(x AS DOUBLE)) AS features,
+       CASE WHEN lab IS NULL OR lab = '' THEN NULL ELSE CAST(lab AS INTEGER) END AS label
+FROM reasons WHERE reason IS NULL
+"""
+
+POINT_FILE_QUARANTINE_SQL = _PARSED_LINES_SQL + """
+SELECT file_name, line_no, reason, line FROM reasons WHERE reason IS NOT NULL
+UNION ALL
+SELECT file_name, CAST(0 AS BIGINT), file_reason, CAST(NULL AS VARCHAR) FROM files WHERE file_reason IS NOT NULL
+"""
+
+POINT_FILE_PROFILE_SQL = _PARSED_LINES_SQL + """,
+per AS (SELECT file_name, count(*) FILTER (WHERE reason IS NULL) AS n_points, count(*) FILTER (WHERE reason IS NOT NULL) AS n_invalid,
+               count(DISTINCT CASE WHEN reason IS NULL AND lab <> '' THEN CAST(lab AS INTEGER) END) AS n_labels
+        FROM reasons GROUP BY file_name)
+SELECT f.file_name, coalesce(p.n_points, 0) AS n_points, CASE WHEN f.hline IS NOT NULL THEN f.d END AS dimensions,
+       coalesce(p.n_invalid, 0) AS n_invalid, coalesce(p.n_labels, 0) AS n_labels,
+       CAST(CASE WHEN coalesce(p.n_labels, 0) > 0 THEN p.n_labels ELSE 5 END AS INTEGER) AS k,
+       f.file_reason IS NULL AND coalesce(p.n_points, 0) >= 1
+         AND CASE WHEN coalesce(p.n_labels, 0) > 0 THEN p.n_labels ELSE 5 END <= coalesce(p.n_points, 0) AS ok
+FROM files f LEFT JOIN per p ON p.file_name = f.file_name
+"""

@@ -461,3 +461,26 @@ SELECT run_id, name, count(*) AS rows, avg(cpu) AS mean_cpu_ms,
 FROM p WHERE cpu IS NOT NULL AND instr IS NOT NULL AND cycles IS NOT NULL AND a IS NOT NULL AND b IS NOT NULL
 GROUP BY run_id, name
 """
+
+BENCHMARK_RESULTS_INGEST_SQL = "SELECT run_id, run_seq, algorithm_version, dataset_file_name, dataset_tier, " + \
+    "TRY_CAST(regexp_extract(dataset_dimensions, ' x ([0-9]+)', 1) AS INTEGER) AS dimensions, number_of_points, " + \
+    "number_of_clusters, threads_used, " + ", ".join(
+        f"{PARSED_NUMBER_SQL.format(col=c)} AS {c}" if c not in ("convergence_iterations",) else c
+        for c in ["execution_time_seconds", "speedup", "throughput_points_per_second", "convergence_iterations",
+                  "memory_usage_mb"]) + ", power_metrics_status, " + ", ".join(
+        f"{PARSED_NUMBER_SQL.format(col=c)} AS {c}"
+        for c in ["cpu_power_w", "package_power_w", "package_energy_j", "cpu_utilization_percent",
+                  "instructions_per_cycle"]) + ", hardware_info, status FROM run_results"
+
+ALGORITHM_LEADERBOARD_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (run_seq) * FROM run_results),
+t AS (SELECT {TIER_SQL.format(col='dataset_file_name')} AS tier, trim(algorithm_version) AS algorithm,
+             CASE WHEN number_of_points IS NULL OR secs IS NULL THEN NULL WHEN secs > 0 THEN number_of_points / secs
+                  ELSE 0.0 END AS throughput
+      FROM (SELECT *, {SECONDS_SQL} AS secs FROM r) WHERE status = 'SUCCESS'),
+g AS (SELECT tier, algorithm, count(*) AS runs, max(throughput) AS best_throughput FROM t WHERE throughput > 0
+      GROUP BY tier, algorithm)
+SELECT tier, algorithm, runs, best_throughput,
+       CAST(row_number() OVER (PARTITION BY tier ORDER BY best_throughput DESC, algorithm) AS INTEGER) AS rank
+FROM g
+"""
