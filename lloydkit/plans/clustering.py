@@ -589,7 +589,7 @@ FROM shifts s JOIN moves r USING (pass) WHERE s.pass <= (SELECT t FROM stop)
 """
 
 
-def _unrolled_blob_ctes(passes: int = 20) -> str:
+def unrolled_lloyd_ctes(passes: int = 20, valid_sql: str | None = None, seeds_sql: str | None = None) -> str:
     """DuckDB CTEs for per-dataset first-k Lloyd passes over the valid stored points.
 
     a<t>: assignment in pass t with its squared distance; c<t>: centroids after pass t (empty
@@ -599,8 +599,8 @@ def _unrolled_blob_ctes(passes: int = 20) -> str:
     """
     sq = ("list_reduce(list_transform(range(1, len(v.f) + 1), lambda i: (v.f[i] - c.c[i]) * (v.f[i] - c.c[i])), "
           "lambda x, y: x + y)")
-    parts = [f"""valid AS MATERIALIZED ({VALID_POINTS_SQL}),
-c0 AS MATERIALIZED (SELECT dataset, cluster, centroid AS c FROM ({FIRST_K_SEEDS_SQL}))"""]
+    parts = [f"""valid AS MATERIALIZED ({valid_sql or VALID_POINTS_SQL}),
+c0 AS MATERIALIZED (SELECT dataset, cluster, centroid AS c FROM ({seeds_sql or FIRST_K_SEEDS_SQL}))"""]
     for t in range(1, passes + 1):
         p = t - 1
         parts.append(f"""a{t} AS MATERIALIZED (SELECT point_id, dataset, cluster, sq FROM (
@@ -647,31 +647,31 @@ JOIN shifts sh ON sh.dataset = st.dataset AND sh.pass = st.t
 LEFT JOIN moves mv ON mv.dataset = st.dataset AND mv.pass = st.t
 """
 
-FIT_SHIFT_STOP_SQL = (_unrolled_blob_ctes() + _SHIFT_STOP.format(passes=20)
+FIT_SHIFT_STOP_SQL = (unrolled_lloyd_ctes() + _SHIFT_STOP.format(passes=20)
                       + _FIT_ROWS.format(converged="sh.shift <= 1e-12"))
 
-FIT_STABLE_STOP_SQL = _unrolled_blob_ctes() + """,
+FIT_STABLE_STOP_SQL = unrolled_lloyd_ctes() + """,
 stop AS (SELECT s.dataset, coalesce(min(s.pass) FILTER (WHERE s.pass >= 2 AND m.reassigned = 0 AND s.shift <= 1e-6), 20) AS t
          FROM shifts s LEFT JOIN moves m ON m.dataset = s.dataset AND m.pass = s.pass GROUP BY s.dataset)
 """ + _FIT_ROWS.format(converged="(st.t >= 2 AND mv.reassigned = 0 AND sh.shift <= 1e-6)")
 
-FIT_AND_TRANSFORM_SQL = _unrolled_blob_ctes() + _SHIFT_STOP.format(passes=20) + """
+FIT_AND_TRANSFORM_SQL = unrolled_lloyd_ctes() + _SHIFT_STOP.format(passes=20) + """
 SELECT point_id, dataset, cluster, sq AS sq_dist FROM labelled
 """
 
-WITHIN_CLUSTER_SSE_SQL = _unrolled_blob_ctes() + _SHIFT_STOP.format(passes=20) + """
+WITHIN_CLUSTER_SSE_SQL = unrolled_lloyd_ctes() + _SHIFT_STOP.format(passes=20) + """
 SELECT l.dataset, count(*) AS n, any_value(k.k) AS k, sum(l.sq) AS sse, sum(l.sq) / count(*) AS mean_sq_dist,
        CAST(any_value(k.k) - count(DISTINCT l.cluster) AS INTEGER) AS empty_clusters
 FROM labelled l JOIN (SELECT dataset, CAST(count(*) AS INTEGER) AS k FROM final GROUP BY dataset) k ON k.dataset = l.dataset
 GROUP BY l.dataset
 """
 
-LABEL_CLUSTER_CONTINGENCY_SQL = _unrolled_blob_ctes() + _SHIFT_STOP.format(passes=20) + """
+LABEL_CLUSTER_CONTINGENCY_SQL = unrolled_lloyd_ctes() + _SHIFT_STOP.format(passes=20) + """
 SELECT l.dataset, v.label, l.cluster, count(*) AS n FROM labelled l JOIN valid v ON v.point_id = l.point_id
 GROUP BY l.dataset, v.label, l.cluster
 """
 
-CLUSTER_PURITY_SQL = _unrolled_blob_ctes() + _SHIFT_STOP.format(passes=20) + """,
+CLUSTER_PURITY_SQL = unrolled_lloyd_ctes() + _SHIFT_STOP.format(passes=20) + """,
 cont AS (SELECT l.dataset, v.label, l.cluster, count(*) AS n FROM labelled l JOIN valid v ON v.point_id = l.point_id
          WHERE v.label IS NOT NULL GROUP BY l.dataset, v.label, l.cluster),
 major AS (SELECT dataset, cluster, label AS major FROM cont
@@ -681,7 +681,7 @@ SELECT c.dataset, sum(c.n) AS labelled, sum(CASE WHEN c.label = m.major THEN c.n
 FROM cont c JOIN major m ON m.dataset = c.dataset AND m.cluster = c.cluster GROUP BY c.dataset
 """
 
-CLUSTER_OUTLIERS_SQL = _unrolled_blob_ctes() + _SHIFT_STOP.format(passes=20) + """,
+CLUSTER_OUTLIERS_SQL = unrolled_lloyd_ctes() + _SHIFT_STOP.format(passes=20) + """,
 ranked AS (SELECT dataset, sq, row_number() OVER (PARTITION BY dataset ORDER BY sq) AS rn,
                   count(*) OVER (PARTITION BY dataset) AS n FROM labelled),
 thr AS (SELECT dataset, sq AS threshold FROM ranked WHERE rn = CAST(ceil(0.99 * n) AS BIGINT))
@@ -689,7 +689,7 @@ SELECT l.point_id, l.dataset, l.cluster, l.sq AS sq_dist, t.threshold FROM label
 WHERE l.sq > t.threshold
 """
 
-CLUSTER_STATS_SQL = _unrolled_blob_ctes(1) + """
+CLUSTER_STATS_SQL = unrolled_lloyd_ctes(1) + """
 SELECT dataset, cluster, any_value(c.n) AS n, list(s ORDER BY i) AS sums FROM (
   SELECT a.dataset, a.cluster, i, fsum(x) AS s FROM (
     SELECT a.dataset, a.cluster, a.point_id, unnest(range(1, len(v.f) + 1)) AS i, unnest(v.f) AS x
@@ -699,16 +699,16 @@ JOIN (SELECT dataset, cluster, count(*) AS n FROM a1 GROUP BY dataset, cluster)
 GROUP BY dataset, cluster
 """
 
-CENTROID_UPDATE_SQL = _unrolled_blob_ctes(1) + """
+CENTROID_UPDATE_SQL = unrolled_lloyd_ctes(1) + """
 SELECT c.dataset, c.cluster, z.size AS n, c.c AS centroid
 FROM c1 c JOIN z1 z ON z.dataset = c.dataset AND z.cluster = c.cluster
 """
 
-CENTROID_SHIFT_SQL = _unrolled_blob_ctes(1) + """
+CENTROID_SHIFT_SQL = unrolled_lloyd_ctes(1) + """
 SELECT dataset, shift AS max_shift, shift > 1e-12 AS moved FROM s1
 """
 
-REASSIGNMENT_COUNT_SQL = _unrolled_blob_ctes(2) + """
+REASSIGNMENT_COUNT_SQL = unrolled_lloyd_ctes(2) + """
 SELECT r.dataset, n.n, r.reassigned FROM r2 r JOIN (SELECT dataset, count(*) AS n FROM valid GROUP BY dataset) n
 ON n.dataset = r.dataset
 """

@@ -12,8 +12,8 @@ from lloydkit.functions.tiers import tier_of
 from lloydkit.operators import points as P
 from lloydkit.operators.lloyd import FitOptions
 from lloydkit.operators.ordered import running_count
-from lloydkit.plans.clustering import LINEITEM_MEASURES, blob_valid_points, run_fit
-from lloydkit.plans.sql_fragments import CLASSIFIED_POINTS_SQL
+from lloydkit.plans.clustering import LINEITEM_MEASURES, unrolled_lloyd_ctes, blob_valid_points, run_fit
+from lloydkit.plans.sql_fragments import CLASSIFIED_POINTS_SQL, TIER_SQL
 from lloydkit.session import scratch_path
 from lloydkit.sources import points_csv as C
 from lloydkit.sources.tables import read_table
@@ -257,3 +257,24 @@ SELECT f.file_name, coalesce(p.n_points, 0) AS n_points, CASE WHEN f.hline IS NO
          AND CASE WHEN coalesce(p.n_labels, 0) > 0 THEN p.n_labels ELSE 5 END <= coalesce(p.n_points, 0) AS ok
 FROM files f LEFT JOIN per p ON p.file_name = f.file_name
 """
+
+# Accepted files' valid points as a point set per file (line order), seeds = first k lines.
+_FILE_POINTS_SQL = f"""
+SELECT p.file_name AS dataset, hash(p.file_name, p.line_no) AS point_id, p.line_no AS row_no, p.label, len(p.features) AS d,
+       p.features AS f
+FROM ({POINT_FILE_LOAD_SQL}) p JOIN ({POINT_FILE_PROFILE_SQL}) q ON q.file_name = p.file_name WHERE q.ok
+"""
+_FILE_SEEDS_SQL = f"""
+SELECT v.dataset, CAST(v.rn - 1 AS INTEGER) AS cluster, v.f AS centroid FROM (
+  SELECT dataset, f, row_number() OVER (PARTITION BY dataset ORDER BY row_no) AS rn FROM ({_FILE_POINTS_SQL})) v
+JOIN ({POINT_FILE_PROFILE_SQL}) q ON q.file_name = v.dataset WHERE v.rn <= q.k
+"""
+
+CSV_TO_FIT_REPORT_SQL = unrolled_lloyd_ctes(20, _FILE_POINTS_SQL, _FILE_SEEDS_SQL) + f""",
+stop AS (SELECT dataset, coalesce(min(pass) FILTER (WHERE shift <= 1e-12), 20) AS t FROM shifts GROUP BY dataset)
+SELECT q.file_name AS dataset_file_name, {TIER_SQL.format(col='q.file_name')} AS dataset_tier, q.n_points AS number_of_points,
+       q.dimensions, q.k AS number_of_clusters, CAST(st.t AS INTEGER) AS convergence_iterations, sh.shift <= 1e-12 AS converged,
+       'SUCCESS' AS status
+FROM stop st JOIN shifts sh ON sh.dataset = st.dataset AND sh.pass = st.t
+JOIN ({POINT_FILE_PROFILE_SQL}) q ON q.file_name = st.dataset
+"""
