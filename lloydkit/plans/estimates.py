@@ -19,7 +19,8 @@ from lloydkit.operators import lloyd
 from lloydkit.operators import runs as R
 from lloydkit.operators.lloyd import FitOptions, PreparedPoints
 from lloydkit.operators.points import collect_dataset_info
-from lloydkit.plans.clustering import blob_valid_points, final_assignment, fit_table, run_fit
+from lloydkit.plans.clustering import blob_valid_points, final_assignment, fit_table, run_fit, unrolled_lloyd_ctes
+from lloydkit.plans.sql_fragments import VALID_POINTS_SQL
 from lloydkit.sources.tables import read_table
 
 HELD_OUT_MODULUS = 5  # points whose id is a multiple of this are held out for testing
@@ -176,3 +177,61 @@ def cluster_then_label(spark: SparkSession, base_dir: str) -> DataFrame:
         .join(k_rows, "dataset")
         .select("dataset", "k", "test", "correct", (F.col("correct") / F.col("test")).alias("accuracy"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LABEL_CENTROID_CLASSIFIER_SQL = f"""
+WITH v AS (SELECT * FROM ({VALID_POINTS_SQL}) WHERE label IS NOT NULL),
+train AS (SELECT * FROM v WHERE point_id % 5 <> 0),
+test AS (SELECT * FROM v WHERE point_id % 5 = 0),
+means AS (SELECT dataset, label, list(m ORDER BY i) AS c FROM (
+            SELECT dataset, label, i, avg(x) AS m FROM (
+              SELECT dataset, label, unnest(range(1, len(f) + 1)) AS i, unnest(f) AS x FROM train)
+            GROUP BY dataset, label, i) GROUP BY dataset, label),
+pred AS (SELECT point_id, dataset, tl, label FROM (
+           SELECT t.point_id, t.dataset, t.label AS tl, m.label,
+                  list_reduce(list_transform(range(1, len(t.f) + 1), lambda i: (t.f[i] - m.c[i]) * (t.f[i] - m.c[i])),
+                              lambda a, b: a + b) AS sq
+           FROM test t JOIN means m ON m.dataset = t.dataset)
+         QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY sq, label) = 1),
+n_test AS (SELECT dataset, count(*) AS test FROM test GROUP BY dataset),
+n_train AS (SELECT dataset, count(*) AS train FROM train GROUP BY dataset),
+correct AS (SELECT dataset, count(*) FILTER (WHERE tl = label) AS correct FROM pred GROUP BY dataset)
+SELECT t.dataset, coalesce(r.train, 0) AS train, t.test, coalesce(c.correct, 0) AS correct,
+       coalesce(c.correct, 0) / t.test AS accuracy
+FROM n_test t LEFT JOIN n_train r ON r.dataset = t.dataset LEFT JOIN correct c ON c.dataset = t.dataset
+"""
+
+_TRAIN_SQL = f"SELECT * FROM ({VALID_POINTS_SQL}) WHERE point_id % 5 <> 0"
+_TRAIN_SEEDS_SQL = f"""
+WITH t AS ({_TRAIN_SQL}),
+k AS (SELECT dataset, CASE WHEN count(DISTINCT label) > 0 THEN count(DISTINCT label) ELSE 5 END AS k FROM t GROUP BY dataset),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY row_no, point_id) - 1 AS cluster FROM t)
+SELECT r.dataset, CAST(r.cluster AS INTEGER) AS cluster, r.point_id, r.f AS centroid FROM r JOIN k USING (dataset) WHERE r.cluster < k.k
+"""
+
+CLUSTER_THEN_LABEL_SQL = unrolled_lloyd_ctes(20, _TRAIN_SQL, _TRAIN_SEEDS_SQL) + """,
+stop AS (SELECT dataset, coalesce(min(pass) FILTER (WHERE shift <= 1e-12), 20) AS t FROM shifts GROUP BY dataset),
+final AS (SELECT c.dataset, c.cluster, c.c FROM stop st JOIN cents c ON c.dataset = st.dataset AND c.pass = st.t),
+labelled AS (SELECT point_id, dataset, cluster FROM (
+      SELECT v.point_id, v.dataset, c.cluster, list_reduce(list_transform(range(1, len(v.f) + 1),
+             lambda i: (v.f[i] - c.c[i]) * (v.f[i] - c.c[i])), lambda x, y: x + y) AS sq
+      FROM valid v JOIN final c ON v.dataset = c.dataset)
+      QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY sq, cluster) = 1),
+names AS (SELECT dataset, cluster, label AS name FROM (
+      SELECT l.dataset, l.cluster, v.label, count(*) AS n FROM labelled l JOIN valid v ON v.point_id = l.point_id
+      WHERE v.label IS NOT NULL GROUP BY l.dataset, l.cluster, v.label)
+      QUALIFY row_number() OVER (PARTITION BY dataset, cluster ORDER BY n DESC, label) = 1),
+held AS (SELECT * FROM (""" + VALID_POINTS_SQL + """) WHERE point_id % 5 = 0 AND label IS NOT NULL),
+pred AS (SELECT point_id, dataset, label, cluster FROM (
+      SELECT h.point_id, h.dataset, h.label, c.cluster, list_reduce(list_transform(range(1, len(h.f) + 1),
+             lambda i: (h.f[i] - c.c[i]) * (h.f[i] - c.c[i])), lambda x, y: x + y) AS sq
+      FROM held h JOIN final c ON h.dataset = c.dataset)
+      QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY sq, cluster) = 1)
+SELECT p.dataset, CAST(any_value(k.k) AS INTEGER) AS k, count(*) AS test,
+       count(*) FILTER (WHERE n.name = p.label) AS correct, count(*) FILTER (WHERE n.name = p.label) / count(*) AS accuracy
+FROM pred p LEFT JOIN names n ON n.dataset = p.dataset AND n.cluster = p.cluster
+JOIN (SELECT dataset, count(*) AS k FROM final GROUP BY dataset) k ON k.dataset = p.dataset
+GROUP BY p.dataset
+"""

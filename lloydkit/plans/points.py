@@ -278,3 +278,15 @@ SELECT q.file_name AS dataset_file_name, {TIER_SQL.format(col='q.file_name')} AS
 FROM stop st JOIN shifts sh ON sh.dataset = st.dataset AND sh.pass = st.t
 JOIN ({POINT_FILE_PROFILE_SQL}) q ON q.file_name = st.dataset
 """
+
+DUPLICATE_POINT_COUNTS_SQL = """
+WITH r AS (SELECT dataset, count(*) AS n_rows, count(DISTINCT point_id) AS ids FROM blob_points GROUP BY dataset),
+p AS (SELECT dataset, list_transform(features, lambda x: CASE WHEN isnan(x) THEN CAST('NaN' AS DOUBLE)
+                                                          ELSE CAST(x AS DOUBLE) + 0.0 END) AS v
+      FROM (SELECT DISTINCT ON (point_id) * FROM blob_points) WHERE features IS NOT NULL),
+g AS (SELECT dataset, v, count(*) AS c FROM p GROUP BY dataset, v),
+s AS (SELECT dataset, count(*) AS distinct_vectors, sum(c) AS n_points, max(c) AS largest_group FROM g GROUP BY dataset)
+SELECT r.dataset, r.n_rows AS rows, r.n_rows - r.ids AS repeated_rows, coalesce(s.distinct_vectors, 0) AS distinct_vectors,
+       coalesce(s.n_points, 0) - coalesce(s.distinct_vectors, 0) AS duplicate_points, coalesce(s.largest_group, 0) AS largest_group
+FROM r LEFT JOIN s ON s.dataset = r.dataset
+"""
