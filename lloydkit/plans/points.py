@@ -290,3 +290,10 @@ SELECT r.dataset, r.n_rows AS rows, r.n_rows - r.ids AS repeated_rows, coalesce(
        coalesce(s.n_points, 0) - coalesce(s.distinct_vectors, 0) AS duplicate_points, coalesce(s.largest_group, 0) AS largest_group
 FROM r LEFT JOIN s ON s.dataset = r.dataset
 """
+
+POINT_FILE_EXPORT_ROUNDTRIP_SQL = f"""
+WITH v AS ({CLASSIFIED_POINTS_SQL}),
+top AS (SELECT dataset FROM v WHERE reason IS NULL GROUP BY dataset ORDER BY count(*) DESC, dataset LIMIT 1)
+SELECT row_number() OVER (ORDER BY row_no, point_id) + 1 AS line_no, CAST(features AS DOUBLE[]) AS features, label
+FROM v WHERE reason IS NULL AND dataset = (SELECT dataset FROM top)
+"""

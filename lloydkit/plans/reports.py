@@ -484,3 +484,30 @@ SELECT tier, algorithm, runs, best_throughput,
        CAST(row_number() OVER (PARTITION BY tier ORDER BY best_throughput DESC, algorithm) AS INTEGER) AS rank
 FROM g
 """
+
+
+def _fixed_sql(col: str, decimals: int) -> str:
+    return f"CASE WHEN {col} IS NULL THEN 'N/A' ELSE printf('%.{decimals}f', round({col}, {decimals})) END"
+
+
+def _int_sql(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL THEN 'N/A' ELSE CAST({col} AS VARCHAR) END"
+
+
+_TYPED_RUNS_SQL = BENCHMARK_RESULTS_INGEST_SQL.replace(" FROM run_results", ", dataset_dimensions AS shape_text FROM run_results")
+
+BENCHMARK_RESULTS_EXPORT_SQL = f"""
+SELECT algorithm_version, dataset_file_name, dataset_tier,
+       CASE WHEN dimensions IS NOT NULL AND number_of_points IS NOT NULL
+            THEN format('{{:,}} x {{}}', number_of_points, dimensions) ELSE shape_text END AS dataset_dimensions,
+       {_int_sql('number_of_points')} AS number_of_points, {_int_sql('number_of_clusters')} AS number_of_clusters,
+       {_int_sql('threads_used')} AS threads_used, {_fixed_sql('execution_time_seconds', 6)} AS execution_time_seconds,
+       {_fixed_sql('speedup', 4)} AS speedup, {_fixed_sql('throughput_points_per_second', 2)} AS throughput_points_per_second,
+       {_int_sql('convergence_iterations')} AS convergence_iterations, {_fixed_sql('memory_usage_mb', 2)} AS memory_usage_mb,
+       coalesce(power_metrics_status, 'Available via powermetrics (requires sudo)') AS power_metrics_status,
+       {_fixed_sql('cpu_power_w', 4)} AS cpu_power_w, {_fixed_sql('package_power_w', 4)} AS package_power_w,
+       {_fixed_sql('package_energy_j', 4)} AS package_energy_j,
+       {_fixed_sql('cpu_utilization_percent', 2)} AS cpu_utilization_percent,
+       {_fixed_sql('instructions_per_cycle', 4)} AS instructions_per_cycle, hardware_info, status
+FROM ({_TYPED_RUNS_SQL})
+"""
