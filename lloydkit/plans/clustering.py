@@ -712,3 +712,23 @@ REASSIGNMENT_COUNT_SQL = unrolled_lloyd_ctes(2) + """
 SELECT r.dataset, n.n, r.reassigned FROM r2 r JOIN (SELECT dataset, count(*) AS n FROM valid GROUP BY dataset) n
 ON n.dataset = r.dataset
 """
+
+_LINEITEM_POINTS_SQL = """
+SELECT 'lineitem' AS dataset, row_number() OVER (ORDER BY l_orderkey, l_linenumber, l_partkey, l_suppkey, l_quantity,
+       l_extendedprice, l_discount, l_tax) AS point_id, 0 AS row_no, CAST(NULL AS INTEGER) AS label, 4 AS d,
+       [CAST(l_quantity AS DOUBLE), CAST(l_extendedprice AS DOUBLE), CAST(l_discount AS DOUBLE), CAST(l_tax AS DOUBLE)] AS f
+FROM lineitem
+WHERE isfinite(l_quantity) AND isfinite(l_extendedprice) AND isfinite(l_discount) AND isfinite(l_tax)
+"""
+_LINEITEM_SEEDS_SQL = f"""
+SELECT dataset, CAST(point_id - 1 AS INTEGER) AS cluster, point_id, f AS centroid FROM ({_LINEITEM_POINTS_SQL})
+WHERE point_id <= 5
+"""
+
+LINEITEM_KMEANS_SQL = unrolled_lloyd_ctes(20, _LINEITEM_POINTS_SQL, _LINEITEM_SEEDS_SQL) + """,
+stop AS (SELECT dataset, coalesce(min(pass) FILTER (WHERE shift <= 1e-12), 20) AS t FROM shifts GROUP BY dataset)
+SELECT c.cluster, c.c AS centroid, z.size, CAST(st.t AS INTEGER) AS iterations, sh.shift <= 1e-12 AS converged
+FROM stop st JOIN cents c ON c.dataset = st.dataset AND c.pass = st.t
+JOIN sizes z ON z.dataset = c.dataset AND z.cluster = c.cluster AND z.pass = st.t
+JOIN shifts sh ON sh.dataset = st.dataset AND sh.pass = st.t
+"""
