@@ -732,3 +732,28 @@ FROM stop st JOIN cents c ON c.dataset = st.dataset AND c.pass = st.t
 JOIN sizes z ON z.dataset = c.dataset AND z.cluster = c.cluster AND z.pass = st.t
 JOIN shifts sh ON sh.dataset = st.dataset AND sh.pass = st.t
 """
+
+# The k sweep: every (dataset, k) pair is its own point set; keys join the name and k with a
+# unit-separator character.
+_SWEEP_POINTS_SQL = f"""
+SELECT v.dataset || chr(31) || CAST(k.k AS VARCHAR) AS dataset, v.point_id * 16 + k.k AS point_id, v.row_no, v.label, v.d, v.f
+FROM ({VALID_POINTS_SQL}) v JOIN (SELECT dataset, count(*) AS n FROM ({VALID_POINTS_SQL}) GROUP BY dataset) c
+  ON c.dataset = v.dataset
+CROSS JOIN range(1, 13) k(k) WHERE k.k <= c.n
+"""
+_SWEEP_SEEDS_SQL = f"""
+WITH v AS ({VALID_POINTS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY row_no, point_id) AS rn FROM v),
+c AS (SELECT dataset, count(*) AS n FROM v GROUP BY dataset)
+SELECT r.dataset || chr(31) || CAST(k.k AS VARCHAR) AS dataset, CAST(r.rn - 1 AS INTEGER) AS cluster, r.point_id, r.f AS centroid
+FROM r JOIN c ON c.dataset = r.dataset CROSS JOIN range(1, 13) k(k) WHERE r.rn <= k.k AND k.k <= c.n
+"""
+
+K_SWEEP_ELBOW_SQL = unrolled_lloyd_ctes(20, _SWEEP_POINTS_SQL, _SWEEP_SEEDS_SQL) + _SHIFT_STOP.format(passes=20) + """,
+per AS (SELECT l.dataset AS key, sum(l.sq) AS sse FROM labelled l GROUP BY l.dataset),
+runs AS (SELECT st.dataset AS key, st.t, sh.shift FROM stop st JOIN shifts sh ON sh.dataset = st.dataset AND sh.pass = st.t)
+SELECT split_part(p.key, chr(31), 1) AS dataset, CAST(split_part(p.key, chr(31), 2) AS INTEGER) AS k,
+       CAST(r.t AS INTEGER) AS iterations, r.shift <= 1e-12 AS converged, p.sse,
+       p.sse / (SELECT b.sse FROM per b WHERE b.key = split_part(p.key, chr(31), 1) || chr(31) || '1') AS sse_ratio
+FROM per p JOIN runs r ON r.key = p.key
+"""
