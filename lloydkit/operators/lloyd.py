@@ -71,6 +71,11 @@ class DatasetFit:
     seconds: float = 0.0
 
 
+# Size of one partition of the persisted points: each pass runs one task per partition, so
+# many tiny partitions cost scheduling and worker time while huge ones limit parallelism.
+TARGET_PARTITION_BYTES = 128 << 20
+ROW_OVERHEAD_BYTES = 48
+
 # Partial statistic rows (partitions x clusters x slots) up to this count are merged on the
 # driver in one stage; above it Spark merges them with a groupBy first.
 DRIVER_MERGE_ROWS = 2_000_000
@@ -96,7 +101,9 @@ def prepare_points(spark: SparkSession, valid: DataFrame, infos: list[DatasetInf
     """Attach the dataset index, keep only what the kernels read, and persist.
 
     The index table has one row per dataset, already collected to the driver, so its size is
-    known before it is broadcast. When every coordinate is a widened float32 value (known from
+    known before it is broadcast. Without an explicit ``parallelism`` the copy is cut into
+    partitions of about ``TARGET_PARTITION_BYTES`` (estimated from the profile), merging
+    partitions without a shuffle when there are too many. When every coordinate is a widened float32 value (known from
     the profile), the copy is stored as float32, which halves its memory and the bytes sent to
     the kernels each pass; the kernels widen to float64 exactly.
     """
@@ -107,6 +114,15 @@ def prepare_points(spark: SparkSession, valid: DataFrame, infos: list[DatasetInf
     df = valid.join(F.broadcast(index), "dataset").select("ds", "point_id", features.alias("features"), *extra_cols)
     if parallelism:
         df = df.repartition(parallelism)
+    else:
+        width = 4 if infos and all(i.f32_exact for i in infos) else 8
+        size = sum(i.n * (i.d * width + ROW_OVERHEAD_BYTES) for i in infos)
+        target = max(1, math.ceil(size / TARGET_PARTITION_BYTES))
+        current = df.rdd.getNumPartitions()
+        if current > target:
+            df = df.coalesce(target)
+        elif current < target:
+            df = df.repartition(target)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
     return PreparedPoints(df, infos, df.rdd.getNumPartitions())
