@@ -75,6 +75,9 @@ class DatasetFit:
 # many tiny partitions cost scheduling and worker time while huge ones limit parallelism.
 TARGET_PARTITION_BYTES = 128 << 20
 ROW_OVERHEAD_BYTES = 48
+# Fewer rows than this per task are not worth a task of their own; above it, points are spread
+# over at least the default parallelism so compute-heavy passes use every core.
+ROWS_PER_TASK = 10_000
 
 # Partial statistic rows (partitions x clusters x slots) up to this count are merged on the
 # driver in one stage; above it Spark merges them with a groupBy first.
@@ -102,8 +105,9 @@ def prepare_points(spark: SparkSession, valid: DataFrame, infos: list[DatasetInf
 
     The index table has one row per dataset, already collected to the driver, so its size is
     known before it is broadcast. Without an explicit ``parallelism`` the copy is cut into
-    partitions of about ``TARGET_PARTITION_BYTES`` (estimated from the profile), merging
-    partitions without a shuffle when there are too many. When every coordinate is a widened float32 value (known from
+    partitions of about ``TARGET_PARTITION_BYTES`` (estimated from the profile), but over at
+    least the default parallelism once there are ``ROWS_PER_TASK`` rows per task; partitions
+    are merged without a shuffle when there are too many. When every coordinate is a widened float32 value (known from
     the profile), the copy is stored as float32, which halves its memory and the bytes sent to
     the kernels each pass; the kernels widen to float64 exactly.
     """
@@ -117,7 +121,9 @@ def prepare_points(spark: SparkSession, valid: DataFrame, infos: list[DatasetInf
     else:
         width = 4 if infos and all(i.f32_exact for i in infos) else 8
         size = sum(i.n * (i.d * width + ROW_OVERHEAD_BYTES) for i in infos)
-        target = max(1, math.ceil(size / TARGET_PARTITION_BYTES))
+        rows = sum(i.n for i in infos)
+        spread = min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+        target = max(1, math.ceil(size / TARGET_PARTITION_BYTES), spread)
         current = df.rdd.getNumPartitions()
         if current > target:
             df = df.coalesce(target)
