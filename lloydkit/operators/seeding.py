@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lloydkit.operators import kernel as K
@@ -50,10 +50,17 @@ def first_k_seeds(spark: SparkSession, valid: DataFrame, infos: list[DatasetInfo
     return top_k_per_dataset(spark, valid, infos, ["row_no", "point_id"])
 
 
+def random_key(seed, point_id: Column) -> Column:
+    """The sort key of random seeding: a 64-bit hash of (seed, point_id). The k smallest keys
+    form a uniformly drawn k-subset."""
+    seed_col = seed if isinstance(seed, Column) else F.lit(int(seed))
+    return F.xxhash64(seed_col, F.lit("random-seeds"), point_id)
+
+
 def random_seeds(spark: SparkSession, valid: DataFrame, infos: list[DatasetInfo], seed: int = 42) -> DataFrame:
     """k distinct valid points per dataset, uniformly at random: the k smallest hash keys."""
     check_k(infos)
-    keyed = valid.withColumn("rkey", F.xxhash64(F.lit(int(seed)), F.lit("random-seeds"), F.col("point_id")))
+    keyed = valid.withColumn("rkey", random_key(seed, F.col("point_id")))
     return top_k_per_dataset(spark, keyed, infos, ["rkey", "point_id"])
 
 

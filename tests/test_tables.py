@@ -171,3 +171,21 @@ def test_write_steps(spark, sf001, scratch):
     assert read_results_csv(spark, scratch + "/framework").count() == rows2.count() == rows.count()
     typed = reports.benchmark_results_ingest(spark, sf001, out_dir=scratch + "/typed")
     assert typed.count() == spark.read.parquet(os.path.join(sf001, "run_results.parquet")).count()
+
+
+def test_random_seed_subsets_are_uniform(spark):
+    from itertools import combinations
+
+    from pyspark.sql import Window
+
+    n, k, seeds = 5, 2, 2000
+    grid = spark.range(seeds).withColumnRenamed("id", "seed").crossJoin(spark.range(n).withColumnRenamed("id", "point_id"))
+    ranked = grid.withColumn("r", F.row_number().over(
+        Window.partitionBy("seed").orderBy(seeding.random_key(F.col("seed"), F.col("point_id")), "point_id")))
+    picks = ranked.filter(F.col("r") <= k).groupBy("seed").agg(F.sort_array(F.collect_list("point_id")).alias("s"))
+    counts = {tuple(r["s"]): r["c"] for r in picks.groupBy("s").agg(F.count(F.lit(1)).alias("c")).collect()}
+    subsets = list(combinations(range(n), k))
+    assert set(counts) == set(subsets)
+    expected = seeds / len(subsets)
+    chi2 = sum((counts[s] - expected) ** 2 / expected for s in subsets)
+    assert chi2 < 27.9  # 99.9% point of chi-square with 9 degrees of freedom
