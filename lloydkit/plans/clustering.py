@@ -36,6 +36,7 @@ VARIANTS = {
 
 
 def blob_valid_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid distinct stored points (catalog dimension, finite values) with float64 features."""
     return valid_points(read_table(spark, base_dir, "blob_points"), read_table(spark, base_dir, "dataset_catalog"))
 
 
@@ -133,6 +134,7 @@ def run_fit(spark: SparkSession, valid: DataFrame, init: str = "first", options:
 
 
 def fit_table(spark: SparkSession, run: FitRun) -> DataFrame:
+    """One row per dataset and cluster: final centroid, last-pass size, iterations, convergence."""
     rows = []
     for g, f in sorted(run.fits.items(), key=lambda t: t[1].info.name):
         for j in range(f.centroids.shape[0]):

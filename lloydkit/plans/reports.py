@@ -65,10 +65,12 @@ def benchmark_results_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def baseline_times(spark: SparkSession, base_dir: str, pick: str = "last") -> DataFrame:
+    """Serial baseline seconds per dataset file from the last (or first) valid serial row."""
     return R.baseline_times(_results(spark, base_dir), pick)
 
 
 def run_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: parsed seconds, throughput (points / seconds, 0 when not positive) and CPU percent."""
     return R.run_rates(_results(spark, base_dir))
 
 
@@ -80,18 +82,22 @@ def dataset_tier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_speedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: speedup against its dataset's latest serial baseline, NULL unless both times are positive."""
     return R.run_speedup(_results(spark, base_dir))
 
 
 def speedup_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and best speedup per dataset, algorithm and thread count over successful runs."""
     return R.speedup_matrix(_results(spark, base_dir))
 
 
 def scaling_efficiency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parallel efficiency (mean speedup / threads) of the threaded variants."""
     return R.scaling_efficiency(_results(spark, base_dir))
 
 
 def algorithm_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tier, algorithms ranked by their best throughput over successful runs."""
     return R.algorithm_leaderboard(_results(spark, base_dir))
 
 
@@ -101,14 +107,17 @@ def run_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
 
 
 def runs_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Results rows merged by run_id, the largest run_seq winning; replaying a batch changes nothing."""
     return R.runs_upsert(_results(spark, base_dir))
 
 
 def iteration_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs, mean and largest iterations and capped runs per algorithm and tier."""
     return R.iteration_profile(_results(spark, base_dir))
 
 
 def results_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per results file: repeated, late, unparsable, non-positive, failed, unknown and odd rows."""
     return R.results_quality_report(_results(spark, base_dir), _catalog(spark, base_dir))
 
 
@@ -116,30 +125,37 @@ def results_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def power_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every CPU, GPU and package power reading of the sampler logs, in watts."""
     return T.power_samples(_lines(spark, base_dir))
 
 
 def ipc_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Instructions-per-cycle samples from text lines and benchmark process rows."""
     return T.ipc_samples(_lines(spark, base_dir))
 
 
 def last_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last CPU or GPU die temperature of each log, as text with ' C'."""
     return T.last_temperature(_lines(spark, base_dir))
 
 
 def power_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per log: mean CPU, GPU and package watts, mean IPC, sample count and capture status."""
     return T.power_summary(_lines(spark, base_dir))
 
 
 def sample_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per log: sampler intervals, mean and largest elapsed ms, first and last sample times."""
     return T.sample_intervals(_lines(spark, base_dir))
 
 
 def process_cpu_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and process: task-table rows, mean CPU ms/s and instructions per cycle."""
     return T.process_cpu_share(_lines(spark, base_dir))
 
 
 def power_trace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and sampler interval: start time and mean CPU, GPU and package watts."""
     return T.power_trace(_lines(spark, base_dir))
 
 
@@ -162,6 +178,7 @@ def power_capture(results: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_power_capture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: power, energy, IPC, temperature and capture status taken from its sampler log."""
     return power_capture(_results(spark, base_dir), _lines(spark, base_dir))
 
 
@@ -176,6 +193,7 @@ def _energy(results: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def energy_per_point(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Energy, joules per point and points per joule of successful runs with a captured log."""
     e = _energy(_results(spark, base_dir), _lines(spark, base_dir))
     n = F.col("number_of_points").cast("double")
     return e.select(
@@ -186,6 +204,7 @@ def energy_per_point(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def power_by_algorithm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean package watts, energy and IPC per algorithm and tier over captured successful runs."""
     e = _energy(_results(spark, base_dir), _lines(spark, base_dir))
     return (
         e.withColumn("algorithm", F.trim("algorithm_version")).withColumn("tier", tier_of(F.col("dataset_file_name")))
