@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from lloydkit.llm.content_sort import exact_copies
 from lloydkit.llm.mixing import mix_sources
 from lloydkit.llm.packing import pack_examples
+from lloydkit.llm.secret_scan import KINDS, of_kinds, scan_secrets, span_list
 from lloydkit.llm.simhash import simhash_groups
+from lloydkit.llm.syncmers import as_text, likeness, sketch, with_next_text
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -39,3 +41,29 @@ def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents of a mixture in which no source is read over 1.5 times as often as another."""
     mixed = mix_sources(_table(spark, base_dir, "documents"), max_epochs=1.5)
     return mixed.select("doc_id", "source", "tokens", "epoch", "position")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's secrets: counts by pattern, a digest of those spans, and all spans."""
+    found = scan_secrets(_table(spark, base_dir, "documents"))
+    spans = F.col("spans")
+    counts = [F.size(of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    digest = F.sha2(span_list(of_kinds(spans, *KINDS)), 256)
+    return found.select(F.col("id").alias("doc_id"), *counts, digest.alias("base_sha256"), span_list(spans).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with that of an edited copy and of the next document.
+
+    In the edited copy, the last quarter of the text is replaced by the start of the next one.
+    """
+    n = F.length("text")
+    quarter = F.floor(n / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), quarter))
+    texts = with_next_text(_table(spark, base_dir, "documents")).withColumn("edited", edited)
+    prints = texts.select(
+        F.col("id").alias("doc_id"), n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        sketch(F.col("text")).alias("own"), sketch(F.col("edited")).alias("changed"), sketch(F.coalesce("next_text", F.lit(""))).alias("next"))
+    return prints.select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"))
