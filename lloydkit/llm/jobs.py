@@ -9,17 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lloydkit.llm.content_sort import exact_copies
+from lloydkit.llm.hashing import hash_sample
+from lloydkit.llm.html_text import extract_text
+from lloydkit.llm.importance import resample
+from lloydkit.llm.language import fit_language_model, identify_language
 from lloydkit.llm.mixing import mix_sources
 from lloydkit.llm.packing import pack_examples
 from lloydkit.llm.secret_scan import KINDS, of_kinds, scan_secrets, span_list
 from lloydkit.llm.simhash import simhash_groups
 from lloydkit.llm.syncmers import as_text, likeness, sketch, with_next_text
+from lloydkit.llm.toxicity import fit_toxicity_model, score_toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every web page's main text and its length in characters."""
+    texts = extract_text(_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's group of equal texts; the one with the largest doc_id stays."""
     return exact_copies(_table(spark, base_dir, "documents"), keep="largest").withColumnRenamed("id", "doc_id")
@@ -67,3 +78,35 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     return prints.select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"))
+
+
+def _remainder(n: int):
+    """The checksum of doc_id modulo ``n``, which sets documents apart for testing models."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's language, by a model learned from three quarters of the documents."""
+    docs = _table(spark, base_dir, "documents")
+    model = fit_language_model(docs.where(_remainder(4) != 2))
+    found = identify_language(docs, model).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's toxicity score, by a model learned from two thirds of the labels."""
+    docs = _table(spark, base_dir, "documents")
+    model = fit_toxicity_model(docs, _table(spark, base_dir, "labels").where(_remainder(3) != 1))
+    scored = score_toxicity(docs, model).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_selection(spark: SparkSession, base_dir: str, most_labels: int = 20_000) -> DataFrame:
+    """Every document's importance weight for good text, and whether it is among the 80 % drawn.
+
+    Good text is that of at most about ``most_labels`` documents that ``labels`` calls good.
+    """
+    docs = _table(spark, base_dir, "documents")
+    good = hash_sample(_table(spark, base_dir, "labels").where("quality = 1").select("doc_id").distinct(), "doc_id", most_labels)
+    marked = docs.join(F.broadcast(good.withColumn("good", F.lit(True))), "doc_id", "left")
+    return resample(marked, F.col("good"), share=0.8).withColumnRenamed("id", "doc_id")
