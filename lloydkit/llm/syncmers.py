@@ -85,12 +85,12 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     id = F.col(id_col).cast("long")
     texts = docs.select(id.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn(
-        "block", F.coalesce(F.shiftright("id", BLOCK_BITS), -1 - F.pmod(F.xxhash64("text"), F.lit(4096))))
+        "block", F.coalesce(F.shiftright("id", BLOCK_BITS), F.pmod(F.xxhash64("text"), F.lit(4096)) - 2**62))
     ids = docs.select(id.alias("id")).where("id is not null")
     heads = saved(ids.groupBy(F.shiftright("id", BLOCK_BITS).alias("next_block")).agg(F.min("id").alias("id")), "heads")
     firsts = texts.join(heads, "id").groupBy("next_block").agg(F.min("text").alias("first_text"))
     after = following(heads.select(F.col("next_block").alias("key"))).toDF("block", "next_block")
     firsts = after.join(firsts, "next_block").select("block", "first_text")
-    lead = F.lead("text").over(Window.partitionBy("block", F.col("id").isNull()).orderBy("id", "text"))
+    lead = F.lead("text").over(Window.partitionBy("block").orderBy("id", "text"))
     joined = texts.withColumn("lead", lead).join(firsts, "block", "left")
     return joined.select("id", "text", F.when(F.col("id").isNotNull(), F.coalesce("lead", "first_text")).alias("next_text"))
