@@ -86,7 +86,7 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
 
     found = rows.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     table = np.ones((1 << BUCKET_BITS, len(kept)))
-    table[found["bucket"], found["lang"].map({k: i for i, k in enumerate(kept)})] += found["n"]
+    table[found["bucket"].to_numpy(dtype=int), [kept.index(k) for k in found["lang"]] or np.empty(0, dtype=int)] += found["n"]
     prior = np.log(np.array([sizes[k] for k in kept], dtype=float) / max(1, sum(sizes[k] for k in kept)))
     return LanguageModel(kept, prior, (np.log(table) - np.log(table.sum(axis=0))).astype(np.float32))
 
