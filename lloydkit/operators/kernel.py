@@ -18,6 +18,7 @@ Two numeric rules make the results independent of how rows are partitioned:
 from __future__ import annotations
 
 import math
+import time
 from fractions import Fraction
 
 import numpy as np
@@ -230,6 +231,10 @@ def models_by_dataset(payload: dict, key: str = "C") -> tuple[dict[int, list], d
     return by_ds, dims
 
 
+# Stands in place of a cluster for the time that a model took.
+TIME_GROUP = -1
+
+
 def pass_kernel(bc, ds_col: str = "ds", feat_col: str = "features"):
     """mapInArrow function: assign points to the nearest centroid and emit partial statistics.
 
@@ -237,16 +242,18 @@ def pass_kernel(bc, ds_col: str = "ds", feat_col: str = "features"):
     ``ds`` (the dataset index whose points the model reads; several models may share one),
     optional ``P`` (centroids of the previous pass, to count reassigned points), and ``E`` and
     ``Ep`` (exponents for coordinate and squared-distance sums). Output rows carry the model id
-    in the ``ds`` column.
+    in the ``ds`` column; the one with ``grp`` = ``TIME_GROUP`` has the nanoseconds spent on it.
     """
 
     def run(batches):
         payload = bc.value
         by_ds, dims = models_by_dataset(payload)
         accs: dict[int, PassAccumulator] = {}
+        spent: dict[int, int] = {}
         for batch in batches:
             for g, _rows, X in iter_groups(batch, ds_col, feat_col, dims):
                 for m in by_ds[g]:
+                    began = time.perf_counter_ns()
                     p = payload[m]
                     idx, best = nearest(X, p["C"])
                     prev = nearest(X, p["P"])[0] if p.get("P") is not None else None
@@ -254,7 +261,11 @@ def pass_kernel(bc, ds_col: str = "ds", feat_col: str = "features"):
                     if acc is None:
                         acc = accs[m] = PassAccumulator(p["C"].shape[0], dims[g])
                     acc.add(X, idx, best, prev, p["E"], p["Ep"])
+                    spent[m] = spent.get(m, 0) + time.perf_counter_ns() - began
         cols = [[], [], [], []]
+        for c, v in zip(cols, (list(spent), [TIME_GROUP] * len(spent), [0] * len(spent), list(spent.values()))):
+            if spent:
+                c.append(np.array(v, dtype=np.int64))
         for g, acc in accs.items():
             for c, v in zip(cols, acc.rows(g)):
                 c.append(v)

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from lloydkit.operators import kernel as K
 from lloydkit.operators.points import DatasetInfo
 from lloydkit.session import ship_package
+from lloydkit.sources.tables import read_if_present
 
 DEFAULT_MAX_ITER = 20
 # Upper bound on the centroid bytes shipped to the tasks in one broadcast. Datasets whose
@@ -68,7 +69,7 @@ class DatasetFit:
     done: bool = False
     used: np.ndarray | None = None  # centroids used for the assignment of the last pass
     history: list[dict] = field(default_factory=list)
-    seconds: float = 0.0
+    seconds: float = 0.0  # time of its own passes, had they run alone on the same workers
 
 
 # Size of one partition of the persisted points: each pass runs one task per partition, so
@@ -91,12 +92,22 @@ class PreparedPoints:
     df: DataFrame
     infos: list[DatasetInfo]
     partitions: int | None = None
+    stored: DataFrame | None = None
+
+    def workers(self, spark: SparkSession) -> int:
+        """Tasks of a pass that can run at the same time."""
+        return max(1, min(self.partitions or 1, spark.sparkContext.defaultParallelism))
+
+    def limited(self, tasks: int) -> PreparedPoints:
+        """The same stored points, read by at most ``tasks`` tasks in a pass."""
+        stored = self.df if self.stored is None else self.stored
+        return PreparedPoints(stored.coalesce(tasks), self.infos, min(tasks, self.partitions or tasks), stored)
 
     def by_index(self) -> dict[int, DatasetInfo]:
         return {i.index: i for i in self.infos}
 
     def release(self):
-        self.df.unpersist()
+        (self.df if self.stored is None else self.stored).unpersist()
 
 
 def prepare_points(spark: SparkSession, valid: DataFrame, infos: list[DatasetInfo], parallelism: int | None = None,
@@ -104,8 +115,8 @@ def prepare_points(spark: SparkSession, valid: DataFrame, infos: list[DatasetInf
     """Attach the dataset index, keep only what the kernels read, and persist.
 
     The index table has one row per dataset, already collected to the driver, so its size is
-    known before it is broadcast. Without an explicit ``parallelism`` the copy is cut into
-    partitions of about ``TARGET_PARTITION_BYTES`` (estimated from the profile), but over at
+    known before it is broadcast. ``parallelism`` limits the tasks of a pass, not how the copy is
+    stored: it is cut into partitions of about ``TARGET_PARTITION_BYTES`` (estimated from the profile), but over at
     least the default parallelism once there are ``ROWS_PER_TASK`` rows per task; partitions
     are merged without a shuffle when there are too many. When every coordinate is a widened float32 value (known from
     the profile), the copy is stored as float32, which halves its memory and the bytes sent to
@@ -116,22 +127,20 @@ def prepare_points(spark: SparkSession, valid: DataFrame, infos: list[DatasetInf
     if infos and all(i.f32_exact for i in infos):
         features = features.cast("array<float>")
     df = valid.join(F.broadcast(index), "dataset").select("ds", "point_id", features.alias("features"), *extra_cols)
-    if parallelism:
-        df = df.repartition(parallelism)
-    else:
-        width = 4 if infos and all(i.f32_exact for i in infos) else 8
-        size = sum(i.n * (i.d * width + ROW_OVERHEAD_BYTES) for i in infos)
-        rows = sum(i.n for i in infos)
-        spread = min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
-        target = max(1, math.ceil(size / TARGET_PARTITION_BYTES), spread)
-        current = df.rdd.getNumPartitions()
-        if current > target:
-            df = df.coalesce(target)
-        elif current < target:
-            df = df.repartition(target)
+    width = 4 if infos and all(i.f32_exact for i in infos) else 8
+    size = sum(i.n * (i.d * width + ROW_OVERHEAD_BYTES) for i in infos)
+    rows = sum(i.n for i in infos)
+    spread = min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    target = max(parallelism or 1, math.ceil(size / TARGET_PARTITION_BYTES), spread)
+    current = df.rdd.getNumPartitions()
+    if current > target:
+        df = df.coalesce(target)
+    elif current < target:
+        df = df.repartition(target)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
-    return PreparedPoints(df, infos, df.rdd.getNumPartitions())
+    prepared = PreparedPoints(df, infos, df.rdd.getNumPartitions())
+    return prepared.limited(parallelism) if parallelism else prepared
 
 
 def _bounds(prepared: PreparedPoints) -> dict:
@@ -211,6 +220,7 @@ class PassStats:
     moved: np.ndarray
     sse: float
     sums: list  # k x d exact sums as Python ints (units of 2**(E-92))
+    work_seconds: float = 0.0  # summed over tasks
 
 
 def _stats_from_rows(rows: list, fits: dict[int, DatasetFit], e_coord: dict, e_sq: dict) -> dict[int, PassStats]:
@@ -233,7 +243,8 @@ def _stats_from_rows(rows: list, fits: dict[int, DatasetFit], e_coord: dict, e_s
                     t += vals.get((j, K.COORD_SLOT0 + i * d + dim), 0) << w
                 row.append(t)
             sums.append(row)
-        out[g] = PassStats(counts, moved, math.ldexp(float(sse_int), e_sq[g] - K.FRACTION_BITS), sums)
+        out[g] = PassStats(counts, moved, math.ldexp(float(sse_int), e_sq[g] - K.FRACTION_BITS), sums,
+                           vals.get((K.TIME_GROUP, 0), 0) / 1e9)
     return out
 
 
@@ -331,8 +342,7 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
     e = {g: K.value_exponent(infos[model_ds[g]].max_abs) for g in seeds}
     ep = {g: K.squared_exponent(e[g], infos[model_ds[g]].d) for g in seeds}
     fits = {g: DatasetFit(infos[model_ds[g]], np.asarray(c, dtype=np.float64).copy()) for g, c in seeds.items()}
-    if resume and state_dir:
-        _load_state(spark, state_dir, fits)
+    step = _load_state(spark, state_dir, fits if resume else {}) if state_dir else 0
     var_tol = {}
     if options.stop == "variance":
         mv = mean_variance(spark, PreparedPoints(prepared.df, [infos[i] for i in sorted(set(model_ds.values()))]))
@@ -347,7 +357,6 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
             break
         if stop_after is not None and passes_run >= stop_after:
             break
-        t0 = time.perf_counter()
         need_prev = options.stop in ("stable", "variance") or options.track_reassigned
         payload = {}
         for g, f in active.items():
@@ -361,7 +370,6 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
             f.used = f.centroids.copy()
         if options.empty == "relocate":
             _relocate(spark, prepared.df, active, stats, e)
-        elapsed = time.perf_counter() - t0
         for g, f in active.items():
             st = stats[g]
             new = means(st, f.centroids, e[g])
@@ -373,7 +381,7 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
             f.iterations += 1
             f.centroids = new
             f.sizes = [int(x) for x in st.counts]
-            f.seconds += elapsed
+            f.seconds += st.work_seconds / prepared.workers(spark)
             if options.stop == "shift":
                 stop = shift <= tol
             elif options.stop == "stable":
@@ -390,10 +398,13 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
                 f.done, f.converged = True, False
         passes_run += 1
         if state_dir:
-            _save_state(spark, state_dir, fits, passes_run)
+            _save_state(spark, state_dir, fits, step + passes_run)
     return fits
 
 
+STATE_SCHEMA = "model INT, dataset STRING, iterations INT, state STRING"
+
+
 def _save_state(spark, state_dir: str, fits: dict[int, DatasetFit], step: int):
     rows = []
     for g, f in fits.items():
@@ -403,16 +414,19 @@ def _save_state(spark, state_dir: str, fits: dict[int, DatasetFit], step: int):
             "history": f.history, "seconds": f.seconds,
         }
         rows.append((int(g), f.info.name, f.iterations, json.dumps(state)))
-    (spark.createDataFrame(rows, "model INT, dataset STRING, iterations INT, state STRING")
+    (spark.createDataFrame(rows, STATE_SCHEMA)
      .coalesce(1).write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/step={step:05d}"))
 
 
-def _load_state(spark, state_dir: str, fits: dict[int, DatasetFit]):
-    try:
-        saved = spark.read.parquet(state_dir)
-    except Exception:
-        return
-    latest = saved.groupBy("model", "dataset").agg(F.max_by("state", F.struct("step", "iterations")).alias("state")).collect()
+def _load_state(spark, state_dir: str, fits: dict[int, DatasetFit]) -> int:
+    """Put each fit where its furthest saved pass left it; returns the number of the last saved step.
+
+    A missing folder is a fresh start. Any other failure to read is raised, so a fit never
+    starts over by accident.
+    """
+    saved = read_if_present(spark, state_dir, f"{STATE_SCHEMA}, step INT")
+    latest = saved.groupBy("model", "dataset").agg(
+        F.max_by("state", F.struct("iterations", "step")).alias("state"), F.max("step").alias("step")).collect()
     for r in latest:
         f = fits.get(r["model"])
         if f is None or f.info.name != r["dataset"]:
@@ -422,14 +436,19 @@ def _load_state(spark, state_dir: str, fits: dict[int, DatasetFit]):
         f.used = None if s["used"] is None else np.array(s["used"], dtype=np.float64)
         f.sizes, f.iterations, f.converged, f.done = s["sizes"], s["iterations"], s["converged"], s["done"]
         f.history, f.seconds = s["history"], s["seconds"]
+    return max((r["step"] for r in latest), default=0)
 
 
 def transform(spark: SparkSession, prepared: PreparedPoints, centroids: dict[int, np.ndarray]) -> DataFrame:
-    """Label every point with its nearest centroid: (point_id, ds, cluster, sq_dist)."""
+    """Label every point with its nearest centroid: (point_id, ds, cluster, sq_dist).
+
+    Like the passes of a fit, models that do not fit one broadcast together are applied in groups.
+    """
     payload = {g: {"C": np.asarray(c, dtype=np.float64)} for g, c in centroids.items()}
-    size = sum(p["C"].nbytes for p in payload.values())
-    if size > MAX_BROADCAST_BYTES:
-        raise ValueError(f"centroids of {size} bytes exceed the broadcast budget; transform datasets in groups")
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(payload)
-    return prepared.df.filter(F.col("ds").isin(list(payload))).mapInArrow(K.assign_kernel(bc), K.ASSIGN_SCHEMA)
+    labelled = None
+    for group in _broadcast_groups({g: p["C"].nbytes for g, p in payload.items()}, MAX_BROADCAST_BYTES) or [[]]:
+        bc = spark.sparkContext.broadcast({g: payload[g] for g in group})
+        part = prepared.df.filter(F.col("ds").isin(group)).mapInArrow(K.assign_kernel(bc), K.ASSIGN_SCHEMA)
+        labelled = part if labelled is None else labelled.unionByName(part)
+    return labelled

@@ -1,10 +1,11 @@
 """Order-dependent steps within groups without putting a whole group in one task.
 
 A group (a run's log, a results file, a dataset) may hold a large share of all rows, so a
-``Window.partitionBy(group)`` over raw rows could send it to a single task. These helpers
-range-partition by (group, order) instead: a large group spreads over several partitions,
-each partition works on its own slice, and a small per-partition summary carries what crosses
-partition borders (counts before the slice, the last row of the previous slice).
+``Window.partitionBy(group)`` over raw rows could send it to a single task. These helpers cut
+every group into slices by the value of its order column instead. A row's slice depends on the
+row alone, so it is the same wherever it is computed again; windows run within slices, and a
+small table with one row per slice carries what crosses their borders (counts before the slice,
+the last row of the slice before).
 """
 
 from __future__ import annotations
@@ -12,48 +13,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PID = "_range_pid"
+SLICE = "_slice"
+# Order values per slice: positions, line numbers and append numbers rise by one with few gaps,
+# so this is about the number of rows that one window holds.
+SLICE_WIDTH = 1 << 16
 
 
 def _order_list(order) -> list:
     return list(order) if isinstance(order, (list, tuple)) else [order]
 
 
-def range_slices(df: DataFrame, group: str, order, partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned by (group, *order), tagged with their partition id."""
-    keys = [group, *_order_list(order)]
-    parts = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    return parts.withColumn(PID, F.spark_partition_id())
+def with_slices(df: DataFrame, order) -> DataFrame:
+    """Rows with the number of their slice, from the first order column, a whole number."""
+    return df.withColumn(SLICE, F.floor(F.col(_order_list(order)[0]) / SLICE_WIDTH))
 
 
-def running_count(df: DataFrame, group: str, order, flag: str, out: str, partitions: int | None = None) -> DataFrame:
+def running_count(df: DataFrame, group: str, order, flag: str, out: str) -> DataFrame:
     """Adds ``out`` = number of rows with a true ``flag`` in the same group up to and including
-    this row (by ``order``)."""
-    s = range_slices(df, group, order, partitions)
+    this row (by ``order``). Group and order values are never null."""
+    s = with_slices(df, order)
     f = F.when(F.col(flag), 1).otherwise(0)
-    per = s.groupBy(PID, group).agg(F.sum(f).alias("_c"))
-    before = per.withColumn(
-        "_before", F.coalesce(F.sum("_c").over(Window.partitionBy(group).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select(PID, group, "_before")
-    local = F.sum(f).over(Window.partitionBy(PID, group).orderBy(*_order_list(order)).rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        s.join(before, [PID, group])
-        .withColumn(out, (local + F.col("_before")).cast("bigint"))
-        .drop(PID, "_before")
-    )
-
-
-def previous_value(df: DataFrame, group: str, order: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
+    per = s.groupBy(group, SLICE).agg(F.sum(f).alias("_c"))
+    earlier = Window.partitionBy(group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    before = per.select(group, SLICE, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy(group, SLICE).orderBy(*_order_list(order)).rowsBetween(Window.unboundedPreceding, 0)
+    counted = s.withColumn(out, F.sum(f).over(so_far))
+    return (counted.join(before, [group, SLICE])
+            .withColumn(out, (F.col(out) + F.col("_before")).cast("bigint")).drop(SLICE, "_before"))
+
+
+def previous_value(df: DataFrame, group: str, order: str, value: str, out: str) -> DataFrame:
     """Adds ``out`` = ``value`` of the row with the next smaller ``order`` in the same group
-    (NULL for the first row of a group). ``order`` must be unique within a group."""
-    s = range_slices(df, group, order, partitions)
-    tails = s.groupBy(PID, group).agg(F.max_by(value, order).alias("_tail"))
-    carried = tails.withColumn(
-        "_carry", F.lag("_tail").over(Window.partitionBy(group).orderBy(PID))).select(PID, group, "_carry")
-    local = F.lag(value).over(Window.partitionBy(PID, group).orderBy(order))
-    first = F.row_number().over(Window.partitionBy(PID, group).orderBy(order)) == 1
-    return (
-        s.join(carried, [PID, group])
-        .withColumn(out, F.when(first, F.col("_carry")).otherwise(local))
-        .drop(PID, "_carry")
-    )
+    (NULL for the first row of a group). ``order`` must be unique within a group, and neither is
+    ever null."""
+    s = with_slices(df, order)
+    tails = s.groupBy(group, SLICE).agg(F.max_by(value, order).alias("_tail"))
+    carried = tails.select(group, SLICE, F.lag("_tail").over(Window.partitionBy(group).orderBy(SLICE)).alias("_carry"))
+    w = Window.partitionBy(group, SLICE).orderBy(order)
+    local = s.withColumn(out, F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    return (local.join(carried, [group, SLICE])
+            .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out)))
+            .drop(SLICE, "_first", "_carry"))
+
+
+def exact_rank_values(df: DataFrame, group: str, value: str, ranks: DataFrame) -> DataFrame:
+    """For each group, the value at a given 1-based rank in ascending order, as ``threshold``.
+
+    ``value`` is a number from 0 up. Slices are ranges of its logarithm, a thousand for each
+    doubling; counts per slice tell in which one a rank lies, and only that slice is sorted.
+    ``ranks`` holds (group, r) with one row per group.
+    """
+    spot = F.when(F.col(value) > 0, F.floor(F.log2(value) * 1024)).otherwise(F.lit(-(1 << 40)))
+    s = df.select(group, value, spot.alias(SLICE))
+    counts = s.groupBy(group, SLICE).agg(F.count(F.lit(1)).alias("c"))
+    earlier = Window.partitionBy(group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("before", F.coalesce(F.sum("c").over(earlier), F.lit(0)))
+    wanted = offsets.join(ranks, group).filter((F.col("r") > F.col("before")) & (F.col("r") <= F.col("before") + F.col("c")))
+    near = s.join(wanted.select(group, SLICE, "before", "r"), [group, SLICE])
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(value)) + F.col("before")
+    return near.withColumn("rn", rank).filter("rn = r").select(group, F.col(value).alias("threshold"))

@@ -1,9 +1,10 @@
 """Benchmark jobs: fit every dataset with one variant and report run rows like the results CSV.
 
 A run row gives the algorithm, dataset, tier, points, dimensions, k, parallelism, fit seconds
-(excluding loading and seeding), speedup against the latest serial baseline in the results
-table, throughput (points / seconds) and iterations. Several datasets fit in the same passes,
-so a dataset's seconds are the wall time of the passes it took part in.
+(excluding loading and seeding), speedup against the latest serial baseline, throughput
+(points / seconds) and iterations. Several datasets fit in the same passes; the seconds of each
+are the time that tasks spent on its own points, divided by the tasks that ran at once, so they
+do not depend on what else was fitted.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from lloydkit.operators.lloyd import FitOptions
 from lloydkit.operators.points import collect_dataset_info
 from lloydkit.plans.clustering import VARIANTS, blob_valid_points, embedding_points, fit_table, run_fit
 from lloydkit.session import scratch_path
-from lloydkit.sources.results_csv import export_columns, write_results_csv
+from lloydkit.sources.results_csv import MISSING, export_columns, read_results_csv, write_results_csv
 from lloydkit.sources.tables import read_table
 
 RUN_SCHEMA = (
@@ -64,8 +65,14 @@ def _catalog_points(spark, base_dir):
     return blob_valid_points(spark, base_dir)
 
 
-def _baselines(spark, base_dir) -> DataFrame:
-    return R.baseline_times(read_table(spark, base_dir, "run_results"), "last")
+def _baselines(spark, base_dir, baselines_dir: str | None = None) -> DataFrame:
+    """Latest serial times from the results table and, as later rows, from a results folder."""
+    columns = ["algorithm_version", "dataset_file_name", "execution_time_seconds", "status", "run_seq"]
+    results = read_table(spark, base_dir, "run_results")
+    if baselines_dir:
+        written = read_results_csv(spark, baselines_dir).withColumn("run_seq", F.lit(2**62))
+        results = results.select(*columns).unionByName(written.select(*columns))
+    return R.baseline_times(results, "last")
 
 
 def _record(rows: DataFrame, results_dir: str | None, replace: bool = False) -> DataFrame:
@@ -85,36 +92,51 @@ def serial_benchmark(spark: SparkSession, base_dir: str, results_dir: str | None
     return _record(_finish(spark, rows, None), results_dir)
 
 
-def _sweep(spark, base_dir, variant: str, algorithm: str, threads=THREAD_COUNTS, results_dir: str | None = None) -> DataFrame:
+def _sweep(spark, base_dir, variant: str, algorithm: str, threads=THREAD_COUNTS, results_dir: str | None = None,
+           baselines_dir: str | None = None) -> DataFrame:
+    """Fits with each number of tasks at once; the points are stored once for all of them."""
     init, options = VARIANTS[variant]
     valid = _catalog_points(spark, base_dir)
     infos = collect_dataset_info(valid)
-    rows = []
-    for p in threads:
-        run = run_fit(spark, valid, init, options, parallelism=p, infos=infos)
+    rows, stored = [], None
+    for p in sorted(threads, reverse=True):
+        run = run_fit(spark, valid, init, options, parallelism=p, infos=infos, prepared=stored and stored.limited(p))
+        stored = stored or run.prepared
         rows.extend(_run_rows(run, algorithm, p))
-        run.prepared.release()
-    return _record(_finish(spark, rows, _baselines(spark, base_dir)), results_dir)
+    stored.release()
+    return _record(_finish(spark, rows, _baselines(spark, base_dir, baselines_dir)), results_dir)
 
 
-def threaded_benchmark_sweep(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
-    """float64 first-k shift-stop fit at 1, 2, 4 and 8 way parallelism, with speedup."""
-    return _sweep(spark, base_dir, "first_shift", ALGORITHM_OF["threaded"], results_dir=results_dir)
+def threaded_benchmark_sweep(spark: SparkSession, base_dir: str, results_dir: str | None = None,
+                             baselines_dir: str | None = None) -> DataFrame:
+    """float64 first-k shift-stop fit at 1, 2, 4 and 8 way parallelism, with speedup.
+    ``baselines_dir`` names a results folder whose serial rows are the latest baselines."""
+    return _sweep(spark, base_dir, "first_shift", ALGORITHM_OF["threaded"], results_dir=results_dir,
+                  baselines_dir=baselines_dir)
 
 
-def optimized_benchmark_sweep(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
-    """First-k fit with the assignment-settled stop at 1, 2, 4 and 8 way parallelism, with speedup."""
-    return _sweep(spark, base_dir, "first_stable", ALGORITHM_OF["first_stable"], results_dir=results_dir)
+def optimized_benchmark_sweep(spark: SparkSession, base_dir: str, results_dir: str | None = None,
+                              baselines_dir: str | None = None) -> DataFrame:
+    """First-k fit with the assignment-settled stop at 1, 2, 4 and 8 way parallelism, with speedup.
+    ``baselines_dir`` names a results folder whose serial rows are the latest baselines."""
+    return _sweep(spark, base_dir, "first_stable", ALGORITHM_OF["first_stable"], results_dir=results_dir,
+                  baselines_dir=baselines_dir)
 
 
-def random_start_benchmark(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
-    """Lloyd from k random distinct points (seed 42), assignment-settled stop, with speedup."""
-    return _sweep(spark, base_dir, "random_stable", ALGORITHM_OF["random_stable"], threads=(1,), results_dir=results_dir)
+def random_start_benchmark(spark: SparkSession, base_dir: str, results_dir: str | None = None,
+                           baselines_dir: str | None = None) -> DataFrame:
+    """Lloyd from k random distinct points (seed 42), assignment-settled stop, with speedup.
+    ``baselines_dir`` names a results folder whose serial rows are the latest baselines."""
+    return _sweep(spark, base_dir, "random_stable", ALGORITHM_OF["random_stable"], threads=(1,), results_dir=results_dir,
+                  baselines_dir=baselines_dir)
 
 
-def kmeanspp_benchmark(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
-    """Lloyd from k-means++ seeds, empty clusters relocated, variance-scaled stop, with speedup."""
-    return _sweep(spark, base_dir, "kmeanspp", ALGORITHM_OF["kmeanspp"], threads=(1,), results_dir=results_dir)
+def kmeanspp_benchmark(spark: SparkSession, base_dir: str, results_dir: str | None = None,
+                       baselines_dir: str | None = None) -> DataFrame:
+    """Lloyd from k-means++ seeds, empty clusters relocated, variance-scaled stop, with speedup.
+    ``baselines_dir`` names a results folder whose serial rows are the latest baselines."""
+    return _sweep(spark, base_dir, "kmeanspp", ALGORITHM_OF["kmeanspp"], threads=(1,), results_dir=results_dir,
+                  baselines_dir=baselines_dir)
 
 
 def framework_benchmark_suite(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
@@ -138,8 +160,9 @@ def framework_benchmark_suite(spark: SparkSession, base_dir: str, results_dir: s
 def _as_typed(rows: DataFrame) -> DataFrame:
     """Run rows widened to the typed results columns (fields a fit does not measure are NULL)."""
     typed = rows
-    for c in ["power_metrics_status", "dataset_dimensions", "hardware_info"]:
+    for c in ["power_metrics_status", "dataset_dimensions"]:
         typed = typed.withColumn(c, F.lit(None).cast("string"))
+    typed = typed.withColumn("hardware_info", F.lit(MISSING))
     for c in ["memory_usage_mb", "cpu_power_w", "package_power_w", "package_energy_j", "cpu_utilization_percent",
               "instructions_per_cycle"]:
         typed = typed.withColumn(c, F.lit(None).cast("double"))
@@ -164,8 +187,7 @@ def fit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     for variant in ("first_shift", "first_stable", "random_stable", "kmeanspp"):
         init, options = VARIANTS[variant]
         run = run_fit(spark, valid, init, options, infos=infos)
-        threads = max(1, run.prepared.df.rdd.getNumPartitions())
-        rows.extend(_run_rows(run, ALGORITHM_OF[variant], threads))
+        rows.extend(_run_rows(run, ALGORITHM_OF[variant], run.prepared.workers(spark)))
         run.prepared.release()
     df = spark.createDataFrame(rows, RUN_SCHEMA)
     return df.select(

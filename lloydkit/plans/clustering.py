@@ -20,6 +20,7 @@ from lloydkit.operators import kernel as K
 from lloydkit.operators import lloyd
 from lloydkit.operators import seeding
 from lloydkit.operators.lloyd import FitOptions, PreparedPoints
+from lloydkit.operators.ordered import exact_rank_values
 from lloydkit.operators.points import DatasetInfo, collect_dataset_info, valid_points
 from lloydkit.plans.sql_fragments import FIRST_K_SEEDS_SQL, SEED_DISTANCES_SQL, VALID_POINTS_SQL
 from lloydkit.sources.tables import read_table
@@ -324,8 +325,8 @@ def cluster_purity(spark: SparkSession, base_dir: str) -> DataFrame:
 def cluster_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Points farther from their final centroid than the exact 99th percentile of their dataset.
 
-    The threshold is the value at rank ceil(0.99 n). Ranks come from a range-partitioned sort
-    of (dataset, sq_dist), so no dataset has to fit in one task.
+    The threshold is the value at rank ceil(0.99 n), found from counts over ranges of distances,
+    so no dataset has to fit in one task.
     """
     run = run_fit(spark, blob_valid_points(spark, base_dir), "first", FitOptions(stop="shift"))
     assigned = final_assignment(spark, run)
@@ -339,30 +340,6 @@ def cluster_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def exact_rank_values(df: DataFrame, group: str, value: str, ranks: DataFrame) -> DataFrame:
-    """For each group, the value at a given 1-based rank in ascending order.
-
-    A global sort by (group, value) spreads rows over range partitions; per-partition and
-    per-group counts give each row its rank without a per-group window. ``ranks`` holds
-    (group, r) with one row per group and is small.
-    """
-    part = df.select(group, value).repartitionByRange(group, value).sortWithinPartitions(group, value)
-    tagged = part.withColumn("pid", F.spark_partition_id())
-    counts = tagged.groupBy("pid", group).agg(F.count(F.lit(1)).alias("c"))
-    w = counts.withColumn("before", F.sum("c").over(
-        Window.partitionBy(group).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = w.select("pid", group, F.coalesce("before", F.lit(0)).alias("before"), "c")
-    wanted = offsets.join(F.broadcast(ranks), group).filter(
-        (F.col("r") > F.col("before")) & (F.col("r") <= F.col("before") + F.col("c")))
-    local = F.row_number().over(Window.partitionBy("pid", group).orderBy(value))
-    return (
-        tagged.join(F.broadcast(wanted.select("pid", group, "before", "r")), ["pid", group])
-        .withColumn("rn", local + F.col("before"))
-        .filter(F.col("rn") == F.col("r"))
-        .select(group, F.col(value).alias("threshold"))
-    )
-
-
 # ---------------------------------------------------------------- seeds and one pass
 
 

@@ -8,7 +8,6 @@ is reproducible on any partitioning.
 
 from __future__ import annotations
 
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from lloydkit.functions.vectors import distances_to, nearest_index
 from lloydkit.operators import lloyd
 from lloydkit.operators import runs as R
 from lloydkit.operators.lloyd import FitOptions, PreparedPoints
-from lloydkit.operators.points import collect_dataset_info
 from lloydkit.plans.clustering import blob_valid_points, final_assignment, fit_table, run_fit, unrolled_lloyd_ctes
 from lloydkit.plans.sql_fragments import VALID_POINTS_SQL
 from lloydkit.sources.tables import read_table
@@ -83,35 +81,22 @@ def approx_cluster_sizes(spark: SparkSession, base_dir: str, fraction: float = 0
     return spark.createDataFrame(rows, "dataset STRING, cluster INT, est_size BIGINT")
 
 
-def sampled_kmeans_fit(spark: SparkSession, base_dir: str, fraction: float = 0.1, seed: int = 42,
-                       min_per_cluster: int = 20) -> DataFrame:
+def sampled_kmeans_fit(spark: SparkSession, base_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Fit each dataset on a uniform sample of its points, then assign every point.
 
-    Seeds and passes follow the first-k shift-stop fit, run on the sample; a dataset whose
-    sample holds fewer than ``min_per_cluster`` points per cluster is fitted on all its points.
+    The seeds are the first k points of the whole dataset; the passes of the shift-stop fit read
+    the sample only, so a dataset of any size is treated alike.
     Reports, per dataset and cluster, the centroid, the points assigned in the sample's last
     pass, the points of the whole dataset nearest to it, and the fit's iterations.
     """
     valid = blob_valid_points(spark, base_dir)
-    infos = collect_dataset_info(valid)
-    kept = valid.filter(keep_sample(F.col("point_id"), fraction, seed))
-    counts = {r["dataset"]: r["c"] for r in kept.groupBy("dataset").agg(F.count(F.lit(1)).alias("c")).collect()}
-    full = [i.name for i in infos if counts.get(i.name, 0) < min_per_cluster * i.k]
-    sample = valid.filter(keep_sample(F.col("point_id"), fraction, seed) | F.col("dataset").isin(full))
-    k_of = {i.name: i.k for i in infos}
-    sample_infos = [replace(i, k=k_of[i.name]) for i in collect_dataset_info(sample)]
-    run = run_fit(spark, sample, "first", FitOptions(stop="shift"), infos=sample_infos)
-    everything = lloyd.prepare_points(spark, valid, infos)
-    by_name = {i.name: i.index for i in infos}
-    cents = {by_name[f.info.name]: f.centroids for f in run.fits.values()}
-    ev = lloyd.evaluate(spark, everything, cents)
-    rows = []
-    for f in run.fits.values():
-        g = by_name[f.info.name]
-        for j in range(f.centroids.shape[0]):
-            rows.append((f.info.name, j, [float(x) for x in f.centroids[j]], int(f.sizes[j]), int(ev[g].counts[j]),
-                         int(f.iterations), bool(f.converged)))
-    run.prepared.release()
+    seeded = run_fit(spark, valid, "first", FitOptions(stop="shift", max_iter=0))
+    everything = seeded.prepared
+    sample = PreparedPoints(everything.df.filter(keep_sample(F.col("point_id"), fraction, seed)), everything.infos, everything.partitions)
+    fits = lloyd.fit(spark, sample, seeded.seeds, FitOptions(stop="shift"))
+    ev = lloyd.evaluate(spark, everything, {g: f.centroids for g, f in fits.items()})
+    rows = [(f.info.name, j, [float(x) for x in f.centroids[j]], int(f.sizes[j]), int(ev[g].counts[j]), int(f.iterations), bool(f.converged))
+            for g, f in fits.items() for j in range(f.centroids.shape[0])]
     everything.release()
     return spark.createDataFrame(rows, "dataset STRING, cluster INT, centroid ARRAY<DOUBLE>, sample_size BIGINT, "
                                        "size BIGINT, iterations INT, converged BOOLEAN")

@@ -17,6 +17,7 @@ from lloydkit.functions.vectors import all_finite
 from lloydkit.operators import lloyd
 from lloydkit.operators.lloyd import FitOptions
 from lloydkit.plans.clustering import fit_table, history_table, run_fit
+from lloydkit.sources.points_csv import load_points, read_lines
 
 DEFAULT_GROUP = "all"
 
@@ -81,14 +82,17 @@ class KMeansModel:
         """One row per group and pass: reassigned points, largest shift, sizes, empty clusters, SSE."""
         return history_table(self.spark, self.run).withColumnRenamed("dataset", self.group_col or "group")
 
-    def transform(self, points: DataFrame, id_col: str = "point_id") -> DataFrame:
-        """Nearest final centroid (ties to the lowest index) and squared distance of every point."""
+    def transform(self, points: DataFrame, id_col: str = "point_id", on_error: str = "raise") -> DataFrame:
+        """Nearest final centroid (ties to the lowest index) and squared distance of every point.
+
+        A vector unlike those of the fit fails the job, or with ``on_error="drop"`` has no row.
+        """
         by_name = {i.name: i.index for i in self.run.infos}
         grp = F.col(self.group_col) if self.group_col else F.lit(DEFAULT_GROUP)
-        index = self.spark.createDataFrame(list(by_name.items()), "g STRING, ds INT")
+        index = self.spark.createDataFrame([(i.name, i.index, i.d) for i in self.run.infos], "g STRING, ds INT, d INT")
         prepared = points.select(grp.cast("string").alias("g"), F.col(id_col).alias("point_id"),
                                  F.col(self.features_col).cast("array<double>").alias("features"))
-        prepared = prepared.join(F.broadcast(index), "g").select("ds", "point_id", "features")
+        prepared = validate_points(prepared.join(F.broadcast(index), "g"), F.col("d"), on_error).select("ds", "point_id", "features")
         cents = {g: f.centroids for g, f in self.run.fits.items()}
         out = lloyd.transform(self.spark, lloyd.PreparedPoints(prepared, self.run.infos), cents)
         names = self.spark.createDataFrame([(v, k) for k, v in by_name.items()], f"ds INT, {self.group_col or 'group'} STRING")
@@ -100,13 +104,19 @@ class KMeans:
 
     ``init``: ``"first"`` (first k rows by ``order_col``), ``"random"`` or ``"k-means++"``;
     ``stop``: ``"shift"``, ``"stable"`` or ``"variance"``; ``empty``: ``"keep"`` or ``"relocate"``;
-    ``k``: fixed k, or None to use the distinct label count (5 when no labels).
+    ``k``: fixed k, or None to use the distinct label count (5 when no labels);
+    ``on_error``: what to do with vectors that are null, not finite or shorter than the longest
+    of their group: ``"raise"`` or ``"drop"``.
     """
 
     def __init__(self, k: int | None = None, init: str = "first", stop: str = "shift", empty: str = "keep",
                  tol: float | None = None, max_iter: int = lloyd.DEFAULT_MAX_ITER, seed: int = 42,
                  features_col: str = "features", id_col: str = "point_id", label_col: str | None = "label",
-                 order_col: str | None = None, group_col: str | None = None, parallelism: int | None = None):
+                 order_col: str | None = None, group_col: str | None = None, parallelism: int | None = None,
+                 on_error: str = "raise"):
+        if on_error not in ("raise", "drop"):
+            raise ValueError(f"unknown on_error {on_error!r}")
+        self.on_error = on_error
         self.k, self.init, self.seed, self.parallelism = k, init, seed, parallelism
         self.options = FitOptions(stop=stop, tol=tol, empty=empty, max_iter=max_iter, track_reassigned=True)
         self.features_col, self.id_col, self.label_col = features_col, id_col, label_col
@@ -121,11 +131,23 @@ class KMeans:
             grp.alias("dataset"), F.col(self.id_col).cast("bigint").alias("point_id"), order.cast("bigint").alias("row_no"),
             label.alias("label"), F.size(self.features_col).alias("d"),
             F.col(self.features_col).cast("array<double>").alias("features"))
+        lengths = valid.groupBy("dataset").agg(F.max("d").alias("most"))
+        valid = validate_points(valid.join(lengths, "dataset"), F.col("most"), self.on_error).drop("most")
         init = "kmeans++" if self.init in ("k-means++", "kmeans++") else self.init
         run = run_fit(spark, valid, init, self.options, requested_k=self.k, parallelism=self.parallelism, seed=self.seed)
         return KMeansModel(spark, run, self.group_col, self.features_col)
 
 
+def fit_csv(spark: SparkSession, path: str, k: int | None = None, max_iter: int = lloyd.DEFAULT_MAX_ITER, **options) -> KMeansModel:
+    """Fit the points of a CSV file, seeded with its first k rows.
+
+    Line 1 is the header and its last field the label column. Lines that are no points are left
+    out. ``options`` go to ``KMeans``. A folder or pattern gives one model per file.
+    """
+    points = load_points(read_lines(spark, path)).withColumn("point_id", F.xxhash64("file_name", "line_no"))
+    return KMeans(k=k, max_iter=max_iter, order_col="line_no", group_col="file_name", **options).fit(points)
+
+
 def centroid_matrix(model: KMeansModel, group: str = DEFAULT_GROUP) -> np.ndarray:
     """The final centroids of one group as a k x d array."""
     return model.fits[group].centroids

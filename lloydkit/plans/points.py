@@ -160,9 +160,16 @@ def point_file_export_roundtrip(spark: SparkSession, base_dir: str, dataset: str
         (F.col("before") + F.col("line_no")).alias("line_no"), "features", "label")
 
 
-def csv_to_fit_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load every acceptable raw point file, fit it (first-k seeds, shift stop) and report one run row per file."""
+def csv_to_fit_report(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None,
+                      runs_dir: str | None = None) -> DataFrame:
+    """Load every acceptable raw point file, fit it (first-k seeds, shift stop) and report one run row per file.
+
+    With ``quarantine_dir`` the rejected lines and files are appended there, and with ``runs_dir``
+    the run rows, both as Parquet.
+    """
     lines = _lines(spark, base_dir)
+    if quarantine_dir:
+        C.quarantine(lines).write.mode("append").parquet(quarantine_dir)
     prof = C.profile_files(lines).filter("ok")
     ok_files = prof.select("file_name")
     pts = C.load_points(lines).join(ok_files, "file_name")
@@ -178,9 +185,12 @@ def csv_to_fit_report(spark: SparkSession, base_dir: str) -> DataFrame:
     run.prepared.release()
     fits = spark.createDataFrame(rows, "dataset_file_name STRING, number_of_points BIGINT, dimensions INT, "
                                        "number_of_clusters INT, convergence_iterations INT, converged BOOLEAN")
-    return fits.select(
+    report = fits.select(
         "dataset_file_name", tier_of(F.col("dataset_file_name")).alias("dataset_tier"), "number_of_points", "dimensions",
         "number_of_clusters", "convergence_iterations", "converged", F.lit("SUCCESS").alias("status"))
+    if runs_dir:
+        report.write.mode("append").parquet(runs_dir)
+    return report
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -205,15 +215,17 @@ SELECT point_id, dataset, row_number() OVER (PARTITION BY dataset ORDER BY row_n
 FROM ({CLASSIFIED_POINTS_SQL}) WHERE reason IS NULL
 """
 
-# Raw point files: header = first non-blank line, d = header fields - 1, fields trimmed.
+# Raw point files: header = first line, d = header fields - 1, fields trimmed.
 _PARSED_LINES_SQL = """
 WITH nb AS (SELECT * FROM csv_lines WHERE NOT regexp_full_match(line, '\\s*')),
-h AS (SELECT file_name, arg_min(line_no, line_no) AS hline, arg_min(line, line_no) AS header, count(*) AS non_blank
-      FROM nb GROUP BY file_name),
-files AS (SELECT f.file_name, h.hline, CAST(len(string_split(h.header, ',')) - 1 AS INTEGER) AS d, coalesce(h.non_blank, 0) AS nb,
-                 CASE WHEN coalesce(h.non_blank, 0) = 0 THEN 'empty_file' WHEN h.non_blank = 1 THEN 'header_only'
-                      WHEN len(string_split(h.header, ',')) - 1 <= 0 THEN 'no_features' END AS file_reason
-          FROM (SELECT DISTINCT file_name FROM csv_lines) f LEFT JOIN h ON h.file_name = f.file_name),
+h AS (SELECT file_name, min(line_no) AS hline, arg_min(line, line_no) AS header,
+             count(*) FILTER (WHERE NOT regexp_full_match(line, '\\s*')) AS non_blank
+      FROM csv_lines GROUP BY file_name),
+files AS (SELECT file_name, hline, CAST(len(string_split(header, ',')) - 1 AS INTEGER) AS d, non_blank AS nb,
+                 CASE WHEN non_blank = 0 THEN 'empty_file'
+                      WHEN non_blank = CASE WHEN regexp_full_match(header, '\\s*') THEN 0 ELSE 1 END THEN 'header_only'
+                      WHEN len(string_split(header, ',')) - 1 <= 0 THEN 'no_features' END AS file_reason
+          FROM h),
 lines AS (
   SELECT nb.file_name, nb.line_no, nb.line, files.d,
          list_transform(string_split(nb.line, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS fields

@@ -12,11 +12,11 @@ from lloydkit.functions.tiers import tier_of
 from lloydkit.operators import runs as R
 from lloydkit.operators import telemetry as T
 from lloydkit.operators.points import classify_points
-from lloydkit.sources.results_csv import export_columns, shape_label
+from lloydkit.sources.results_csv import export_columns, shape_label, write_results_csv
 from lloydkit.plans.sql_fragments import (
     CLASSIFIED_POINTS_SQL, PARSED_NUMBER_SQL, RUN_SPEEDUP_SQL, SERIAL_BASELINE_SQL, TIER_SQL,
 )
-from lloydkit.sources.tables import read_table, table_exists
+from lloydkit.sources.tables import read_if_present, read_table, table_path
 
 
 def _results(spark, base_dir) -> DataFrame:
@@ -52,16 +52,17 @@ def _written(spark: SparkSession, df: DataFrame, out_dir: str | None) -> DataFra
 def benchmark_results_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed runs table: numbers parsed, N/A and bad values NULL; a missing source gives no rows.
     With ``out_dir`` the typed table is written there."""
-    if table_exists(base_dir, "run_results"):
-        results = _results(spark, base_dir)
-    else:
-        results = spark.createDataFrame([], RESULTS_SCHEMA)
+    results = read_if_present(spark, table_path(base_dir, "run_results"), RESULTS_SCHEMA)
     return _written(spark, R.typed_runs(results).select(*R.TYPED_COLUMNS), out_dir)
 
 
-def benchmark_results_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed runs formatted back into the 20 text columns of the results CSV."""
-    return export_columns(R.typed_runs(_results(spark, base_dir)))
+def benchmark_results_export(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Typed runs formatted back into the 20 text columns of the results CSV.
+    With ``results_dir`` the rows are appended to that results folder."""
+    rows = export_columns(R.typed_runs(_results(spark, base_dir)))
+    if results_dir:
+        write_results_csv(rows, results_dir, mode="append")
+    return rows
 
 
 def baseline_times(spark: SparkSession, base_dir: str, pick: str = "last") -> DataFrame:
@@ -106,9 +107,21 @@ def run_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     return _written(spark, R.run_dedup(_results(spark, base_dir)), out_dir)
 
 
-def runs_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Results rows merged by run_id, the largest run_seq winning; replaying a batch changes nothing."""
-    return R.runs_upsert(_results(spark, base_dir))
+def runs_upsert(spark: SparkSession, base_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """Results rows merged by run_id, the largest run_seq winning; replaying a batch changes nothing.
+
+    With ``runs_dir`` they are merged into the runs table kept there: every merge writes a new
+    version beside the old ones, and the next merge starts from the latest.
+    """
+    batch = _results(spark, base_dir).select(*R.UPSERT_COLUMNS)
+    if not runs_dir:
+        return R.upsert_runs(None, batch)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in R.upsert_runs(None, batch).schema)
+    versions = read_if_present(spark, runs_dir, f"{columns}, version INT")
+    latest = versions.agg(F.max("version")).first()[0] or 0
+    out = f"{runs_dir.rstrip('/')}/version={latest + 1}"
+    R.upsert_runs(versions.where(F.col("version") == latest).drop("version"), batch).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def iteration_profile(spark: SparkSession, base_dir: str) -> DataFrame:

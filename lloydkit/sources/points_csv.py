@@ -29,22 +29,23 @@ def _fields(line: Column) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: header line number and text (first non-blank line), d, data line count
+    """One row per file: header line number and text (the first line), d, non-blank data line count
     and the file-level rejection reason (NULL for an accepted file)."""
     nb = F.col("line").rlike(BLANK)
     per_file = lines.groupBy("file_name").agg(
-        F.min_by(F.when(~nb, F.struct("line_no", "line")), F.when(~nb, F.col("line_no"))).alias("h"),
+        F.min_by(F.struct("line_no", "line"), "line_no").alias("h"),
         F.count(F.when(~nb, 1)).alias("non_blank"),
     )
     d = (F.size(F.split(F.col("h.line"), ",")) - 1).cast("int")
+    data_lines = F.col("non_blank") - F.when(F.col("h.line").rlike(BLANK), 0).otherwise(1)
     reason = (
         F.when(F.col("non_blank") == 0, F.lit("empty_file"))
-        .when(F.col("non_blank") == 1, F.lit("header_only"))
+        .when(data_lines == 0, F.lit("header_only"))
         .when(d <= 0, F.lit("no_features"))
     )
     return per_file.select(
         "file_name", F.col("h.line_no").alias("header_line_no"), F.col("h.line").alias("header"),
-        F.when(F.col("h.line").isNotNull(), d).alias("d"), (F.col("non_blank") - 1).alias("data_lines"),
+        d.alias("d"), data_lines.alias("data_lines"),
         reason.alias("file_reason"))
 
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,8 +15,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def table_exists(base_dir: str, name: str) -> bool:
-    path = table_path(base_dir, name)
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.removeprefix("file:"))
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet folder with the given columns, or no rows where the path does not exist.
+
+    Spark looks for the path, so this works for every store that it can read; any other
+    failure is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
