@@ -298,6 +298,26 @@ def assign_kernel(bc, ds_col: str = "ds", feat_col: str = "features", id_col: st
     return run
 
 
+def distance_kernel(bc, ds_col: str = "ds", feat_col: str = "features", id_col: str = "point_id"):
+    """mapInArrow function: one output row per point and centroid of its dataset with their distance."""
+
+    def run(batches):
+        payload = bc.value
+        dims = {g: p["C"].shape[1] for g, p in payload.items()}
+        for batch in batches:
+            ids = batch.column(id_col).to_numpy(zero_copy_only=False)
+            for g, rows, X in iter_groups(batch, ds_col, feat_col, dims):
+                found = distances_to_each(X, payload[g]["C"])
+                m, k = found.shape
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(ids[rows], k), pa.int64()), pa.array(np.full(m * k, g, np.int32), pa.int32()),
+                     pa.array(np.tile(np.arange(k, dtype=np.int32), m), pa.int32()), pa.array(found.ravel(), pa.float64())],
+                    names=["point_id", "ds", "cluster", "sq_dist"],
+                )
+
+    return run
+
+
 def farthest_kernel(bc, ds_col: str = "ds", feat_col: str = "features", id_col: str = "point_id"):
     """mapInArrow function: per partition and model, the ``m`` points farthest from their own
     nearest centroid (ties by smaller point_id), with their features. ``bc.value[model]`` holds

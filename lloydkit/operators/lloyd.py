@@ -18,6 +18,10 @@ Variants (one function, three switches):
 * ``empty="keep"`` keeps an empty cluster's centroid; ``empty="relocate"`` moves it onto
   the point farthest from its own centroid.
 
+Whether points changed cluster is only counted where the rule depends on it: sums are exact, so
+while the shift is above the tolerance some point has moved, and if none has, the shift is 0,
+unless a centroid was relocated in the pass before.
+
 A pass assigns, then updates, so on a capped run the reported sizes are one update behind
 the final centroids. The iteration count includes the pass that detected convergence.
 """
@@ -26,7 +30,6 @@ from __future__ import annotations
 
 import json
 import math
-import time
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -68,6 +71,7 @@ class DatasetFit:
     converged: bool = False
     done: bool = False
     used: np.ndarray | None = None  # centroids used for the assignment of the last pass
+    relocated: bool = True  # whether the last pass moved a centroid other than to a mean, or may have
     history: list[dict] = field(default_factory=list)
     seconds: float = 0.0  # time of its own passes, had they run alone on the same workers
 
@@ -110,6 +114,15 @@ class PreparedPoints:
         (self.df if self.stored is None else self.stored).unpersist()
 
 
+def indexed_points(spark: SparkSession, valid: DataFrame, infos: list[DatasetInfo], extra_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Valid points with their dataset's index in place of its name, and only what the kernels read."""
+    index = spark.createDataFrame([(i.name, i.index) for i in infos], "dataset STRING, ds INT")
+    features = F.col("features")
+    if infos and all(i.f32_exact for i in infos):
+        features = features.cast("array<float>")
+    return valid.join(F.broadcast(index), "dataset").select("ds", "point_id", features.alias("features"), *extra_cols)
+
+
 def prepare_points(spark: SparkSession, valid: DataFrame, infos: list[DatasetInfo], parallelism: int | None = None,
                    extra_cols: tuple[str, ...] = ()) -> PreparedPoints:
     """Attach the dataset index, keep only what the kernels read, and persist.
@@ -122,11 +135,7 @@ def prepare_points(spark: SparkSession, valid: DataFrame, infos: list[DatasetInf
     the profile), the copy is stored as float32, which halves its memory and the bytes sent to
     the kernels each pass; the kernels widen to float64 exactly.
     """
-    index = spark.createDataFrame([(i.name, i.index) for i in infos], "dataset STRING, ds INT")
-    features = F.col("features")
-    if infos and all(i.f32_exact for i in infos):
-        features = features.cast("array<float>")
-    df = valid.join(F.broadcast(index), "dataset").select("ds", "point_id", features.alias("features"), *extra_cols)
+    df = indexed_points(spark, valid, infos, extra_cols)
     width = 4 if infos and all(i.f32_exact for i in infos) else 8
     size = sum(i.n * (i.d * width + ROW_OVERHEAD_BYTES) for i in infos)
     rows = sum(i.n for i in infos)
@@ -357,27 +366,34 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
             break
         if stop_after is not None and passes_run >= stop_after:
             break
-        need_prev = options.stop in ("stable", "variance") or options.track_reassigned
         payload = {}
         for g, f in active.items():
             p = {"C": f.centroids, "E": e[g], "Ep": ep[g], "ds": model_ds[g]}
-            if need_prev and f.used is not None:
+            if (options.track_reassigned or f.relocated) and f.used is not None:
                 p["P"] = f.used
             payload[g] = p
         rows = run_kernel(spark, prepared.df, payload, K.pass_kernel, K.STAT_SCHEMA, **_bounds(prepared))
         stats = _stats_from_rows(rows, active, e, ep)
+        before = {g: f.used for g, f in active.items()}
         for g, f in active.items():
             f.used = f.centroids.copy()
+            f.relocated = options.empty == "relocate" and bool((stats[g].counts == 0).any())
         if options.empty == "relocate":
             _relocate(spark, prepared.df, active, stats, e)
+        updated = {g: means(stats[g], f.centroids, e[g]) for g, f in active.items()}
+        settled = {g for g, f in active.items() if options.stop == "stable" and before[g] is not None and "P" not in payload[g]
+                   and np.abs(updated[g] - f.centroids).max(initial=0.0) <= tol}
+        if settled:
+            counted = evaluate(spark, prepared, {g: active[g].used for g in settled}, {g: before[g] for g in settled},
+                               {g: model_ds[g] for g in settled})
         for g, f in active.items():
-            st = stats[g]
-            new = means(st, f.centroids, e[g])
+            st, new = stats[g], updated[g]
             diff = np.abs(new - f.centroids)
             shift = float(diff.max()) if diff.size else 0.0
             shift_sq = float((diff ** 2).sum())
             first = f.iterations == 0
-            reassigned = int(st.moved.sum()) if (need_prev or first) else None
+            moved = counted[g].moved if g in settled else st.moved if first or "P" in payload[g] else None
+            reassigned = None if moved is None else int(moved.sum())
             f.iterations += 1
             f.centroids = new
             f.sizes = [int(x) for x in st.counts]
@@ -439,9 +455,12 @@ def _load_state(spark, state_dir: str, fits: dict[int, DatasetFit]) -> int:
     return max((r["step"] for r in latest), default=0)
 
 
-def transform(spark: SparkSession, prepared: PreparedPoints, centroids: dict[int, np.ndarray]) -> DataFrame:
+def transform(spark: SparkSession, prepared: PreparedPoints, centroids: dict[int, np.ndarray],
+              make_kernel=K.assign_kernel) -> DataFrame:
     """Label every point with its nearest centroid: (point_id, ds, cluster, sq_dist).
 
+    With ``K.distance_kernel`` there is such a row for each centroid of the point's dataset.
+
     Like the passes of a fit, models that do not fit one broadcast together are applied in groups.
     """
     payload = {g: {"C": np.asarray(c, dtype=np.float64)} for g, c in centroids.items()}
@@ -449,6 +468,6 @@ def transform(spark: SparkSession, prepared: PreparedPoints, centroids: dict[int
     labelled = None
     for group in _broadcast_groups({g: p["C"].nbytes for g, p in payload.items()}, MAX_BROADCAST_BYTES) or [[]]:
         bc = spark.sparkContext.broadcast({g: payload[g] for g in group})
-        part = prepared.df.filter(F.col("ds").isin(group)).mapInArrow(K.assign_kernel(bc), K.ASSIGN_SCHEMA)
+        part = prepared.df.filter(F.col("ds").isin(group)).mapInArrow(make_kernel(bc), K.ASSIGN_SCHEMA)
         labelled = part if labelled is None else labelled.unionByName(part)
     return labelled

@@ -26,9 +26,11 @@ def distinct_points(points: DataFrame) -> DataFrame:
     return points.select(*POINT_COLUMNS).distinct()
 
 
-def classify_points(points: DataFrame, catalog: DataFrame) -> DataFrame:
+def classify_points(points: DataFrame, catalog: DataFrame, distinct: bool = False) -> DataFrame:
     """Every distinct point with ``d`` from the catalog, ``valid`` and the first failing ``reason``.
 
+    ``distinct`` says that ``points`` has no repeated rows left.
+
     Reasons, first that applies: unknown_dataset, null_features, wrong_length, not_finite.
     The catalog is a small dimension table, joined by dataset name.
     """
@@ -41,7 +43,7 @@ def classify_points(points: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(~all_finite(f), F.lit("not_finite"))
     )
     return (
-        distinct_points(points)
+        (points.select(*POINT_COLUMNS) if distinct else distinct_points(points))
         .join(cat, "dataset", "left")
         .withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())

@@ -8,14 +8,14 @@ the small model tables they return are built from those statistics.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lloydkit.functions.vectors import all_finite, as_double_vector, distances_to, nearest_index, squared_distance
+from lloydkit.functions.vectors import all_finite, as_double_vector
 from lloydkit.operators import kernel as K
 from lloydkit.operators import lloyd
 from lloydkit.operators import seeding
@@ -372,61 +372,34 @@ def kmeanspp_seeds(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFr
     return out
 
 
-def _seed_vectors(spark: SparkSession, seeds: DataFrame, infos: list[DatasetInfo]) -> DataFrame:
-    """(dataset, cents): each dataset's centroids as one array ordered by cluster.
-
-    Collects k rows per dataset; the result is broadcast when the model bytes are below the
-    budget (known from the collected profile), otherwise joined with a shuffle.
-    """
-    per = seeds.groupBy("dataset").agg(F.sort_array(F.collect_list(F.struct("cluster", "centroid"))).alias("cs"))
-    per = per.select("dataset", F.transform("cs", lambda s: s["centroid"]).alias("cents"))
-    model_bytes = sum(i.k * i.d * 8 for i in infos)
-    return F.broadcast(per) if model_bytes <= lloyd.MAX_BROADCAST_BYTES else per
-
-
-def _first_k_context(spark, base_dir):
-    valid = blob_valid_points(spark, base_dir)
-    infos = collect_dataset_info(valid)
-    seeds = seeding.first_k_seeds(spark, valid, infos)
-    return valid, infos, seeds
+def _against_first_rows(spark: SparkSession, valid: DataFrame, make_kernel, k: int | None = None, order: list[str] | None = None) -> DataFrame:
+    """``make_kernel``'s rows for every point against the first k points of its dataset."""
+    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        infos = [replace(i, k=min(i.k, i.n)) if k else i for i in collect_dataset_info(valid, k)]
+        rows = seeding.top_k_per_dataset(spark, valid, infos, order) if order else seeding.first_k_seeds(spark, valid, infos)
+        seeds, _ = seeding.seeds_to_arrays(rows.collect(), infos)
+    finally:
+        valid.unpersist()
+    points = PreparedPoints(lloyd.indexed_points(spark, valid, infos), infos)
+    names = spark.createDataFrame([(i.name, i.index) for i in infos], "dataset STRING, ds INT")
+    return lloyd.transform(spark, points, seeds, make_kernel).join(F.broadcast(names), "ds").select("point_id", "dataset", "cluster", "sq_dist")
 
 
 def nearest_centroid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid point's nearest first-k seed (ties to the lowest index) and its squared distance."""
-    valid, infos, seeds = _first_k_context(spark, base_dir)
-    dists = distances_to(F.col("features"), F.col("cents"))
-    return (
-        valid.join(_seed_vectors(spark, seeds, infos), "dataset")
-        .withColumn("ds2", dists)
-        .select("point_id", "dataset", nearest_index(F.col("ds2")).alias("cluster"), F.array_min("ds2").alias("sq_dist"))
-    )
+    return _against_first_rows(spark, blob_valid_points(spark, base_dir), K.assign_kernel)
 
 
 def squared_distance_to_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Squared distance from every valid point to every first-k seed of its dataset."""
-    valid, infos, seeds = _first_k_context(spark, base_dir)
-    model_bytes = sum(i.k * i.d * 8 for i in infos)
-    s = seeds.select("dataset", "cluster", "centroid")
-    s = F.broadcast(s) if model_bytes <= lloyd.MAX_BROADCAST_BYTES else s
-    return valid.join(s, "dataset").select(
-        "point_id", "dataset", "cluster", squared_distance(F.col("features"), F.col("centroid")).alias("sq_dist"))
+    return _against_first_rows(spark, blob_valid_points(spark, base_dir), K.distance_kernel)
 
 
 def centroid_distances(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    """Euclidean distance from every embedding to each of the k embeddings with the smallest vec_id.
-
-    The k centroids (a parameter-bounded set, cut per partition before the shuffle) become
-    one array joined to each point by its set name; the k distances are exploded per point.
-    """
-    pts = embedding_points(spark, base_dir)
-    w = Window.partitionBy("dataset").orderBy("point_id")
-    cents = (pts.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= k)
-             .groupBy("dataset").agg(F.sort_array(F.collect_list(F.struct("rn", "features"))).alias("cs"))
-             .select("dataset", F.transform("cs", lambda c: c["features"]).alias("cents")))
-    dists = F.transform(F.col("cents"), lambda c: F.sqrt(squared_distance(F.col("features"), c)))
-    return pts.join(F.broadcast(cents), "dataset").select(
-        F.col("point_id").alias("vec_id"), F.posexplode(dists).alias("cluster", "dist")).select(
-        "vec_id", F.col("cluster").cast("int").alias("cluster"), "dist")
+    """Euclidean distance from every embedding to each of the k embeddings with the smallest vec_id."""
+    found = _against_first_rows(spark, embedding_points(spark, base_dir), K.distance_kernel, k, ["point_id"])
+    return found.select(F.col("point_id").alias("vec_id"), "cluster", F.sqrt("sq_dist").alias("dist"))
 
 
 def _one_pass(spark, base_dir):
