@@ -423,32 +423,61 @@ def kmeanspp_draw_kernel(bc, ds_col="ds", feat_col="features", id_col="point_id"
     return run
 
 
-def kmeanspp_potential_kernel(bc, ds_col="ds", feat_col="features"):
-    """mapInArrow function: exact partial sums of min(d2, |x - candidate|^2) per candidate.
+ROUND_SCHEMA = "ds INT, grp INT, slot INT, ival BIGINT, key DOUBLE, point_id BIGINT, sq_dist DOUBLE, features ARRAY<DOUBLE>"
+# In a round's output, the draws of the next round as if candidate c had won have the groups
+# c * DRAWS + trial, with the last one for the smallest unused point_id; their slot is DRAW_SLOT.
+DRAWS = 1000
+DRAW_SLOT = -1
 
-    ``bc.value[g]`` holds ``chosen``, ``candidates`` (t x d) and ``Ep``. Output rows use the
-    statistic schema with grp = candidate number and the squared-distance limb slots.
+
+def kmeanspp_round_kernel(bc, ds_col="ds", feat_col="features", id_col="point_id", hash_col="h"):
+    """mapInArrow function: scores a round's candidates and draws the next round's in one pass.
+
+    ``bc.value[g]`` holds ``chosen`` and ``chosen_ids``, ``candidates`` (t x d) and
+    ``candidate_ids``, ``Ep``, and ``trials`` and ``stream`` of the next round. For each
+    candidate there are the exact partial sums of squared distances to the nearest centre with
+    it, in the squared-distance limb slots, and draws by these distances as in
+    ``kmeanspp_draw_kernel``.
     """
 
     def run(batches):
         payload = bc.value
         dims = {g: p["chosen"].shape[1] for g, p in payload.items()}
-        accs: dict[int, np.ndarray] = {}
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        best: dict[tuple[int, int], tuple] = {}
+
+        def offer(g, grp, key, pid, dist, feats):
+            cur = best.get((g, grp))
+            if cur is None or (key, pid) < cur[:2]:
+                best[(g, grp)] = (key, pid, dist, feats)
+
         for batch in batches:
-            for g, _rows, X in iter_groups(batch, ds_col, feat_col, dims):
+            ids = batch.column(id_col).to_numpy(zero_copy_only=False)
+            hs = batch.column(hash_col).to_numpy(zero_copy_only=False)
+            for g, rows, X in iter_groups(batch, ds_col, feat_col, dims):
                 p = payload[g]
-                _, d2 = nearest(X, p["chosen"])
-                dc = distances_to_each(X, p["candidates"])
-                pot = np.minimum(dc, d2[:, None])
-                acc = accs.setdefault(g, np.zeros((pot.shape[1], N_LIMBS), dtype=np.int64))
-                for t in range(pot.shape[1]):
-                    acc[t] += [int(x.sum()) for x in exact_limbs(pot[:, t], p["Ep"])]
-        out = [(g, t, SLOT_SSE0 + i, int(acc[t, i])) for g, acc in accs.items() for t in range(acc.shape[0]) for i in range(N_LIMBS)]
+                gid, d2 = ids[rows], nearest(X, p["chosen"])[1]
+                races = [-np.log(uniform_from_hash(hs[rows], p["stream"] * 1000 + t)) for t in range(p["trials"])]
+                for c, dist in enumerate(np.minimum(distances_to_each(X, p["candidates"]), d2[:, None]).T):
+                    acc = sums.setdefault((g, c), np.zeros(N_LIMBS, dtype=np.int64))
+                    acc += [int(x.sum()) for x in exact_limbs(dist, p["Ep"])]
+                    unused = ~np.isin(gid, np.append(p["chosen_ids"], p["candidate_ids"][c]))
+                    if unused.any():
+                        j = int(np.argmin(np.where(unused, gid, np.iinfo(np.int64).max)))
+                        offer(g, (c + 1) * DRAWS - 1, 0.0, int(gid[j]), float(dist[j]), X[j].tolist())
+                    pos = dist > 0
+                    if not pos.any():
+                        continue
+                    for t, race in enumerate(races):
+                        key = np.where(pos, race / np.where(pos, dist, 1.0), np.inf)
+                        cand = np.flatnonzero(key == key.min())
+                        j = int(cand[np.argmin(gid[cand])])
+                        offer(g, c * DRAWS + t, float(key[j]), int(gid[j]), float(dist[j]), X[j].tolist())
+        out = [(g, c, SLOT_SSE0 + i, int(acc[i]), None, None, None, None) for (g, c), acc in sums.items() for i in range(N_LIMBS)]
+        out += [(g, grp, DRAW_SLOT, 0, *row) for (g, grp), row in best.items()]
         if out:
-            ds, grp, slot, ival = zip(*out)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ds, pa.int32()), pa.array(grp, pa.int32()), pa.array(slot, pa.int32()), pa.array(ival, pa.int64())],
-                names=["ds", "grp", "slot", "ival"],
-            )
+            types = [pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.float64(), pa.int64(), pa.float64(), pa.list_(pa.float64())]
+            yield pa.RecordBatch.from_arrays([pa.array(col, kind) for col, kind in zip(zip(*out), types)],
+                                             names=[c.split()[0] for c in ROUND_SCHEMA.split(", ")])
 
     return run

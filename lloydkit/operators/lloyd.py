@@ -186,7 +186,8 @@ def run_kernel(spark: SparkSession, points: DataFrame, payload: dict, make_kerne
 
     The payload is split into broadcast groups of bounded size; each group is one job. The
     per-partition rows are reduced on Spark before they are collected: ``"sum"`` adds
-    statistic rows by (ds, grp, slot), ``"min_key"`` keeps the smallest key per (ds, grp) and
+    statistic rows by (ds, grp, slot), ``"min_key"`` keeps the smallest key per (ds, grp),
+    ``"round"`` does both per (ds, grp, slot), and
     ``"farthest"`` keeps the largest distances per dataset.
 
     With ``"sum"``, when the number of partitions and the model sizes bound the partial rows
@@ -213,6 +214,10 @@ def run_kernel(spark: SparkSession, points: DataFrame, payload: dict, make_kerne
             elif reduce == "min_key":
                 best = F.min_by(F.struct("key", "point_id", "sq_dist", "features"), F.struct("key", "point_id"))
                 df = df.groupBy("ds", "grp").agg(best.alias("b")).select("ds", "grp", "b.*")
+            elif reduce == "round":
+                best = F.min_by(F.struct("key", "point_id", "sq_dist", "features"), F.struct("key", "point_id"))
+                df = df.groupBy("ds", "grp", "slot").agg(F.sum(F.col("ival").cast("decimal(38,0)")).alias("v"), best.alias("b")).select(
+                    "ds", "grp", "slot", "v", "b.*")
             elif reduce == "farthest":
                 mmax = max(int(p.get("m", 1)) for p in part.values())
                 w = Window.partitionBy("ds").orderBy(F.desc("sq_dist"), "point_id")

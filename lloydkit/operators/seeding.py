@@ -76,6 +76,16 @@ def seeds_to_arrays(seed_rows: list, infos: list[DatasetInfo]) -> tuple[dict[int
     return {g: np.array(v, dtype=np.float64) for g, v in cents.items()}, ids
 
 
+def _smallest(rows) -> dict[tuple[int, int], dict]:
+    """The row with the smallest (key, point_id) of every (ds, grp)."""
+    best: dict[tuple[int, int], dict] = {}
+    for r in rows:
+        cur = best.get((r["ds"], r["grp"]))
+        if cur is None or (r["key"], r["point_id"]) < (cur["key"], cur["point_id"]):
+            best[(r["ds"], r["grp"])] = r
+    return best
+
+
 def kmeanspp_seeds(spark: SparkSession, prepared: PreparedPoints, seed: int = 42, trials: int | None = None) -> tuple[dict[int, np.ndarray], dict[int, list[int]]]:
     """k-means++ seeding for every dataset of ``prepared`` (which must carry a hash column ``h``).
 
@@ -84,7 +94,8 @@ def kmeanspp_seeds(spark: SparkSession, prepared: PreparedPoints, seed: int = 42
     distance to the nearest chosen centre, then keeps the candidate with the smallest total
     of squared distances to the nearest centre (exact sums; ties to the lower candidate). When
     every point sits on a chosen centre the unused point with the smallest point_id is taken.
-    Each round costs two passes over the points; only k candidates per dataset reach the driver.
+    Each round costs one pass over the points: while it scores the candidates, it draws the next
+    round's as if each of them had won. Only these few rows per dataset reach the driver.
     """
     infos = {i.index: i for i in prepared.infos}
     check_k(list(infos.values()))
@@ -96,46 +107,39 @@ def kmeanspp_seeds(spark: SparkSession, prepared: PreparedPoints, seed: int = 42
     chosen = {r["ds"]: [np.array(r["features"], dtype=np.float64)] for r in first}
     chosen_ids = {r["ds"]: [int(r["point_id"])] for r in first}
     e = {g: K.value_exponent(i.max_abs) for g, i in infos.items()}
+    trial_count = {g: trials if trials else 2 + int(math.log(i.k)) for g, i in infos.items()}
+
+    def drawn(best: dict, g: int, first: int, fallback: int) -> list[dict]:
+        found = [best[(g, first + t)] for t in range(trial_count[g]) if (g, first + t) in best]
+        if not found and (g, fallback) not in best:
+            raise ValueError(f"no unused point left for dataset {infos[g].name}")
+        return found or [best[(g, fallback)]]
+
+    todo = [g for g, i in infos.items() if i.k > 1]
+    payload = {g: {"chosen": np.array(chosen[g]), "chosen_ids": np.array(chosen_ids[g], dtype=np.int64),
+                   "trials": trial_count[g], "stream": seed * 100003 + 1} for g in todo}
+    rows = _smallest(run_kernel(spark, df, payload, K.kmeanspp_draw_kernel, K.CANDIDATE_SCHEMA, reduce="min_key")) if todo else {}
+    cands = {g: drawn(rows, g, 0, -1) for g in todo}
     for rnd in range(1, max(i.k for i in infos.values())):
-        todo = [g for g, i in infos.items() if len(chosen[g]) < i.k]
-        if not todo:
-            break
-        payload = {}
-        for g in todo:
-            t = trials if trials else 2 + int(math.log(infos[g].k))
-            payload[g] = {"chosen": np.array(chosen[g]), "chosen_ids": np.array(chosen_ids[g], dtype=np.int64),
-                          "trials": t, "stream": seed * 100003 + rnd}
-        rows = run_kernel(spark, df, payload, K.kmeanspp_draw_kernel, K.CANDIDATE_SCHEMA, reduce="min_key")
-        best: dict[tuple[int, int], dict] = {}
+        todo = [g for g in todo if len(chosen[g]) < infos[g].k]
+        payload = {g: {"chosen": np.array(chosen[g]), "chosen_ids": np.array(chosen_ids[g], dtype=np.int64),
+                       "candidates": np.array([c["features"] for c in cands[g]], dtype=np.float64),
+                       "candidate_ids": np.array([c["point_id"] for c in cands[g]], dtype=np.int64),
+                       "Ep": K.squared_exponent(e[g], infos[g].d), "stream": seed * 100003 + rnd + 1,
+                       "trials": trial_count[g] if len(chosen[g]) + 1 < infos[g].k else 0} for g in todo}
+        rows = run_kernel(spark, df, payload, K.kmeanspp_round_kernel, K.ROUND_SCHEMA, reduce="round")
+        pots: dict[tuple[int, int], int] = {}
         for r in rows:
-            key = (r["ds"], r["grp"])
-            cur = best.get(key)
-            if cur is None or (r["key"], r["point_id"]) < (cur["key"], cur["point_id"]):
-                best[key] = r
-        pot_payload = {}
-        cands: dict[int, list] = {}
+            if r["slot"] != K.DRAW_SLOT:
+                key = (r["ds"], r["grp"])
+                pots[key] = pots.get(key, 0) + (int(r["v"]) << K.LIMB_WEIGHTS[r["slot"] - K.SLOT_SSE0])
+        draws = _smallest(r for r in rows if r["slot"] == K.DRAW_SLOT)
         for g in todo:
-            cs = [best[(g, t)] for t in range(payload[g]["trials"]) if (g, t) in best]
-            if not cs:
-                fallback = best.get((g, -1))
-                if fallback is None:
-                    raise ValueError(f"no unused point left for dataset {infos[g].name}")
-                chosen[g].append(np.array(fallback["features"], dtype=np.float64))
-                chosen_ids[g].append(int(fallback["point_id"]))
-                continue
-            cands[g] = cs
-            pot_payload[g] = {"chosen": np.array(chosen[g]), "candidates": np.array([c["features"] for c in cs], dtype=np.float64),
-                              "Ep": K.squared_exponent(e[g], infos[g].d)}
-        if pot_payload:
-            prow = run_kernel(spark, df, pot_payload, K.kmeanspp_potential_kernel, K.STAT_SCHEMA)
-            pots: dict[tuple[int, int], int] = {}
-            for r in prow:
-                w = K.LIMB_WEIGHTS[r["slot"] - K.SLOT_SSE0]
-                pots[(r["ds"], r["grp"])] = pots.get((r["ds"], r["grp"]), 0) + (int(r["v"]) << w)
-            for g, cs in cands.items():
-                pick = min(range(len(cs)), key=lambda t: (pots.get((g, t), 0), t))
-                chosen[g].append(np.array(cs[pick]["features"], dtype=np.float64))
-                chosen_ids[g].append(int(cs[pick]["point_id"]))
+            pick = min(range(len(cands[g])), key=lambda t: (pots.get((g, t), 0), t))
+            chosen[g].append(np.array(cands[g][pick]["features"], dtype=np.float64))
+            chosen_ids[g].append(int(cands[g][pick]["point_id"]))
+            if len(chosen[g]) < infos[g].k:
+                cands[g] = drawn(draws, g, pick * K.DRAWS, (pick + 1) * K.DRAWS - 1)
     return {g: np.array(v) for g, v in chosen.items()}, chosen_ids
 
 
