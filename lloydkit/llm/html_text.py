@@ -41,23 +41,33 @@ BESIDE = re.compile(
 ARTICLE = re.compile(r"^(article|articlebody|main|post|entry|content|story|hentry)$")
 
 
+#: Words that say what an element has or lacks beside it, not what it is.
+ABOUT = frozenset("has have with without no hide show".split())
+
+
+def is_beside(name: str) -> bool:
+    """Whether a class or id such as ``main-sidebar`` or ``comment-list`` names a part beside the article."""
+    words = re.split(r"[^a-z0-9]+", name)
+    return ABOUT.isdisjoint(words) and bool(BESIDE.match(words[0]) or BESIDE.match(words[-1]))
+
+
 class Element:
     """An element of the page: its place in the tree, its text so far and its points."""
 
     __slots__ = ("tag", "parent", "beside", "article", "points", "length", "linked")
 
     def __init__(self, tag: str, parent: Element | None, attrs: str = "") -> None:
-        words: set[str] = set()
+        names: list[str] = []
         hidden = False
         if attrs:
             for name, *values in _ATTRIBUTE.findall(attrs):
                 value = next((v for v in values if v), "").lower()
                 if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true"):
                     hidden = True
-                words.update(re.split(r"[^a-z0-9]+", value))
+                names += value.split()
         self.tag, self.parent = tag, parent
-        self.article = tag in ("article", "main") or any(ARTICLE.match(w) for w in words)
-        marked = tag not in ("html", "body", "article", "main") and any(BESIDE.match(w) for w in words)
+        self.article = tag in ("article", "main") or any(ARTICLE.match(w) for name in names for w in re.split(r"[^a-z0-9]+", name))
+        marked = tag not in ("html", "body", "article", "main") and any(map(is_beside, names))
         self.beside = (parent is not None and parent.beside) or hidden or tag in ASIDES or marked
         self.points, self.length, self.linked = 0.0, 0, 0
 
