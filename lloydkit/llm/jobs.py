@@ -102,11 +102,11 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_selection(spark: SparkSession, base_dir: str, most_labels: int = 20_000) -> DataFrame:
-    """Every document's importance weight for good text, and whether it is among the 80 % drawn.
+    """Every document's importance weight for good text, and whether it is among the 85 % drawn.
 
     Good text is that of at most about ``most_labels`` documents that ``labels`` calls good.
     """
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     good = hash_sample(_table(spark, base_dir, "labels").where("quality = 1").select("doc_id").distinct(), "doc_id", most_labels)
     marked = docs.join(F.broadcast(good.withColumn("good", F.lit(True))), "doc_id", "left")
-    return resample(marked, F.col("good"), share=0.8).withColumnRenamed("id", "doc_id")
+    return resample(marked, F.col("good"), share=0.85).withColumnRenamed("id", "doc_id")
