@@ -145,9 +145,13 @@ def fit_table(spark: SparkSession, run: FitRun) -> DataFrame:
 
 
 def final_assignment(spark: SparkSession, run: FitRun) -> DataFrame:
-    """(point_id, dataset, cluster, sq_dist): every valid point against the final centroids."""
+    """(point_id, dataset, cluster, sq_dist): every valid point against the final centroids.
+
+    The fit's stored points are released; what is returned reads its source when it is used.
+    """
     cents = {g: f.centroids for g, f in run.fits.items()}
     assigned = lloyd.transform(spark, run.prepared, cents)
+    run.prepared.release()
     index = spark.createDataFrame([(i.name, i.index) for i in run.infos], "dataset STRING, ds INT")
     return assigned.join(F.broadcast(index), "ds").select("point_id", "dataset", "cluster", "sq_dist")
 
@@ -159,6 +163,7 @@ def embeddings_cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the embeddings (float64, first-k seeds, shift stop) and report each cluster's size."""
     run = run_fit(spark, embedding_points(spark, base_dir), "first", FitOptions(stop="shift"))
     (f,) = run.fits.values()
+    run.prepared.release()
     rows = [(j, int(f.sizes[j])) for j in range(len(f.sizes))]
     return spark.createDataFrame(rows, "cluster INT, size BIGINT")
 
@@ -167,6 +172,7 @@ def fit_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-pass reassignments, largest shift and sizes of the embeddings fit."""
     run = run_fit(spark, embedding_points(spark, base_dir), "first", FitOptions(stop="shift", track_reassigned=True))
     (f,) = run.fits.values()
+    run.prepared.release()
     rows = [(h["pass"], int(h["reassigned"]), float(h["max_shift"]), [int(s) for s in h["sizes"]], int(h["empty"])) for h in f.history]
     return spark.createDataFrame(rows, "pass INT, reassigned BIGINT, max_shift DOUBLE, sizes ARRAY<BIGINT>, empty INT")
 

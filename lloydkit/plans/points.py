@@ -221,7 +221,8 @@ WITH nb AS (SELECT * FROM csv_lines WHERE NOT regexp_full_match(line, '\\s*')),
 h AS (SELECT file_name, min(line_no) AS hline, arg_min(line, line_no) AS header,
              count(*) FILTER (WHERE NOT regexp_full_match(line, '\\s*')) AS non_blank
       FROM csv_lines GROUP BY file_name),
-files AS (SELECT file_name, hline, CAST(len(string_split(header, ',')) - 1 AS INTEGER) AS d, non_blank AS nb,
+files AS (SELECT file_name, hline,
+                 CASE WHEN NOT regexp_full_match(header, '\\s*') THEN CAST(len(string_split(header, ',')) - 1 AS INTEGER) END AS d, non_blank AS nb,
                  CASE WHEN non_blank = 0 THEN 'empty_file'
                       WHEN non_blank = CASE WHEN regexp_full_match(header, '\\s*') THEN 0 ELSE 1 END THEN 'header_only'
                       WHEN len(string_split(header, ',')) - 1 <= 0 THEN 'no_features' END AS file_reason

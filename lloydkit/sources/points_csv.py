@@ -36,12 +36,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.min_by(F.struct("line_no", "line"), "line_no").alias("h"),
         F.count(F.when(~nb, 1)).alias("non_blank"),
     )
-    d = (F.size(F.split(F.col("h.line"), ",")) - 1).cast("int")
-    data_lines = F.col("non_blank") - F.when(F.col("h.line").rlike(BLANK), 0).otherwise(1)
+    no_header = F.col("h.line").rlike(BLANK)
+    d = F.when(~no_header, (F.size(F.split(F.col("h.line"), ",")) - 1).cast("int"))
+    data_lines = F.col("non_blank") - F.when(no_header, 0).otherwise(1)
     reason = (
         F.when(F.col("non_blank") == 0, F.lit("empty_file"))
         .when(data_lines == 0, F.lit("header_only"))
-        .when(d <= 0, F.lit("no_features"))
+        .when(no_header | (d <= 0), F.lit("no_features"))
     )
     return per_file.select(
         "file_name", F.col("h.line_no").alias("header_line_no"), F.col("h.line").alias("header"),

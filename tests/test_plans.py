@@ -23,7 +23,7 @@ def test_no_job_funnels_all_rows_into_one_partition(spark, sf001, job):
 
 
 def test_seed_rank_limit_runs_before_the_shuffle(spark, sf001):
-    text = plan(clustering.nearest_centroid(spark, sf001))
+    text = plan(clustering.first_k_seeds(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
