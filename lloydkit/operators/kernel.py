@@ -318,6 +318,39 @@ def distance_kernel(bc, ds_col: str = "ds", feat_col: str = "features", id_col:
     return run
 
 
+def silhouette_kernel(bc, ds_col: str = "ds", feat_col: str = "features", id_col: str = "point_id"):
+    """mapInArrow function: one output row per point with its cluster and, as ``sq_dist``, its silhouette.
+
+    ``bc.value[g]`` holds the centroids ``C`` that assign the points, and the ``means``,
+    ``variance`` and ``counts`` of the clusters' points.
+    """
+
+    def run(batches):
+        payload = bc.value
+        dims = {g: p["C"].shape[1] for g, p in payload.items()}
+        for batch in batches:
+            ids = batch.column(id_col).to_numpy(zero_copy_only=False)
+            for g, rows, X in iter_groups(batch, ds_col, feat_col, dims):
+                p = payload[g]
+                idx, at = nearest(X, p["C"])[0], np.arange(len(rows))
+                apart = np.where(p["counts"] > 0, distances_to_each(X, p["means"]) + p["variance"], np.inf)
+                n = p["counts"][idx]
+                own = apart[at, idx] * n / np.maximum(n - 1, 1)
+                apart[at, idx] = np.inf
+                other = apart.min(axis=1)
+                alone = np.isinf(other)
+                other[alone] = 0.0
+                most = np.maximum(own, other)
+                score = np.where((n > 1) & (most > 0), (other - own) / np.where(most > 0, most, 1), 0.0)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[rows], pa.int64()), pa.array(np.full(len(rows), g, np.int32), pa.int32()),
+                     pa.array(idx, pa.int32()), pa.array(score, pa.float64(), mask=alone)],
+                    names=["point_id", "ds", "cluster", "sq_dist"],
+                )
+
+    return run
+
+
 def farthest_kernel(bc, ds_col: str = "ds", feat_col: str = "features", id_col: str = "point_id"):
     """mapInArrow function: per partition and model, the ``m`` points farthest from their own
     nearest centroid (ties by smaller point_id), with their features. ``bc.value[model]`` holds

@@ -234,6 +234,7 @@ class PassStats:
     moved: np.ndarray
     sse: float
     sums: list  # k x d exact sums as Python ints (units of 2**(E-92))
+    sse_by_cluster: list[float] = field(default_factory=list)
     work_seconds: float = 0.0  # summed over tasks
 
 
@@ -247,7 +248,8 @@ def _stats_from_rows(rows: list, fits: dict[int, DatasetFit], e_coord: dict, e_s
         vals = acc.get(g, {})
         counts = np.array([vals.get((j, K.SLOT_COUNT), 0) for j in range(k)], dtype=np.int64)
         moved = np.array([vals.get((j, K.SLOT_MOVED), 0) for j in range(k)], dtype=np.int64)
-        sse_int = sum(vals.get((j, K.SLOT_SSE0 + i), 0) << w for j in range(k) for i, w in enumerate(K.LIMB_WEIGHTS))
+        sse = [sum(vals.get((j, K.SLOT_SSE0 + i), 0) << w for i, w in enumerate(K.LIMB_WEIGHTS)) for j in range(k)]
+        unit = e_sq[g] - K.FRACTION_BITS
         sums = []
         for j in range(k):
             row = []
@@ -257,7 +259,7 @@ def _stats_from_rows(rows: list, fits: dict[int, DatasetFit], e_coord: dict, e_s
                     t += vals.get((j, K.COORD_SLOT0 + i * d + dim), 0) << w
                 row.append(t)
             sums.append(row)
-        out[g] = PassStats(counts, moved, math.ldexp(float(sse_int), e_sq[g] - K.FRACTION_BITS), sums,
+        out[g] = PassStats(counts, moved, math.ldexp(float(sum(sse)), unit), sums, [math.ldexp(float(x), unit) for x in sse],
                            vals.get((K.TIME_GROUP, 0), 0) / 1e9)
     return out
 
@@ -402,7 +404,8 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
             f.iterations += 1
             f.centroids = new
             f.sizes = [int(x) for x in st.counts]
-            f.seconds += st.work_seconds / prepared.workers(spark)
+            seconds = st.work_seconds / prepared.workers(spark)
+            f.seconds += seconds
             if options.stop == "shift":
                 stop = shift <= tol
             elif options.stop == "stable":
@@ -411,7 +414,7 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
                 stop = ((not first) and reassigned == 0) or shift_sq <= var_tol[g]
             f.history.append({
                 "pass": f.iterations, "reassigned": reassigned, "max_shift": shift,
-                "sizes": list(f.sizes), "empty": int(sum(1 for s in f.sizes if s == 0)), "sse": st.sse,
+                "sizes": list(f.sizes), "empty": int(sum(1 for s in f.sizes if s == 0)), "sse": st.sse, "seconds": seconds,
             })
             if stop:
                 f.done, f.converged = True, True
@@ -461,14 +464,15 @@ def _load_state(spark, state_dir: str, fits: dict[int, DatasetFit]) -> int:
 
 
 def transform(spark: SparkSession, prepared: PreparedPoints, centroids: dict[int, np.ndarray],
-              make_kernel=K.assign_kernel) -> DataFrame:
+              make_kernel=K.assign_kernel, more: dict[int, dict] | None = None) -> DataFrame:
     """Label every point with its nearest centroid: (point_id, ds, cluster, sq_dist).
 
     With ``K.distance_kernel`` there is such a row for each centroid of the point's dataset.
+    ``more`` has what else a kernel needs for each model.
 
     Like the passes of a fit, models that do not fit one broadcast together are applied in groups.
     """
-    payload = {g: {"C": np.asarray(c, dtype=np.float64)} for g, c in centroids.items()}
+    payload = {g: {"C": np.asarray(c, dtype=np.float64), **(more or {}).get(g, {})} for g, c in centroids.items()}
     ship_package(spark)
     labelled = None
     for group in _broadcast_groups({g: p["C"].nbytes for g, p in payload.items()}, MAX_BROADCAST_BYTES) or [[]]:
@@ -476,3 +480,19 @@ def transform(spark: SparkSession, prepared: PreparedPoints, centroids: dict[int
         part = prepared.df.filter(F.col("ds").isin(group)).mapInArrow(make_kernel(bc), K.ASSIGN_SCHEMA)
         labelled = part if labelled is None else labelled.unionByName(part)
     return labelled
+
+
+def silhouettes(spark: SparkSession, prepared: PreparedPoints, centroids: dict[int, np.ndarray]) -> DataFrame:
+    """Every point's silhouette by squared distances, in ``sq_dist``: (point_id, ds, cluster, sq_dist).
+
+    A point's mean squared distance to a cluster's points is its squared distance to their mean
+    plus their variance. So one pass for the means and variances and one for the points cover all
+    pairs. A dataset with a single cluster in use has null silhouettes.
+    """
+    infos = prepared.by_index()
+    more = {}
+    for g, st in evaluate(spark, prepared, centroids).items():
+        mean = means(st, centroids[g], K.value_exponent(infos[g].max_abs))
+        variance = np.array(st.sse_by_cluster) / np.maximum(st.counts, 1) - ((mean - centroids[g]) ** 2).sum(axis=1)
+        more[g] = {"means": mean, "variance": np.maximum(variance, 0), "counts": st.counts}
+    return transform(spark, prepared, centroids, K.silhouette_kernel, more)

@@ -61,7 +61,7 @@ def exact_rank_values(df: DataFrame, group: str, value: str, ranks: DataFrame) -
 
     ``value`` is a number from 0 up. Slices are ranges of its logarithm, a thousand for each
     doubling; counts per slice tell in which one a rank lies, and only that slice is sorted.
-    ``ranks`` holds (group, r) with one row per group.
+    ``ranks`` holds distinct (group, r); a group with several ranks has a row for each.
     """
     spot = F.when(F.col(value) > 0, F.floor(F.log2(value) * 1024)).otherwise(F.lit(-(1 << 40)))
     s = df.select(group, value, spot.alias(SLICE))
@@ -69,6 +69,7 @@ def exact_rank_values(df: DataFrame, group: str, value: str, ranks: DataFrame) -
     earlier = Window.partitionBy(group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("before", F.coalesce(F.sum("c").over(earlier), F.lit(0)))
     wanted = offsets.join(ranks, group).filter((F.col("r") > F.col("before")) & (F.col("r") <= F.col("before") + F.col("c")))
-    near = s.join(wanted.select(group, SLICE, "before", "r"), [group, SLICE])
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(value)) + F.col("before")
-    return near.withColumn("rn", rank).filter("rn = r").select(group, F.col(value).alias("threshold"))
+    near = s.join(wanted.select(group, SLICE, "before", "r"), [group, SLICE]).groupBy(group, "r", "before", value).agg(F.count(F.lit(1)).alias("same"))
+    so_far = Window.partitionBy(group, "r").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    upto = near.withColumn("upto", F.sum("same").over(so_far) + F.col("before"))
+    return upto.filter("r <= upto and r > upto - same").select(group, F.col(value).alias("threshold"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lloydkit.functions.parsing import parse_decimal
 from lloydkit.functions.tiers import tier_of
-from lloydkit.operators.ordered import previous_value
+from lloydkit.operators.ordered import exact_rank_values, previous_value
 
 SERIAL = "Serial Baseline"
 SUCCESS = "SUCCESS"
@@ -205,3 +205,25 @@ def results_quality_report(results: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.join(flags, "results_file").select(
         "results_file", "rows", (F.col("rows") - F.col("distinct_runs")).alias("repeated"), "bad_time",
         "nonpositive_time", "failed", "unknown_dataset", "late", "odd_algorithm")
+
+
+CONFIGURATION = ["algorithm_version", "dataset_file_name", "threads_used", "hardware_info"]
+
+
+def run_time_regressions(results: DataFrame) -> DataFrame:
+    """Per configuration, its latest successful run's seconds over the median of the earlier ones.
+
+    The latest run has the largest run_seq. The median is exact: the values at its one or two
+    ranks are found in slices, so a configuration with very many runs is not sorted in one task.
+    """
+    key = F.sha2(F.to_json(F.struct(*CONFIGURATION)), 256)
+    runs = (results.filter(F.col("status") == SUCCESS).select("run_id", "run_seq", *CONFIGURATION, seconds().alias("s"))
+            .filter(F.col("s") > 0).distinct().withColumn("config", key))
+    latest = runs.groupBy("config").agg(
+        F.count(F.lit(1)).alias("runs"), F.max(F.struct("run_seq", "run_id", "s", *CONFIGURATION)).alias("last"))
+    earlier = runs.join(latest.select("config", F.col("last.run_id").alias("last_id")), "config").filter("run_id <> last_id")
+    ranks = latest.filter("runs > 1").select("config", F.explode(F.array(F.floor(F.col("runs") / 2), F.floor((F.col("runs") + 1) / 2))).alias("r"))
+    middle = exact_rank_values(earlier, "config", "s", ranks.distinct()).groupBy("config").agg(F.avg("threshold").alias("median"))
+    return latest.join(middle, "config", "left").select(
+        *[F.col("last")[c].alias(c) for c in CONFIGURATION], "runs", F.col("last.run_id").alias("latest_run_id"),
+        F.col("last.s").alias("latest_seconds"), F.col("median").alias("earlier_median_seconds"), (F.col("last.s") / F.col("median")).alias("slowdown"))

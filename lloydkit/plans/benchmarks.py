@@ -42,7 +42,7 @@ THREAD_COUNTS = (1, 2, 4, 8)
 
 
 def _run_rows(run, algorithm: str, threads: int) -> list[tuple]:
-    return [(algorithm, f.info.name, f.info.n, f.info.d, f.info.k, threads, float(f.seconds), int(f.iterations))
+    return [(algorithm, f.info.name, f.info.n, f.info.d, f.info.k, threads, max(round(f.seconds, 6), 1e-6), int(f.iterations))
             for f in run.fits.values()]
 
 
@@ -93,7 +93,7 @@ def serial_benchmark(spark: SparkSession, base_dir: str, results_dir: str | None
 
 
 def _sweep(spark, base_dir, variant: str, algorithm: str, threads=THREAD_COUNTS, results_dir: str | None = None,
-           baselines_dir: str | None = None) -> DataFrame:
+           baselines_dir: str | None = None, baselines: DataFrame | None = None) -> DataFrame:
     """Fits with each number of tasks at once; the points are stored once for all of them."""
     init, options = VARIANTS[variant]
     valid = _catalog_points(spark, base_dir)
@@ -104,7 +104,9 @@ def _sweep(spark, base_dir, variant: str, algorithm: str, threads=THREAD_COUNTS,
         stored = stored or run.prepared
         rows.extend(_run_rows(run, algorithm, p))
     stored.release()
-    return _record(_finish(spark, rows, _baselines(spark, base_dir, baselines_dir)), results_dir)
+    if baselines is None:
+        baselines = _baselines(spark, base_dir, baselines_dir)
+    return _record(_finish(spark, rows, baselines), results_dir)
 
 
 def threaded_benchmark_sweep(spark: SparkSession, base_dir: str, results_dir: str | None = None,
@@ -157,6 +159,30 @@ def framework_benchmark_suite(spark: SparkSession, base_dir: str, results_dir: s
     return _record(_finish(spark, rows, baselines), results_dir, replace=True)
 
 
+def benchmark_campaign(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    """The whole benchmark from empty results: every variant, with speedups over the serial run just made.
+
+    Each variant writes its own results folder under ``results_dir`` (by default a new folder under
+    the checkpoint folder). Baselines are read from the serial one; what is returned is read back
+    from all of them.
+    """
+    root = (results_dir or scratch_path(spark, "campaign")).rstrip("/")
+    serial_benchmark(spark, base_dir, f"{root}/serial")
+    baselines = R.baseline_times(read_results_csv(spark, f"{root}/serial").withColumn("run_seq", F.lit(0)), "last").persist()
+    for variant, name, threads in (("first_shift", "threaded", THREAD_COUNTS), ("first_stable", "first_stable", THREAD_COUNTS),
+                                   ("kmeanspp", "kmeanspp", (1,)), ("random_stable", "random_stable", (1,))):
+        _sweep(spark, base_dir, variant, ALGORITHM_OF[name], threads, results_dir=f"{root}/{name}", baselines=baselines)
+    written = read_results_csv(spark, f"{root}/*")
+    whole = {"number_of_points": "bigint", "number_of_clusters": "int", "threads_used": "int", "convergence_iterations": "int"}
+    typed = written.select(
+        "algorithm_version", "dataset_file_name", "dataset_tier", R.shape_dimensions(F.col("dataset_dimensions")).alias("dimensions"),
+        *[F.col(c).try_cast(t).alias(c) for c, t in whole.items()], R.seconds().alias("execution_time_seconds"),
+        R.seconds("speedup").alias("speedup"), "status")
+    return typed.join(F.broadcast(baselines.drop("baseline_run_seq")), "dataset_file_name", "left").select(
+        "algorithm_version", "dataset_file_name", "dataset_tier", "number_of_points", "dimensions", "number_of_clusters",
+        "threads_used", "execution_time_seconds", "baseline_seconds", "speedup", "convergence_iterations", "status")
+
+
 def _as_typed(rows: DataFrame) -> DataFrame:
     """Run rows widened to the typed results columns (fields a fit does not measure are NULL)."""
     typed = rows

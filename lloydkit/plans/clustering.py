@@ -23,6 +23,7 @@ from lloydkit.operators.lloyd import FitOptions, PreparedPoints
 from lloydkit.operators.ordered import exact_rank_values
 from lloydkit.operators.points import DatasetInfo, collect_dataset_info, valid_points
 from lloydkit.plans.sql_fragments import FIRST_K_SEEDS_SQL, SEED_DISTANCES_SQL, VALID_POINTS_SQL
+from lloydkit.session import scratch_path
 from lloydkit.sources.tables import read_table
 
 FIT_SCHEMA = "dataset STRING, cluster INT, centroid ARRAY<DOUBLE>, size BIGINT, iterations INT, converged BOOLEAN"
@@ -252,10 +253,57 @@ def fit_and_transform(spark: SparkSession, base_dir: str, out_dir: str | None =
     assigned = final_assignment(spark, run)
     if out_dir:
         assigned.write.mode("overwrite").partitionBy("dataset").parquet(out_dir)
-        return spark.read.parquet(out_dir).select("point_id", "dataset", "cluster", "sq_dist")
+        return spark.read.schema(assigned.schema).parquet(out_dir).select(*assigned.columns)
     return assigned
 
 
+def fit_assignment_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the shift-stop fit's final assignment partitioned by dataset, and count what the table holds.
+
+    Returns rows, distinct points and cluster sizes per dataset, from the written table. Without
+    ``out_dir`` it lies in a new folder under the checkpoint folder.
+    """
+    run = run_fit(spark, blob_valid_points(spark, base_dir), "first", FitOptions(stop="shift"))
+    path = out_dir or scratch_path(spark, "assignments")
+    assigned = final_assignment(spark, run)
+    assigned.write.mode("overwrite").partitionBy("dataset").parquet(path)
+    table = spark.read.schema(assigned.schema).parquet(path)
+    k = spark.createDataFrame([(i.name, i.k) for i in run.infos], "dataset STRING, k INT")
+    sizes = table.groupBy("dataset", "cluster").agg(F.count(F.lit(1)).alias("c")).groupBy("dataset").agg(
+        F.sum("c").alias("row_count"), F.map_from_entries(F.collect_list(F.struct("cluster", "c"))).alias("by_cluster"))
+    ids = table.groupBy("dataset").agg(F.count_distinct("point_id").alias("distinct_points"))
+    each = F.transform(F.sequence(F.lit(0), F.col("k") - 1), lambda j: F.coalesce(F.col("by_cluster")[j], F.lit(0).cast("bigint")))
+    return sizes.join(ids, "dataset").join(F.broadcast(k), "dataset").select("dataset", "row_count", "distinct_points", each.alias("sizes"))
+
+
+def fit_pass_timings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds, reassigned points and centroid shift of every pass of the shift-stop fit, per dataset.
+
+    The seconds are the time that tasks spent on the dataset's own points, divided by the tasks
+    that ran at once. Shifts within the fit's tolerance are 0.
+    """
+    options = FitOptions(stop="shift", track_reassigned=True)
+    run = run_fit(spark, blob_valid_points(spark, base_dir), "first", options)
+    run.prepared.release()
+    rows = [(f.info.name, h["pass"], float(h["seconds"]), h["reassigned"], h["max_shift"] if h["max_shift"] > options.tolerance() else 0.0)
+            for f in run.fits.values() for h in f.history]
+    return spark.createDataFrame(rows, "dataset STRING, pass INT, seconds DOUBLE, reassigned BIGINT, max_shift DOUBLE")
+
+
+def cluster_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean silhouette of every cluster of the shift-stop fit: every point against every other.
+
+    It is near 1 where a cluster lies apart and below 0 where its points are closer to another
+    one. Null for a dataset with a single cluster in use.
+    """
+    run = run_fit(spark, blob_valid_points(spark, base_dir), "first", FitOptions(stop="shift"))
+    scored = lloyd.silhouettes(spark, run.prepared, {g: f.centroids for g, f in run.fits.items()})
+    means = scored.groupBy("ds", "cluster").agg(F.count(F.lit(1)).alias("size"), F.avg("sq_dist").alias("silhouette")).collect()
+    run.prepared.release()
+    return spark.createDataFrame([(run.name(r["ds"]), r["cluster"], r["size"], r["silhouette"]) for r in means],
+                                 "dataset STRING, cluster INT, size BIGINT, silhouette DOUBLE")
+
+
 def within_cluster_sse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of squared distances of points to their nearest final centroid, per dataset."""
     run = run_fit(spark, blob_valid_points(spark, base_dir), "first", FitOptions(stop="shift"))
@@ -587,7 +635,7 @@ moves AS ({union('r', 2)})"""))
     return "WITH " + ",\n".join(parts)
 
 
-_SHIFT_STOP = """,
+SHIFT_STOP_CTES = """,
 stop AS (SELECT dataset, coalesce(min(pass) FILTER (WHERE shift <= 1e-12), {passes}) AS t FROM shifts GROUP BY dataset),
 final AS (SELECT c.dataset, c.cluster, c.c FROM stop st JOIN cents c ON c.dataset = st.dataset AND c.pass = st.t),
 labelled AS (SELECT point_id, dataset, cluster, sq FROM (
@@ -605,7 +653,7 @@ JOIN shifts sh ON sh.dataset = st.dataset AND sh.pass = st.t
 LEFT JOIN moves mv ON mv.dataset = st.dataset AND mv.pass = st.t
 """
 
-FIT_SHIFT_STOP_SQL = (unrolled_lloyd_ctes() + _SHIFT_STOP.format(passes=20)
+FIT_SHIFT_STOP_SQL = (unrolled_lloyd_ctes() + SHIFT_STOP_CTES.format(passes=20)
                       + _FIT_ROWS.format(converged="sh.shift <= 1e-12"))
 
 FIT_STABLE_STOP_SQL = unrolled_lloyd_ctes() + """,
@@ -613,23 +661,30 @@ stop AS (SELECT s.dataset, coalesce(min(s.pass) FILTER (WHERE s.pass >= 2 AND m.
          FROM shifts s LEFT JOIN moves m ON m.dataset = s.dataset AND m.pass = s.pass GROUP BY s.dataset)
 """ + _FIT_ROWS.format(converged="(st.t >= 2 AND mv.reassigned = 0 AND sh.shift <= 1e-6)")
 
-FIT_AND_TRANSFORM_SQL = unrolled_lloyd_ctes() + _SHIFT_STOP.format(passes=20) + """
+FIT_AND_TRANSFORM_SQL = unrolled_lloyd_ctes() + SHIFT_STOP_CTES.format(passes=20) + """
 SELECT point_id, dataset, cluster, sq AS sq_dist FROM labelled
 """
 
-WITHIN_CLUSTER_SSE_SQL = unrolled_lloyd_ctes() + _SHIFT_STOP.format(passes=20) + """
+FIT_ASSIGNMENT_TABLE_SQL = unrolled_lloyd_ctes() + SHIFT_STOP_CTES.format(passes=20) + """
+SELECT dataset, CAST(sum(n) AS BIGINT) AS row_count, CAST(sum(n) AS BIGINT) AS distinct_points, list(n ORDER BY cluster) AS sizes
+FROM (SELECT f.dataset, f.cluster, count(l.point_id) AS n
+      FROM final f LEFT JOIN labelled l ON l.dataset = f.dataset AND l.cluster = f.cluster GROUP BY f.dataset, f.cluster)
+GROUP BY dataset
+"""
+
+WITHIN_CLUSTER_SSE_SQL = unrolled_lloyd_ctes() + SHIFT_STOP_CTES.format(passes=20) + """
 SELECT l.dataset, count(*) AS n, any_value(k.k) AS k, sum(l.sq) AS sse, sum(l.sq) / count(*) AS mean_sq_dist,
        CAST(any_value(k.k) - count(DISTINCT l.cluster) AS INTEGER) AS empty_clusters
 FROM labelled l JOIN (SELECT dataset, CAST(count(*) AS INTEGER) AS k FROM final GROUP BY dataset) k ON k.dataset = l.dataset
 GROUP BY l.dataset
 """
 
-LABEL_CLUSTER_CONTINGENCY_SQL = unrolled_lloyd_ctes() + _SHIFT_STOP.format(passes=20) + """
+LABEL_CLUSTER_CONTINGENCY_SQL = unrolled_lloyd_ctes() + SHIFT_STOP_CTES.format(passes=20) + """
 SELECT l.dataset, v.label, l.cluster, count(*) AS n FROM labelled l JOIN valid v ON v.point_id = l.point_id
 GROUP BY l.dataset, v.label, l.cluster
 """
 
-CLUSTER_PURITY_SQL = unrolled_lloyd_ctes() + _SHIFT_STOP.format(passes=20) + """,
+CLUSTER_PURITY_SQL = unrolled_lloyd_ctes() + SHIFT_STOP_CTES.format(passes=20) + """,
 cont AS (SELECT l.dataset, v.label, l.cluster, count(*) AS n FROM labelled l JOIN valid v ON v.point_id = l.point_id
          WHERE v.label IS NOT NULL GROUP BY l.dataset, v.label, l.cluster),
 major AS (SELECT dataset, cluster, label AS major FROM cont
@@ -639,7 +694,7 @@ SELECT c.dataset, sum(c.n) AS labelled, sum(CASE WHEN c.label = m.major THEN c.n
 FROM cont c JOIN major m ON m.dataset = c.dataset AND m.cluster = c.cluster GROUP BY c.dataset
 """
 
-CLUSTER_OUTLIERS_SQL = unrolled_lloyd_ctes() + _SHIFT_STOP.format(passes=20) + """,
+CLUSTER_OUTLIERS_SQL = unrolled_lloyd_ctes() + SHIFT_STOP_CTES.format(passes=20) + """,
 ranked AS (SELECT dataset, sq, row_number() OVER (PARTITION BY dataset ORDER BY sq) AS rn,
                   count(*) OVER (PARTITION BY dataset) AS n FROM labelled),
 thr AS (SELECT dataset, sq AS threshold FROM ranked WHERE rn = CAST(ceil(0.99 * n) AS BIGINT))
@@ -707,7 +762,7 @@ SELECT r.dataset || chr(31) || CAST(k.k AS VARCHAR) AS dataset, CAST(r.rn - 1 AS
 FROM r JOIN c ON c.dataset = r.dataset CROSS JOIN range(1, 13) k(k) WHERE r.rn <= k.k AND k.k <= c.n
 """
 
-K_SWEEP_ELBOW_SQL = unrolled_lloyd_ctes(20, _SWEEP_POINTS_SQL, _SWEEP_SEEDS_SQL) + _SHIFT_STOP.format(passes=20) + """,
+K_SWEEP_ELBOW_SQL = unrolled_lloyd_ctes(20, _SWEEP_POINTS_SQL, _SWEEP_SEEDS_SQL) + SHIFT_STOP_CTES.format(passes=20) + """,
 per AS (SELECT l.dataset AS key, sum(l.sq) AS sse FROM labelled l GROUP BY l.dataset),
 runs AS (SELECT st.dataset AS key, st.t, sh.shift FROM stop st JOIN shifts sh ON sh.dataset = st.dataset AND sh.pass = st.t)
 SELECT split_part(p.key, chr(31), 1) AS dataset, CAST(split_part(p.key, chr(31), 2) AS INTEGER) AS k,

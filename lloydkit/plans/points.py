@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from lloydkit.functions.tiers import tier_of
 from lloydkit.operators import points as P
-from lloydkit.operators.lloyd import FitOptions
+from lloydkit.operators.lloyd import DEFAULT_MAX_ITER, FitOptions
 from lloydkit.operators.ordered import running_count
-from lloydkit.plans.clustering import LINEITEM_MEASURES, unrolled_lloyd_ctes, blob_valid_points, run_fit
+from lloydkit.plans.clustering import (
+    FIT_SCHEMA, LINEITEM_MEASURES, FitRun, blob_valid_points, fit_table, run_fit, unrolled_lloyd_ctes)
 from lloydkit.plans.sql_fragments import CLASSIFIED_POINTS_SQL, TIER_SQL
 from lloydkit.session import scratch_path
 from lloydkit.sources import points_csv as C
+from lloydkit.sources.generate import profile_blob_files, write_blob_file
 from lloydkit.sources.tables import read_table
 
 
@@ -126,6 +128,11 @@ def point_file_quarantine(spark: SparkSession, base_dir: str, out_dir: str | Non
     return q
 
 
+def point_file_quarantine_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quarantine written as a table of its own under the checkpoint folder, and read back."""
+    return point_file_quarantine(spark, base_dir, scratch_path(spark, "quarantine"))
+
+
 def point_file_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per raw point file: valid points, dimension, rejected lines, labels, k and whether it can be fitted."""
     return C.profile_files(_lines(spark, base_dir))
@@ -160,6 +167,52 @@ def point_file_export_roundtrip(spark: SparkSession, base_dir: str, dataset: str
         (F.col("before") + F.col("line_no")).alias("line_no"), "features", "label")
 
 
+def blob_dataset_generation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Generate every catalogued dataset at its nominal size as a CSV point file, and profile its blobs.
+
+    The files lie in ``out_dir`` (by default a new folder under the checkpoint folder), one folder
+    for each dataset in the order of their names.
+    """
+    root = (out_dir or scratch_path(spark, "blobs")).rstrip("/")
+    datasets = read_table(spark, base_dir, "dataset_catalog").orderBy("file_name").collect()
+    for i, r in enumerate(datasets):
+        write_blob_file(spark, f"{root}/file={i}", r["nominal_points"], r["dimensions"], r["clusters"], r["cluster_std"], r["gen_seed"])
+    names = spark.createDataFrame([(i, r["file_name"]) for i, r in enumerate(datasets)], "file INT, file_name STRING")
+    return profile_blob_files(spark, root).join(F.broadcast(names), "file").select(
+        "file_name", "label", "n_points", "centre", "spread", "mean_position")
+
+
+def fit_files(spark: SparkSession, lines: DataFrame, k: int = 0, max_iter: int = DEFAULT_MAX_ITER) -> FitRun | None:
+    """Fit the points of every acceptable file of ``lines`` by itself (first-k seeds, shift stop).
+
+    A ``k`` of 0 takes the number of labels, or 5. Files with fewer than k points are left out;
+    None if that leaves no file.
+    """
+    prof = C.profile_files(lines, requested_k=k).filter("ok").persist()
+    try:
+        if not prof.take(1):
+            return None
+        valid = C.load_points(lines).join(prof.select("file_name"), "file_name").select(
+            F.col("file_name").alias("dataset"), F.monotonically_increasing_id().alias("point_id"),
+            F.col("line_no").alias("row_no"), "label", F.size("features").alias("d"), "features")
+        return run_fit(spark, valid, "first", FitOptions(stop="shift", max_iter=max_iter), requested_k=k)
+    finally:
+        prof.unpersist()
+
+
+def fit_point_files(spark: SparkSession, path: str, k: int = 0, max_iter: int = DEFAULT_MAX_ITER, name: str | None = None) -> DataFrame:
+    """Fit CSV point files by path: the centroids of each file, with sizes and iterations.
+
+    ``path`` is a file, a folder or a pattern; ``name`` as in ``read_lines``. Without passes
+    (``max_iter`` of 0 or less) the seeds are returned.
+    """
+    run = fit_files(spark, C.read_lines(spark, path, name).withColumnRenamed(name or "file_name", "file_name"), k, max_iter)
+    if run is None:
+        return spark.createDataFrame([], FIT_SCHEMA).withColumnRenamed("dataset", "file_name")
+    run.prepared.release()
+    return fit_table(spark, run).withColumnRenamed("dataset", "file_name")
+
+
 def csv_to_fit_report(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None,
                       runs_dir: str | None = None) -> DataFrame:
     """Load every acceptable raw point file, fit it (first-k seeds, shift stop) and report one run row per file.
@@ -170,17 +223,11 @@ def csv_to_fit_report(spark: SparkSession, base_dir: str, quarantine_dir: str |
     lines = _lines(spark, base_dir)
     if quarantine_dir:
         C.quarantine(lines).write.mode("append").parquet(quarantine_dir)
-    prof = C.profile_files(lines).filter("ok")
-    ok_files = prof.select("file_name")
-    pts = C.load_points(lines).join(ok_files, "file_name")
-    valid = pts.select(
-        F.col("file_name").alias("dataset"), F.monotonically_increasing_id().alias("point_id"),
-        F.col("line_no").alias("row_no"), "label", F.size("features").alias("d"), "features")
-    if not prof.take(1):
+    run = fit_files(spark, lines)
+    if run is None:
         return spark.createDataFrame([], "dataset_file_name STRING, dataset_tier STRING, number_of_points BIGINT, "
                                          "dimensions INT, number_of_clusters INT, convergence_iterations INT, "
                                          "converged BOOLEAN, status STRING")
-    run = run_fit(spark, valid, "first", FitOptions(stop="shift"))
     rows = [(f.info.name, f.info.n, f.info.d, f.info.k, f.iterations, f.converged) for f in run.fits.values()]
     run.prepared.release()
     fits = spark.createDataFrame(rows, "dataset_file_name STRING, number_of_points BIGINT, dimensions INT, "

@@ -12,6 +12,7 @@ from lloydkit.functions.tiers import tier_of
 from lloydkit.operators import runs as R
 from lloydkit.operators import telemetry as T
 from lloydkit.operators.points import classify_points
+from lloydkit.sources.points_csv import read_lines
 from lloydkit.sources.results_csv import export_columns, shape_label, write_results_csv
 from lloydkit.plans.sql_fragments import (
     CLASSIFIED_POINTS_SQL, PARSED_NUMBER_SQL, RUN_SPEEDUP_SQL, SERIAL_BASELINE_SQL, TIER_SQL,
@@ -129,6 +130,11 @@ def iteration_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.iteration_profile(_results(spark, base_dir))
 
 
+def run_time_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per benchmark configuration, the latest run's time against the exact median of the earlier ones."""
+    return R.run_time_regressions(_results(spark, base_dir))
+
+
 def results_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per results file: repeated, late, unparsable, non-positive, failed, unknown and odd rows."""
     return R.results_quality_report(_results(spark, base_dir), _catalog(spark, base_dir))
@@ -157,6 +163,14 @@ def power_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.power_summary(_lines(spark, base_dir))
 
 
+def log_file_summary(spark: SparkSession, path: str, name: str = "run_id") -> DataFrame:
+    """Power, instructions per cycle and temperature of every sampler log in a folder of text files.
+
+    Each log lies in a folder ``<name>=<run>``, which tells its run.
+    """
+    return T.summarise_logs(read_lines(spark, path, name).withColumnRenamed(name, "run_id"))
+
+
 def sample_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per log: sampler intervals, mean and largest elapsed ms, first and last sample times."""
     return T.sample_intervals(_lines(spark, base_dir))
@@ -543,3 +557,14 @@ SELECT algorithm_version, dataset_file_name, dataset_tier,
        {_fixed_sql('instructions_per_cycle', 4)} AS instructions_per_cycle, hardware_info, status
 FROM ({_TYPED_RUNS_SQL})
 """
+
+RUN_TIME_REGRESSIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT run_id, run_seq, algorithm_version, dataset_file_name, threads_used, hardware_info, {SECONDS_SQL} AS s
+           FROM run_results WHERE status = 'SUCCESS'),
+n AS (SELECT *, row_number() OVER (PARTITION BY algorithm_version, dataset_file_name, threads_used, hardware_info
+                                   ORDER BY run_seq DESC, run_id DESC) AS age FROM r WHERE s > 0)
+SELECT algorithm_version, dataset_file_name, threads_used, hardware_info, count(*) AS runs,
+       max(run_id) FILTER (WHERE age = 1) AS latest_run_id, max(s) FILTER (WHERE age = 1) AS latest_seconds,
+       median(s) FILTER (WHERE age > 1) AS earlier_median_seconds, latest_seconds / earlier_median_seconds AS slowdown
+FROM n GROUP BY algorithm_version, dataset_file_name, threads_used, hardware_info
+"""

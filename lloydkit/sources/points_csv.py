@@ -92,8 +92,11 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return bad_lines.unionByName(bad_files)
 
 
-def profile_files(lines: DataFrame, default_k: int = 5) -> DataFrame:
-    """Per file: valid points, d, quarantined data lines, distinct labels, k and whether a fit can run."""
+def profile_files(lines: DataFrame, default_k: int = 5, requested_k: int = 0) -> DataFrame:
+    """Per file: valid points, d, quarantined data lines, distinct labels, k and whether a fit can run.
+
+    ``k`` is ``requested_k`` if that is positive, else the number of labels or ``default_k``.
+    """
     heads = file_headers(lines)
     parsed = parse_lines(lines).groupBy("file_name").agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_points"),
@@ -102,7 +105,7 @@ def profile_files(lines: DataFrame, default_k: int = 5) -> DataFrame:
     )
     n = F.coalesce(F.col("n_points"), F.lit(0)).cast("bigint")
     labels = F.coalesce(F.col("n_labels"), F.lit(0)).cast("bigint")
-    k = F.when(labels > 0, labels.cast("int")).otherwise(F.lit(default_k))
+    k = F.lit(requested_k) if requested_k > 0 else F.when(labels > 0, labels.cast("int")).otherwise(F.lit(default_k))
     return heads.join(parsed, "file_name", "left").select(
         "file_name", n.alias("n_points"), F.col("d").alias("dimensions"),
         F.coalesce(F.col("n_invalid"), F.lit(0)).cast("bigint").alias("n_invalid"), labels.alias("n_labels"),
@@ -121,17 +124,21 @@ def write_points_csv(points: DataFrame, path: str, d: int, order: str = "row_no"
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
     """Text files as ``(file_name, line_no, line)`` with 1-based line numbers in file order.
 
+    With ``name``, every file lies in a folder ``<name>=<value>`` that names it, as Spark's
+    partitioned writes make them; the values come back as ``name`` in place of ``file_name``.
+
     Lines of one input split keep their order and get consecutive ids at the scan; a small
     table of per-split counts turns (split start, id) into a line number without a global window.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+    files = spark.read.schema(f"value STRING, {name} STRING") if name else spark.read
+    raw = files.option("lineSep", "\n").text(path).select(
+        (F.col(name) if name else F.col("_metadata.file_path")).alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("rid"), F.col("value").alias("line"))
     splits = raw.groupBy("file_name", "block").agg(F.min("rid").alias("first"), F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
     return raw.join(offsets.select("file_name", "block", "first", "before"), ["file_name", "block"]).select(
-        "file_name", (F.col("before") + F.col("rid") - F.col("first") + 1).alias("line_no"), "line")
+        F.col("file_name").alias(name or "file_name"), (F.col("before") + F.col("rid") - F.col("first") + 1).alias("line_no"), "line")

@@ -119,3 +119,65 @@ def test_feature_assembly_keeps_finite_line_items(spark, small):
     items = read_table(spark, small, "lineitem")
     assert 0 < got.count() <= items.count()
     assert got.where(F.exists(vector, lambda v: F.isnan(v.cast("double")))).count() == 0
+
+
+def test_silhouettes_cover_all_pairs(spark, small):
+    """Against distances between all pairs of points."""
+    points_of = {r["point_id"]: np.array(r["features"]) for r in clustering.blob_valid_points(spark, small).collect()}
+    members: dict = {}
+    for r in clustering.fit_and_transform(spark, small).collect():
+        members.setdefault(r["dataset"], {}).setdefault(r["cluster"], []).append(points_of[r["point_id"]])
+    got = {(r["dataset"], r["cluster"]): (r["size"], r["silhouette"]) for r in clustering.cluster_silhouette(spark, small).collect()}
+    assert len(got) == sum(map(len, members.values()))
+    for dataset, clusters in members.items():
+        for c, mine in clusters.items():
+            size, score = got[dataset, c]
+            assert size == len(mine)
+            if len(clusters) == 1:
+                assert score is None
+                continue
+            mean = {o: np.mean([((np.array(mine) - y) ** 2).sum(axis=1) for y in ys], axis=0) for o, ys in clusters.items()}
+            own = mean.pop(c) * size / max(size - 1, 1)
+            other = np.min(list(mean.values()), axis=0)
+            expected = np.mean((other - own) / np.maximum(own, other)) if size > 1 else 0.0
+            assert score == pytest.approx(expected, abs=1e-9)
+
+
+def test_pass_timings_follow_the_fit(spark, small, sizes):
+    passes: dict = {}
+    for r in clustering.fit_pass_timings(spark, small).collect():
+        passes.setdefault(r["dataset"], {})[r["pass"]] = r
+    fits = {r["dataset"]: r for r in clustering.fit_shift_stop(spark, small).collect()}
+    assert passes.keys() == fits.keys()
+    for dataset, rows in passes.items():
+        assert sorted(rows) == list(range(1, fits[dataset]["iterations"] + 1))
+        assert rows[1]["reassigned"] == sizes[dataset] and all(r["seconds"] > 0 for r in rows.values())
+        assert [p for p, r in rows.items() if r["max_shift"] == 0] == ([len(rows)] if fits[dataset]["converged"] else [])
+
+
+def test_campaign_measures_its_own_baseline(spark, small, sizes):
+    rows = benchmarks.benchmark_campaign(spark, small).collect()
+    assert len({(r["algorithm_version"], r["dataset_file_name"], r["threads_used"]) for r in rows}) == len(rows) == 11 * len(sizes)
+    serial = {r["dataset_file_name"]: r for r in rows if r["algorithm_version"] == "Serial Baseline"}
+    for r in rows:
+        base = serial[r["dataset_file_name"]]
+        assert r["baseline_seconds"] == base["execution_time_seconds"] > 0 and r["dimensions"] == base["dimensions"] > 0
+        if r is base:
+            assert r["speedup"] is None
+        else:
+            assert r["speedup"] == pytest.approx(r["baseline_seconds"] / r["execution_time_seconds"], rel=1e-3, abs=1e-4)
+
+
+def test_generated_blobs_are_as_catalogued(spark, scratch):
+    catalog = [("a/one.csv", 3, 4, 0.5, 40_001, 7), ("Two.csv", 12, 1, 2.0, 500, 8)]
+    spark.createDataFrame(catalog, "file_name string, dimensions int, clusters int, cluster_std double, nominal_points long, gen_seed int"
+                          ).write.parquet(f"{scratch}/dataset_catalog.parquet")
+    rows = points.blob_dataset_generation(spark, scratch).orderBy("file_name", "label").collect()
+    assert [(r["file_name"], r["label"], r["n_points"]) for r in rows] == [
+        ("Two.csv", 0, 500), ("a/one.csv", 0, 10_001), ("a/one.csv", 1, 10_000), ("a/one.csv", 2, 10_000), ("a/one.csv", 3, 10_000)]
+    stds = {name: std for name, _, _, std, _, _ in catalog}
+    for r in rows:
+        assert r["spread"] == pytest.approx(stds[r["file_name"]], rel=0.1) and 0.45 < r["mean_position"] < 0.55
+        assert len(r["centre"]) == {"a/one.csv": 3, "Two.csv": 12}[r["file_name"]] and max(map(abs, r["centre"])) < 10.5
+    again = points.blob_dataset_generation(spark, scratch, f"{scratch}/again").orderBy("file_name", "label").collect()
+    assert [r["centre"] for r in again] == [pytest.approx(r["centre"]) for r in rows]

@@ -52,6 +52,17 @@ def test_fit_of_a_csv_file(spark, scratch):
     assert [(r["centroid"], r["size"]) for r in rows] == [([0.0, 0.5], 2), ([10.0, 10.5], 2)]
 
 
+def test_point_files_fitted_with_given_k_and_passes(spark, scratch):
+    with open(f"{scratch}/points.csv", "w") as out:
+        out.write("x1,x2,label\n0,0,0\n10,10,1\n0,1,0\n0,1,0\n10,11,1\n")
+    seeds = points.fit_point_files(spark, f"{scratch}/points.csv", k=3, max_iter=0).orderBy("cluster").collect()
+    assert [(r["centroid"], r["size"], r["iterations"], r["converged"]) for r in seeds] == [
+        ([0.0, 0.0], 0, 0, False), ([10.0, 10.0], 0, 0, False), ([0.0, 1.0], 0, 0, False)]
+    fitted = points.fit_point_files(spark, f"{scratch}/points.csv").orderBy("cluster").collect()
+    assert [r["size"] for r in fitted] == [3, 2] and fitted[0]["converged"]
+    assert points.fit_point_files(spark, f"{scratch}/points.csv", k=6).count() == 0
+
+
 def test_a_blank_first_line_is_a_header_without_features(spark):
     rows = [("a", 1, " "), ("a", 2, "x,label"), ("a", 3, "1,2"), ("b", 1, ""), ("c", 1, "x,label"), ("c", 2, ""), ("d", 1, "x,label"), ("d", 2, "1,1")]
     got = {r["file_name"]: r["file_reason"] for r in file_headers(spark.createDataFrame(rows, "file_name string, line_no long, line string")).collect()}
