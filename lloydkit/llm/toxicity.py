@@ -91,8 +91,12 @@ def posterior_labels(votes: np.ndarray, marks: np.ndarray, weight: np.ndarray, r
     return toxic
 
 
-def fit_linear(votes: np.ndarray, labels: np.ndarray, weight: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Logistic regression on soft labels by Newton's method; the last coefficient is the constant."""
+def fit_linear(votes: np.ndarray, labels: np.ndarray, weight: np.ndarray, penalty: float = 0.1) -> np.ndarray:
+    """Logistic regression on soft labels by Newton's method; the last coefficient is the constant.
+
+    The penalty is light, so that a text with a single insult can score as toxic: few texts have
+    just one, and a heavier penalty leaves the patterns' weights too small for them.
+    """
     x = np.column_stack([votes, np.ones(len(votes))]).astype(float)
     beta, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
     ridge[-1] = 1e-6
