@@ -5,6 +5,9 @@ Every job takes ``(spark, base_dir)`` and reads whole tables from ``base_dir``.
 
 from __future__ import annotations
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +47,18 @@ def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document cut into pieces of training sequences of at most 2048 tokens."""
-    return pack_examples(_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
+    """Every document cut into pieces of training sequences of at most 2048 tokens.
+
+    Each piece's ids are given by their checksum, as little-endian 32-bit numbers.
+    """
+    @F.arrow_udf("long")
+    def checksum(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().to_numpy().astype("<i4", copy=False)
+        ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        return pa.array([zlib.crc32(ids[i:j]) for i, j in zip(ends, ends[1:])], pa.int64())
+
+    pieces = pack_examples(_table(spark, base_dir, "documents")).withColumn("token_ids", checksum("token_ids"))
+    return pieces.withColumnsRenamed({"id": "doc_id", "token_ids": "ids_crc32"})
 
 
 def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 import base64
 import functools
 import os
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,7 +25,10 @@ END = 1
 #: Examples from which the next one of a sequence is chosen.
 POOL = 512
 
-PIECES = ("id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
+#: Tokens of closed sequences that a task holds before it hands them on.
+HELD = 1 << 20
+
+PIECES = ("id string, start long, length long, token_ids array<int>, doc_tokens long, sequence_id long, offset long, "
           "loss_tokens long")
 
 
@@ -41,7 +43,7 @@ def encoder(path: str | None = None) -> Callable[[str], np.ndarray]:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=RESERVED)
-    return lambda text: np.array(encoding.encode(text, allowed_special="all"), dtype="<u4")
+    return lambda text: np.array(encoding.encode(text, allowed_special="all"), dtype=np.int32)
 
 
 class Packer:
@@ -58,6 +60,7 @@ class Packer:
         self.fresh: list[tuple] = []
         self.sequence = first
         self.rows: list[tuple] = []
+        self.held = 0
 
     def add(self, doc, ids: np.ndarray, prompt: int) -> None:
         whole, start, most = len(ids), 0, int(self.limits[0])
@@ -84,8 +87,8 @@ class Packer:
                     parts.insert(0, (doc, ids[room:], start + room, prompt, whole))
                     item = (doc, ids[:room], start, prompt, whole)
                 n = len(item[1])
-                self.rows.append((doc, start, n, zlib.crc32(item[1].tobytes()), whole, self.sequence, offset, self.size(item)[2]))
-                offset, room = offset + n, room - n
+                self.rows.append((doc, start, n, item[1], whole, self.sequence, offset, self.size(item)[2]))
+                offset, room, self.held = offset + n, room - n, self.held + n
             self.sequence += 1
 
     def fill(self, until: int) -> None:
@@ -117,9 +120,17 @@ class Packer:
                 left -= self.size(item)
             self.write(parts)
 
-    def taken(self) -> pd.DataFrame:
-        rows, self.rows = self.rows, []
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
+    def taken(self) -> pa.RecordBatch:
+        """The pieces written since the last call."""
+        rows, self.rows, self.held = self.rows, [], 0
+        names = [c.split()[0] for c in PIECES.split(", ")]
+        columns = dict(zip(names, zip(*rows))) if rows else dict.fromkeys(names, ())
+        lists = columns["token_ids"]
+        ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+        tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, dtype=np.int32), *lists])))
+        kinds = {"id": pa.string()}
+        arrays = [tokens if name == "token_ids" else pa.array(columns[name], kinds.get(name, pa.int64())) for name in names]
+        return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
 def pack_examples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prompt_col: str | None = None,
@@ -132,8 +143,8 @@ def pack_examples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     cut to fill it. ``prompt_col`` names text that comes first and bears no loss.
 
     Returns one row per piece: ``id, start`` (the document's tokens before it), ``length,
-    ids_crc32`` (of the ids as little-endian 32-bit numbers), ``doc_tokens, sequence_id, offset``
-    (in the sequence) and ``loss_tokens``. Each input partition is packed by itself, without a
+    token_ids, doc_tokens, sequence_id, offset`` (in the sequence) and ``loss_tokens``. A sequence
+    is the ``token_ids`` of its pieces in the order of ``offset``. Each input partition is packed by itself, without a
     shuffle and with a bounded pool; what is left at its end, or a sequence that is full of
     segments, is divided into powers of two, so that no sequence is padded.
 
@@ -143,19 +154,19 @@ def pack_examples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ship_package(docs.sparkSession)
     limits = (max_tokens, max_segments, max_loss_tokens or max_tokens)
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, encode = Packer(limits, TaskContext.get().partitionId() << 40), encoder(tokenizer)
         for batch in batches:
-            for doc, prompt, text in zip(batch["id"].tolist(), batch["prompt"].tolist(), batch["text"].tolist()):
-                before = encode(prompt) if prompt else np.empty(0, dtype="<u4")
-                packer.add(doc, np.concatenate([before, encode(text), [END]]).astype("<u4"), len(before))
+            for doc, prompt, text in zip(*(batch[name].to_pylist() for name in ("id", "prompt", "text"))):
+                before = encode(prompt) if prompt else np.empty(0, dtype=np.int32)
+                packer.add(doc, np.concatenate([before, encode(text), [END]]).astype(np.int32), len(before))
                 if len(packer.fresh) >= POOL:
                     packer.fill(until=POOL)
-                if len(packer.rows) >= 10_000:
+                if len(packer.rows) >= 10_000 or packer.held >= HELD:
                     yield packer.taken()
         packer.fill(until=0)
         yield packer.taken()
 
     prompt = F.coalesce(F.col(prompt_col), F.lit("")) if prompt_col else F.lit("")
     rows = docs.select(F.col(id_col).cast("string").alias("id"), prompt.alias("prompt"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInPandas(pack, PIECES.replace("id long", "id string", 1)).withColumn("id", F.col("id").cast(docs.schema[id_col].dataType))
+    return rows.mapInArrow(pack, PIECES).withColumn("id", F.col("id").cast(docs.schema[id_col].dataType))

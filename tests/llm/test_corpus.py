@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from lloydkit.llm.jobs import document_sequences
 from lloydkit.llm.mixing import mix_sources
 from lloydkit.llm.packing import pack_examples
 
@@ -54,7 +55,7 @@ def test_packing_places_every_token_once(docs, limits):
     sequences, placed = defaultdict(list), defaultdict(list)
     for r in pack_examples(both.repartition(3), **limits).collect():
         ids = want[r["id"]][r["start"]:r["start"] + r["length"]]
-        assert zlib.crc32(ids.tobytes()) == r["ids_crc32"] and r["doc_tokens"] == len(want[r["id"]])
+        assert r["token_ids"] == ids.tolist() and r["length"] == len(ids) and r["doc_tokens"] == len(want[r["id"]])
         sequences[r["sequence_id"]].append(r)
         placed[r["id"]].append((r["start"], r["length"]))
     for i, ids in want.items():
@@ -91,3 +92,12 @@ def test_pipeline_stages(spark, docs, prose, scratch):
     assert 800 in left["near dedup"] and 802 not in left["near dedup"]
     assert left["near dedup"] == left["mixing"] == left["packing"]
     assert len(left["packing"]) > 550
+    assert now.where("size(token_ids) = length and length > 0").count() == now.count()
+
+
+def test_sequence_checksums_are_those_of_the_ids(spark, docs, scratch):
+    docs.where("doc_id < 50").write.parquet(f"{scratch}/documents.parquet")
+    pieces = pack_examples(spark.read.parquet(f"{scratch}/documents.parquet")).collect()
+    want = {(r["id"], r["start"]): zlib.crc32(np.array(r["token_ids"], dtype="<u4").tobytes()) for r in pieces}
+    got = {(r["doc_id"], r["start"]): r["ids_crc32"] for r in document_sequences(spark, scratch).collect()}
+    assert got == want
