@@ -34,28 +34,49 @@ def syncmers(text: Column) -> Column:
     return bound(bound(hashes, pairs), choose)
 
 
-def sketch(text: Column, size: int = 64) -> Column:
-    """The ``size`` least distinct hashes, of 32 bits, of a text's syncmers.
+def sketch(text: Column) -> Column:
+    """All syncmers of a text in their order, an array of 64-bit numbers.
 
-    A text without any, as one of fewer than four words, has the hash of the whole text.
+    The high 32 bits of each are its hash, the low 32 bits the place of its first word. A text
+    without any, as one of fewer than four words, has the hash of the whole text at place 0.
     """
-    def least(anchors: Column) -> Column:
-        short = F.transform(anchors, lambda a: F.shiftright(a, 32).cast("int"))
-        return F.slice(F.sort_array(F.array_distinct(short)), 1, size)
+    def placed(found: Column) -> Column:
+        return F.array_compact(F.transform(found, lambda a, i: a.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("long"))))
 
-    found = F.array_compact(syncmers(text))
-    return bound(found, lambda a: least(F.when(F.size(a) > 0, a).otherwise(F.array(F.xxhash64(text)))))
+    whole = F.array(F.xxhash64(text).bitwiseAND(F.lit(-1 << 32)))
+    return bound(bound(syncmers(text), placed), lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
 
 
-def likeness(a: Column, b: Column, size: int = 64) -> Column:
-    """Estimated share of two sketches' syncmers that both texts have, 0 to 1."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    return F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
+def marks(sketched: Column) -> Column:
+    """What two sketches are compared by: every syncmer's hash, and each with the next and their distance."""
+    def of(found: Column) -> Column:
+        def step(here: Column, i: Column) -> Column:
+            after, place = F.get(found, i + 1), F.lit((1 << 32) - 1)
+            apart = after.bitwiseAND(place) - here.bitwiseAND(place)
+            return F.when(after.isNull(), F.shiftright(here, 32)).otherwise(F.xxhash64(F.shiftright(here, 32), F.shiftright(after, 32), apart))
 
+        return F.concat(F.transform(found, lambda here: F.shiftright(here, 32)), F.transform(found, step))
 
-def as_text(hashes: Column) -> Column:
-    """A sketch as a string of 8 hex digits for each hash."""
-    return F.array_join(F.transform(hashes, lambda h: F.right(F.lpad(F.lower(F.hex(h)), 16, "0"), F.lit(8))), "")
+    return bound(sketched, of)
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """The share of two sketches' marks that both texts have, 0 to 1.
+
+    All syncmers of both texts count. Those that follow each other at the same distance in both
+    count for more than the same ones scattered, wherever the passage stands.
+    """
+    def share(both: Column) -> Column:
+        one, other = F.get(both, F.lit(0)), F.get(both, F.lit(1))
+        shared = F.size(F.array_intersect(one, other))
+        return shared / F.size(F.array_union(one, other))
+
+    return bound(F.array(marks(a), marks(b)), share)
+
+
+def as_text(found: Column) -> Column:
+    """A sketch as a string of 16 hex digits for each syncmer: 8 of its hash, 8 of its place."""
+    return F.array_join(F.transform(found, lambda a: F.lpad(F.lower(F.hex(a)), 16, "0")), "")
 
 
 def following(keys: DataFrame) -> DataFrame:
