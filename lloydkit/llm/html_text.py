@@ -13,13 +13,15 @@ from lloydkit.session import ship_package
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|math|select|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|noscript|template|textarea|iframe|(?:style|title)(?![^>]*/>))\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attrs>(?:[^\"'>]++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"(class|id|role|itemprop|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may end with their opening tag, as may all in them.
+FOREIGN = frozenset(("svg", "math"))
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -28,10 +30,12 @@ BLOCKS = frozenset(
 #: Blocks that hold paragraphs rather than being one.
 CONTAINERS = frozenset("article body div main section td".split())
 #: Elements that an opening tag ends without an end tag, and those that hide them from it.
-ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+ENDS = {"option": ({"option"}, {"select"}), "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 #: Elements that are never part of the article.
 ASIDES = frozenset("nav header footer aside form menu dialog button head".split())
+#: Parts of selects, formulas and drawings that are no text of the page; they end where a block begins.
+UNSEEN = frozenset("option annotation annotation-xml desc metadata".split())
 #: Words in a class, id or role that mark what is around an article.
 BESIDE = re.compile(
     r"^(ads?|advert\w*|sponsor\w*|promo\w*|banner\w*|nav\w*|menu\w*|breadcrumb\w*|header|masthead|footer|sidebar\w*|aside|"
@@ -68,7 +72,7 @@ class Element:
         self.tag, self.parent = tag, parent
         self.article = tag in ("article", "main") or any(ARTICLE.match(w) for name in names for w in re.split(r"[^a-z0-9]+", name))
         marked = tag not in ("html", "body", "article", "main") and any(map(is_beside, names))
-        self.beside = (parent is not None and parent.beside) or hidden or tag in ASIDES or marked
+        self.beside = (parent is not None and parent.beside) or hidden or tag in ASIDES or tag in UNSEEN or marked
         self.points, self.length, self.linked = 0.0, 0, 0
 
     def within(self, other: Element) -> bool:
@@ -98,7 +102,7 @@ def text_blocks(page: str) -> list[tuple[Element, str, int]]:
                 blocks.append((owner, text, min(linked, len(text))))
         run, linked = [], 0
 
-    def close(tags: set[str], barriers: set[str] | frozenset[str]) -> None:
+    def close(tags: set[str] | frozenset[str], barriers: set[str] | frozenset[str]) -> None:
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag in tags:
                 del stack[i:]
@@ -106,6 +110,9 @@ def text_blocks(page: str) -> list[tuple[Element, str, int]]:
             if stack[i].tag in barriers:
                 return
 
+    def is_foreign(tag: str) -> bool:
+        return tag in FOREIGN or (tag not in BLOCKS and any(e.tag in FOREIGN for e in stack))
+
     def add(text: str) -> None:
         nonlocal linked
         if text and not stack[-1].beside:
@@ -126,8 +133,9 @@ def text_blocks(page: str) -> list[tuple[Element, str, int]]:
         if m["end"]:
             if tag != "html":
                 close({tag}, set() if tag in BLOCKS else BLOCKS)
-        elif tag not in VOID and tag != "html":
+        elif tag not in VOID and tag != "html" and not (m["attrs"].endswith("/") and is_foreign(tag)):
             if tag in BLOCKS:
+                close(UNSEEN, BLOCKS)
                 close({"p"}, CONTAINERS | {"table", "blockquote"})
             if tag in ENDS:
                 close(*ENDS[tag])
