@@ -150,8 +150,8 @@ def main_text(page: str | None) -> str:
 
     Every paragraph gives points to the elements around it, for its length and commas, less for
     the share of it that is links; outer elements get less. The element with the most points is
-    taken, or the marked article around it, with all of its text; and so are its siblings, unless
-    they are mostly links. Menus, notices, adverts, comments and the like are left out throughout.
+    taken, or the marked article around it, with all of its text; and so are its siblings, if they
+    are marked too or not mostly links. Menus, notices, adverts, comments and the like are left out throughout.
     """
     blocks = text_blocks(page or "")
     scored: dict[int, Element] = {}
@@ -174,7 +174,7 @@ def main_text(page: str | None) -> str:
         if at.article:
             best = at
         at = at.parent
-    around = best if best.article or best.parent is None or best.parent.tag == "html" else best.parent
+    around = best if best.parent is None or best.parent.tag == "html" else best.parent
 
     def kept(owner: Element) -> bool:
         if owner.within(best):
@@ -183,7 +183,7 @@ def main_text(page: str | None) -> str:
             return owner is around
         while owner.parent is not around:
             owner = owner.parent
-        return owner.linked * 2 < owner.length
+        return owner.article or owner.linked * 2 < owner.length
 
     return " ".join(text for owner, text, _ in blocks if kept(owner))
 
