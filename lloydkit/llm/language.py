@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lloydkit.llm.hashing import hash_sample, mixed, pieces
+from lloydkit.llm.hashing import mixed, pieces
 from lloydkit.session import ship_package
 
 BUCKET_BITS = 16
@@ -59,23 +59,27 @@ class LanguageModel:
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                        most_rows: int = 20_000) -> LanguageModel:
-    """Counts n-grams by language over about ``most_rows`` labelled rows, whole texts.
+    """Counts n-grams over about ``most_rows`` labelled rows of each language, whole texts.
 
-    A language needs a thousandth of these rows, so there are a thousand at most, and the table
-    that every task gets has a size bound. Rows without a language are left out.
+    Every language with a labelled row is learned, however rare; the table that every task gets
+    has 256 KB for each. Rows without a language are left out.
     """
     ship_package(labelled.sparkSession)
-    rows = hash_sample(labelled.where(F.col(lang_col).isNotNull()), id_col, most_rows)
-    rows = rows.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    rows = labelled.where(F.col(lang_col).isNotNull()).select(
+        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"), F.col(id_col).cast("string").alias("id"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    kept = sorted(k for k, n in sizes.items() if n * 1000 >= sum(sizes.values()))
+    languages = sorted(sizes)
+    large = {k: n for k, n in sizes.items() if n > most_rows}
+    if large:
+        shares = labelled.sparkSession.createDataFrame([(k, int((1 << 30) * most_rows / n)) for k, n in large.items()], "lang string, most long")
+        drawn = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1 << 30)) < F.coalesce("most", F.lit(1 << 30))
+        rows = rows.join(F.broadcast(shares), "lang", "left").where(drawn)
+    rows = rows.select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                if lang not in kept:
-                    continue
                 total = counts.setdefault(lang, np.zeros(1 << BUCKET_BITS, dtype=np.int64))
                 for _, lot in pieces(texts):
                     for buckets in ngram_buckets(lot)[0]:
@@ -85,10 +89,13 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
             yield pd.DataFrame({"lang": lang, "bucket": used, "n": total[used]})
 
     found = rows.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    table = np.ones((1 << BUCKET_BITS, len(kept)))
-    table[found["bucket"].to_numpy(dtype=int), [kept.index(k) for k in found["lang"]] or np.empty(0, dtype=int)] += found["n"]
-    prior = np.log(np.array([sizes[k] for k in kept], dtype=float) / max(1, sum(sizes[k] for k in kept)))
-    return LanguageModel(kept, prior, (np.log(table) - np.log(table.sum(axis=0))).astype(np.float32))
+    table = np.full((1 << BUCKET_BITS, len(languages)), -np.log(1 << BUCKET_BITS), dtype=np.float32)
+    for lang, seen in found.groupby("lang"):
+        counts = np.ones(1 << BUCKET_BITS)
+        counts[seen["bucket"].to_numpy(dtype=int)] += seen["n"].to_numpy()
+        table[:, languages.index(lang)] = np.log(counts) - np.log(counts.sum())
+    prior = np.log(np.array([sizes[k] for k in languages], dtype=float) / max(1, sum(sizes.values())))
+    return LanguageModel(languages, prior, table)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

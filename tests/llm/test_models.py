@@ -30,6 +30,17 @@ def test_language_of_unseen_texts(spark):
     assert (untaught["lang_pred"], untaught["score"]) == ("und", 0.0)
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up texts: two of 3,002 are in a language of its own."""
+    rng = random.Random(5)
+    rare = ["zhy", "wq", "dzo"]
+    rows = [(i, made_up(rng, SYLLABLES["aa" if i % 2 else "bb"], 20), "aa" if i % 2 else "bb") for i in range(3000)]
+    rows += [(3000 + i, made_up(rng, rare, 60), "dd") for i in range(2)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id int, text string, lang string"), most_rows=500)
+    assert model.languages == ["aa", "bb", "dd"]
+    assert model.predict([made_up(rng, rare, 30), made_up(rng, SYLLABLES["aa"], 30)])[0] == ["dd", "aa"]
+
+
 def test_toxicity_of_unseen_texts(spark, prose):
     """Insults are made-up words, some known only by how they begin."""
     rng = random.Random(4)
