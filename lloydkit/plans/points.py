@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lloydkit.functions.tiers import tier_of
 from lloydkit.operators import points as P
+from lloydkit.operators.layout import MAY_HOLD, coordinate, read_tiles, search_boxes, write_tiles
 from lloydkit.operators.lloyd import DEFAULT_MAX_ITER, FitOptions
 from lloydkit.operators.ordered import running_count
 from lloydkit.plans.clustering import (
@@ -92,6 +93,25 @@ def write_clean_points(points: DataFrame, path: str) -> None:
     points.write.mode("overwrite").partitionBy("dataset").parquet(path)
 
 
+def point_box_search(spark: SparkSession, base_dir: str, reach: float = 1.0, out_dir: str | None = None) -> DataFrame:
+    """Store the clean points so that near ones share files, then count those around each dataset's first point.
+
+    A box reaches ``reach`` from that point in the first two coordinates. ``files_read`` counts the
+    files that the box's bounds don't rule out. The table is written to ``out_dir``, by default a new folder.
+    """
+    path = out_dir or scratch_path(spark, "tiles")
+    clean = scratch_path(spark, "clean-points")
+    point_table_dedup(spark, base_dir).write.parquet(clean)
+    points = spark.read.parquet(clean)
+    tiles = write_tiles(points, path)
+    x, y = coordinate(0), coordinate(1)
+    boxes = points.where("ord = 0").select(
+        "dataset", (x - reach).alias("low_x"), (x + reach).alias("high_x"), (y - reach).alias("low_y"), (y + reach).alias("high_y"))
+    found = search_boxes(read_tiles(spark, path, points), tiles, boxes).groupBy("dataset").agg(F.count(F.lit(1)).alias("points"))
+    files = tiles.join(boxes, "dataset").groupBy("dataset").agg(F.count(F.lit(1)).alias("files_total"), F.count_if(F.expr(MAY_HOLD)).alias("files_read"))
+    return files.join(found, "dataset").select("dataset", "points", "files_total", "files_read")
+
+
 def feature_assembly_lineitem(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line items as a tall point table: [quantity, price, discount, tax] in float64, with validity."""
     li = read_table(spark, base_dir, "lineitem")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lloydkit.functions.tiers import tier_of
+from lloydkit.operators import run_times
 from lloydkit.operators import runs as R
 from lloydkit.operators import telemetry as T
 from lloydkit.operators.points import classify_points
@@ -17,6 +18,7 @@ from lloydkit.sources.results_csv import export_columns, shape_label, write_resu
 from lloydkit.plans.sql_fragments import (
     CLASSIFIED_POINTS_SQL, PARSED_NUMBER_SQL, RUN_SPEEDUP_SQL, SERIAL_BASELINE_SQL, TIER_SQL,
 )
+from lloydkit.session import scratch_path
 from lloydkit.sources.tables import read_if_present, read_table, table_path
 
 
@@ -135,6 +137,22 @@ def run_time_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.run_time_regressions(_results(spark, base_dir))
 
 
+def results_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median run time and success rate by algorithm, tier and thread count, with every subtotal."""
+    return run_times.results_subtotals(_results(spark, base_dir))
+
+
+def runtime_quantile_store(spark: SparkSession, base_dir: str, store_dir: str | None = None, periods: DataFrame | None = None) -> DataFrame:
+    """Run-time quantiles per month (or given period) and algorithm, from stored daily summaries alone.
+
+    The summaries of the days in ``run_results`` are written to ``store_dir``, by default a new
+    folder, where they replace those of the same days.
+    """
+    path = store_dir or scratch_path(spark, "run-times")
+    run_times.store_days(run_times.summarise_days(_results(spark, base_dir)), path)
+    return run_times.period_quantiles(read_if_present(spark, path, "algorithm STRING, runs BIGINT, sketch BINARY, day DATE"), periods)
+
+
 def results_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per results file: repeated, late, unparsable, non-positive, failed, unknown and odd rows."""
     return R.results_quality_report(_results(spark, base_dir), _catalog(spark, base_dir))
@@ -568,3 +586,12 @@ SELECT algorithm_version, dataset_file_name, threads_used, hardware_info, count(
        median(s) FILTER (WHERE age > 1) AS earlier_median_seconds, latest_seconds / earlier_median_seconds AS slowdown
 FROM n GROUP BY algorithm_version, dataset_file_name, threads_used, hardware_info
 """
+
+
+RESULTS_SUBTOTALS_SQL = f"""
+WITH runs AS (SELECT DISTINCT run_id, trim(algorithm_version) AS algorithm, {TIER_SQL.format(col="dataset_file_name")} AS tier, threads_used,
+                     coalesce(status = 'SUCCESS', false) AS ok, {PARSED_NUMBER_SQL.format(col="execution_time_seconds")} AS s FROM run_results)
+SELECT algorithm, tier, threads_used, grouping(algorithm) = 1 AS all_algorithms, grouping(tier) = 1 AS all_tiers, grouping(threads_used) = 1 AS all_threads,
+       count(*) AS runs, avg(CAST(ok AS INT)) AS success_rate, median(s) FILTER (WHERE ok AND s > 0) AS median_seconds
+FROM runs GROUP BY CUBE (algorithm, tier, threads_used) HAVING count(*) > 0
+"""
