@@ -8,7 +8,7 @@ from __future__ import annotations
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lloydkit.llm.content_sort import exact_copies
@@ -16,7 +16,10 @@ from lloydkit.llm.hashing import hash_sample
 from lloydkit.llm.html_text import extract_text
 from lloydkit.llm.importance import resample
 from lloydkit.llm.language import fit_language_model, identify_language
+from lloydkit.llm.lexical import rank_documents
+from lloydkit.llm.licences import find_licences
 from lloydkit.llm.mixing import mix_sources
+from lloydkit.llm.negatives import hard_negatives
 from lloydkit.llm.packing import pack_examples
 from lloydkit.llm.secret_scan import KINDS, of_kinds, scan_secrets, span_list
 from lloydkit.llm.simhash import simhash_groups
@@ -123,3 +126,40 @@ def document_selection(spark: SparkSession, base_dir: str, most_labels: int = 20
     good = hash_sample(_table(spark, base_dir, "labels").where("quality = 1").select("doc_id").distinct(), "doc_id", most_labels)
     marked = docs.join(F.broadcast(good.withColumn("good", F.lit(True))), "doc_id", "left")
     return resample(marked, F.col("good"), share=0.85).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents that share most with it."""
+    found = rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), k=50)
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+def embedding_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding.
+
+    The tables' vectors lie apart by label, so one in seven rows takes part under the next label:
+    that gives anchors neighbours of another label.
+    """
+    rows = _table(spark, base_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+#: The labels whose names are counted; others only add to these.
+COMMON_LICENCES = ("gpl", "apache", "cc-by", "mit")
+
+
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's licences: places of the common ones' names, all labels, and the best score."""
+    scanned = find_licences(_table(spark, base_dir, "documents"))
+    found = F.col("found")
+    common = F.filter(found, lambda x: (x["kind"] == "phrase") & x["label"].isin(*COMMON_LICENCES))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda x: x["label"]))), ",")
+
+    starts = F.transform(common, lambda x: x["first"])
+    return scanned.select(
+        F.col("id").alias("doc_id"), "n_words", F.size(common).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), listed(common).alias("base_labels"), listed(found).alias("labels"),
+        F.coalesce(F.array_max(F.transform(found, lambda x: x["score"])), F.lit(0.0)).alias("score"))
