@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -73,7 +74,7 @@ class DatasetFit:
     used: np.ndarray | None = None  # centroids used for the assignment of the last pass
     relocated: bool = True  # whether the last pass moved a centroid other than to a mean, or may have
     history: list[dict] = field(default_factory=list)
-    seconds: float = 0.0  # time of its own passes, had they run alone on the same workers
+    seconds: float = 0.0  # wall time of its passes; models fitted together share them
 
 
 # Size of one partition of the persisted points: each pass runs one task per partition, so
@@ -235,7 +236,6 @@ class PassStats:
     sse: float
     sums: list  # k x d exact sums as Python ints (units of 2**(E-92))
     sse_by_cluster: list[float] = field(default_factory=list)
-    work_seconds: float = 0.0  # summed over tasks
 
 
 def _stats_from_rows(rows: list, fits: dict[int, DatasetFit], e_coord: dict, e_sq: dict) -> dict[int, PassStats]:
@@ -259,8 +259,7 @@ def _stats_from_rows(rows: list, fits: dict[int, DatasetFit], e_coord: dict, e_s
                     t += vals.get((j, K.COORD_SLOT0 + i * d + dim), 0) << w
                 row.append(t)
             sums.append(row)
-        out[g] = PassStats(counts, moved, math.ldexp(float(sum(sse)), unit), sums, [math.ldexp(float(x), unit) for x in sse],
-                           vals.get((K.TIME_GROUP, 0), 0) / 1e9)
+        out[g] = PassStats(counts, moved, math.ldexp(float(sum(sse)), unit), sums, [math.ldexp(float(x), unit) for x in sse])
     return out
 
 
@@ -373,6 +372,7 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
             break
         if stop_after is not None and passes_run >= stop_after:
             break
+        began = time.perf_counter()
         payload = {}
         for g, f in active.items():
             p = {"C": f.centroids, "E": e[g], "Ep": ep[g], "ds": model_ds[g]}
@@ -393,6 +393,7 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
         if settled:
             counted = evaluate(spark, prepared, {g: active[g].used for g in settled}, {g: before[g] for g in settled},
                                {g: model_ds[g] for g in settled})
+        seconds = time.perf_counter() - began
         for g, f in active.items():
             st, new = stats[g], updated[g]
             diff = np.abs(new - f.centroids)
@@ -404,7 +405,6 @@ def fit(spark: SparkSession, prepared: PreparedPoints, seeds: dict[int, np.ndarr
             f.iterations += 1
             f.centroids = new
             f.sizes = [int(x) for x in st.counts]
-            seconds = st.work_seconds / prepared.workers(spark)
             f.seconds += seconds
             if options.stop == "shift":
                 stop = shift <= tol

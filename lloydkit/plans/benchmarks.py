@@ -2,9 +2,8 @@
 
 A run row gives the algorithm, dataset, tier, points, dimensions, k, parallelism, fit seconds
 (excluding loading and seeding), speedup against the latest serial baseline, throughput
-(points / seconds) and iterations. Several datasets fit in the same passes; the seconds of each
-are the time that tasks spent on its own points, divided by the tasks that ran at once, so they
-do not depend on what else was fitted.
+(points / seconds) and iterations. Datasets are fitted one after the other, so that the seconds are
+the wall time of each fit by itself.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from lloydkit.operators import runs as R
 from lloydkit.operators import seeding
 from lloydkit.operators.lloyd import FitOptions
 from lloydkit.operators.points import collect_dataset_info
-from lloydkit.plans.clustering import VARIANTS, blob_valid_points, embedding_points, fit_table, run_fit
+from lloydkit.plans.clustering import VARIANTS, blob_valid_points, embedding_points, fit_each_alone, fit_table, run_fit
 from lloydkit.session import scratch_path
 from lloydkit.sources.results_csv import MISSING, export_columns, read_results_csv, write_results_csv
 from lloydkit.sources.tables import read_table
@@ -41,9 +40,11 @@ ALGORITHM_OF = {
 THREAD_COUNTS = (1, 2, 4, 8)
 
 
-def _run_rows(run, algorithm: str, threads: int) -> list[tuple]:
-    return [(algorithm, f.info.name, f.info.n, f.info.d, f.info.k, threads, max(round(f.seconds, 6), 1e-6), int(f.iterations))
-            for f in run.fits.values()]
+def _run_rows(spark, valid: DataFrame, variant: str, algorithm: str, threads=(0,), infos=None) -> list[tuple]:
+    """One row for each dataset and number of tasks at once (0: as many as can run)."""
+    init, options = VARIANTS[variant]
+    return [(algorithm, f.info.name, f.info.n, f.info.d, f.info.k, n, round(seconds, 6), int(f.iterations))
+            for n, f, seconds in fit_each_alone(spark, valid, init, options, threads, infos)]
 
 
 def _finish(spark: SparkSession, rows: list[tuple], baselines: DataFrame | None) -> DataFrame:
@@ -86,24 +87,14 @@ def _record(rows: DataFrame, results_dir: str | None, replace: bool = False) ->
 def serial_benchmark(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
     """float64 first-k Lloyd (shift stop) on every catalog dataset: one 'Serial Baseline' row each.
     With ``results_dir`` the rows are appended to that results folder."""
-    run = run_fit(spark, _catalog_points(spark, base_dir), "first", FitOptions(stop="shift"), parallelism=1)
-    rows = _run_rows(run, ALGORITHM_OF["first_shift"], 1)
-    run.prepared.release()
+    rows = _run_rows(spark, _catalog_points(spark, base_dir), "first_shift", ALGORITHM_OF["first_shift"], (1,))
     return _record(_finish(spark, rows, None), results_dir)
 
 
 def _sweep(spark, base_dir, variant: str, algorithm: str, threads=THREAD_COUNTS, results_dir: str | None = None,
            baselines_dir: str | None = None, baselines: DataFrame | None = None) -> DataFrame:
-    """Fits with each number of tasks at once; the points are stored once for all of them."""
-    init, options = VARIANTS[variant]
-    valid = _catalog_points(spark, base_dir)
-    infos = collect_dataset_info(valid)
-    rows, stored = [], None
-    for p in sorted(threads, reverse=True):
-        run = run_fit(spark, valid, init, options, parallelism=p, infos=infos, prepared=stored and stored.limited(p))
-        stored = stored or run.prepared
-        rows.extend(_run_rows(run, algorithm, p))
-    stored.release()
+    """Fits with each number of tasks at once."""
+    rows = _run_rows(spark, _catalog_points(spark, base_dir), variant, algorithm, threads)
     if baselines is None:
         baselines = _baselines(spark, base_dir, baselines_dir)
     return _record(_finish(spark, rows, baselines), results_dir)
@@ -152,10 +143,7 @@ def framework_benchmark_suite(spark: SparkSession, base_dir: str, results_dir: s
     baselines = _baselines(spark, base_dir).persist()
     rows = []
     for variant in ("random_stable", "kmeanspp"):
-        init, options = VARIANTS[variant]
-        run = run_fit(spark, valid, init, options, parallelism=1, infos=infos)
-        rows.extend(_run_rows(run, ALGORITHM_OF[variant], 1))
-        run.prepared.release()
+        rows.extend(_run_rows(spark, valid, variant, ALGORITHM_OF[variant], (1,), infos))
     return _record(_finish(spark, rows, baselines), results_dir, replace=True)
 
 
@@ -211,10 +199,7 @@ def fit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     infos = collect_dataset_info(valid)
     rows = []
     for variant in ("first_shift", "first_stable", "random_stable", "kmeanspp"):
-        init, options = VARIANTS[variant]
-        run = run_fit(spark, valid, init, options, infos=infos)
-        rows.extend(_run_rows(run, ALGORITHM_OF[variant], run.prepared.workers(spark)))
-        run.prepared.release()
+        rows.extend(_run_rows(spark, valid, variant, ALGORITHM_OF[variant], infos=infos))
     df = spark.createDataFrame(rows, RUN_SCHEMA)
     return df.select(
         "algorithm_version", F.col("dataset_file_name"), "number_of_points", "dimensions", "number_of_clusters",
@@ -227,14 +212,8 @@ def partition_sweep_fit(spark: SparkSession, base_dir: str, parallelism=THREAD_C
     infos = collect_dataset_info(valid)
     top = sorted(infos, key=lambda i: (-i.n, i.name))[0]
     one = valid.filter(F.col("dataset") == top.name)
-    info = [i for i in collect_dataset_info(one)]
-    rows = []
-    for p in parallelism:
-        run = run_fit(spark, one, "first", FitOptions(stop="shift"), parallelism=p, infos=info)
-        (f,) = run.fits.values()
-        secs = float(f.seconds)
-        rows.append((p, int(f.iterations), [int(s) for s in f.sizes], secs, secs / f.iterations if f.iterations else None))
-        run.prepared.release()
+    rows = [(p, int(f.iterations), [int(s) for s in f.sizes], seconds, seconds / f.iterations)
+            for p, f, seconds in fit_each_alone(spark, one, "first", FitOptions(stop="shift"), parallelism, [top])]
     return spark.createDataFrame(rows, "parallelism INT, iterations INT, sizes ARRAY<BIGINT>, seconds DOUBLE, seconds_per_pass DOUBLE")
 
 

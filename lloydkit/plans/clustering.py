@@ -8,6 +8,7 @@ the small model tables they return are built from those statistics.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -135,6 +136,33 @@ def run_fit(spark: SparkSession, valid: DataFrame, init: str = "first", options:
     return FitRun(prepared, infos, seeds, ids, fits, time.perf_counter() - t0)
 
 
+def fit_each_alone(spark: SparkSession, valid: DataFrame, init: str, options: FitOptions, tasks: Iterable[int] = (0,),
+                   infos: list[DatasetInfo] | None = None) -> Iterator[tuple[int, lloyd.DatasetFit, float]]:
+    """Fits one dataset after the other, each with every number of ``tasks`` at once (0: as many as can run).
+
+    Yields the number of tasks, the fit and its wall seconds. A dataset is stored by itself first,
+    so the clock runs while Spark works on its passes and on nothing else. Results are those of a
+    fit of all datasets together.
+    """
+    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+    infos = collect_dataset_info(valid) if infos is None else infos
+    seeding.check_k(infos)
+    together = PreparedPoints(valid, infos)
+    if init == "kmeans++":
+        together = lloyd.prepare_points(spark, seeding.with_seed_hash(valid, 42), infos, None, ("h",))
+    seeds, _ = seed_arrays(spark, valid, together, init)
+    for info in infos:
+        stored = lloyd.prepare_points(spark, valid.filter(F.col("dataset") == info.name), [info], max(tasks) or None)
+        for n in tasks:
+            own = stored.limited(n) if n else stored
+            began = time.perf_counter()
+            fitted = lloyd.fit(spark, own, {info.index: seeds[info.index]}, options)[info.index]
+            yield n or own.workers(spark), fitted, time.perf_counter() - began
+        stored.release()
+    together.release()
+    valid.unpersist()
+
+
 def fit_table(spark: SparkSession, run: FitRun) -> DataFrame:
     """One row per dataset and cluster: final centroid, last-pass size, iterations, convergence."""
     rows = []
@@ -279,14 +307,13 @@ def fit_assignment_table(spark: SparkSession, base_dir: str, out_dir: str | None
 def fit_pass_timings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seconds, reassigned points and centroid shift of every pass of the shift-stop fit, per dataset.
 
-    The seconds are the time that tasks spent on the dataset's own points, divided by the tasks
-    that ran at once. Shifts within the fit's tolerance are 0.
+    Every dataset is fitted by itself, so a pass takes what it takes for that dataset alone.
+    Shifts within the fit's tolerance are 0.
     """
     options = FitOptions(stop="shift", track_reassigned=True)
-    run = run_fit(spark, blob_valid_points(spark, base_dir), "first", options)
-    run.prepared.release()
+    fits = [f for _, f, _ in fit_each_alone(spark, blob_valid_points(spark, base_dir), "first", options)]
     rows = [(f.info.name, h["pass"], float(h["seconds"]), h["reassigned"], h["max_shift"] if h["max_shift"] > options.tolerance() else 0.0)
-            for f in run.fits.values() for h in f.history]
+            for f in fits for h in f.history]
     return spark.createDataFrame(rows, "dataset STRING, pass INT, seconds DOUBLE, reassigned BIGINT, max_shift DOUBLE")
 
 

@@ -5,7 +5,7 @@ Each job takes ``(spark, base_dir)`` with the Parquet tables in ``base_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lloydkit.functions.tiers import tier_of
@@ -168,9 +168,8 @@ def point_file_export_roundtrip(spark: SparkSession, base_dir: str, dataset: str
                                 out_dir: str | None = None) -> DataFrame:
     """Write one dataset's valid points as a wide CSV point file and read it back with the loader.
 
-    The file is a folder of part files in row order, each with the header; read back, data
-    lines are numbered as in the concatenated file (header on line 1). ``dataset`` defaults to
-    the dataset with the most valid points.
+    The file is a folder of parts with one header in all; lines are numbered across parts, the
+    header being line 1. ``dataset`` defaults to the dataset with the most valid points.
     """
     valid = blob_valid_points(spark, base_dir)
     name = dataset or largest_dataset(valid)
@@ -178,13 +177,7 @@ def point_file_export_roundtrip(spark: SparkSession, base_dir: str, dataset: str
     d = one.select(F.max("d")).first()[0]
     path = out_dir or scratch_path(spark, "point-file")
     C.write_points_csv(one, path, d)
-    lines = C.read_lines(spark, path)
-    loaded = C.load_points(lines)
-    per_file = loaded.groupBy("file_name").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0))).select("file_name", "before")
-    return loaded.join(offsets, "file_name").select(
-        (F.col("before") + F.col("line_no")).alias("line_no"), "features", "label")
+    return C.load_points(C.read_parts(spark, path)).select("line_no", "features", "label")
 
 
 def blob_dataset_generation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -112,16 +112,26 @@ def profile_files(lines: DataFrame, default_k: int = 5, requested_k: int = 0) ->
         k.alias("k"), (F.col("file_reason").isNull() & (n >= 1) & (k <= n)).alias("ok"))
 
 
-def write_points_csv(points: DataFrame, path: str, d: int, order: str = "row_no") -> None:
-    """Write points as wide CSV ``x1..xd,label`` with a header and no index, in ``order``.
+def write_points_csv(points: DataFrame, path: str, d: int, order: tuple[str, ...] = ("row_no", "point_id")) -> None:
+    """Write points as a wide CSV file ``x1..xd,label`` in ``order``, as a folder of parts.
 
-    A global sort makes part file i hold rows before those of part file i+1, so the folder
-    read in file-name order is the point file in order. Each part file carries the header.
+    A global sort makes each part hold the rows before those of the next one, and the header, which
+    sorts first, stands in the first part only: joined in order, the parts are one valid point file.
     """
-    cols = [F.col("features")[i].alias(f"x{i + 1}") for i in range(d)] + [F.col("label")]
-    (points.orderBy(order).select(*cols).write.mode("error")
-     .option("header", "true").option("nullValue", "").option("emptyValue", "")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    fields = [F.col("features")[i].cast("string") for i in range(d)] + [F.coalesce(F.col("label").cast("string"), F.lit(""))]
+    rows = points.select(F.lit(1).alias("_part"), *order, F.concat_ws(",", *fields).alias("value"))
+    names = ",".join([f"x{i + 1}" for i in range(d)] + ["label"])
+    header = points.sparkSession.createDataFrame([(0, names)], "_part INT, value STRING")
+    rows.unionByName(header, allowMissingColumns=True).orderBy("_part", *order).select("value").write.mode("error").text(path)
+
+
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The parts of a folder as one file: ``(file_name, line_no, line)`` with lines numbered across parts."""
+    lines = read_lines(spark, path)
+    part = F.regexp_extract("file_name", r"part-([0-9]+)", 1).cast("long")
+    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_c"))
+    before = counts.select("file_name", (F.sum("_c").over(Window.orderBy(part)) - F.col("_c")).alias("_before"))
+    return lines.join(before, "file_name").select(F.lit(path).alias("file_name"), (F.col("_before") + F.col("line_no")).alias("line_no"), "line")
 
 
 def read_lines(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:

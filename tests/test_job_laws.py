@@ -1,6 +1,7 @@
 """Laws of jobs whose rows cannot be stated exactly: times, random starts, samples and quantiles."""
 
 import os
+import time
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lloydkit.operators import kernel as K
+from lloydkit.operators import lloyd
 from lloydkit.plans import benchmarks, clustering, estimates, points
 from lloydkit.sources.tables import read_table
 
@@ -155,6 +157,20 @@ def test_pass_timings_follow_the_fit(spark, small, sizes):
         assert [p for p, r in rows.items() if r["max_shift"] == 0] == ([len(rows)] if fits[dataset]["converged"] else [])
 
 
+def test_a_slow_fit_changes_no_other_fits_time(spark, small, monkeypatch):
+    fit, slow = lloyd.fit, "single_blob.csv"
+
+    def delayed(session, prepared, *args, **kwargs):
+        time.sleep(5 if prepared.infos[0].name == slow else 0)
+        return fit(session, prepared, *args, **kwargs)
+
+    monkeypatch.setattr(lloyd, "fit", delayed)
+    began = time.perf_counter()
+    seconds = {r["dataset_file_name"]: r["execution_time_seconds"] for r in benchmarks.serial_benchmark(spark, small).collect()}
+    assert seconds.pop(slow) > 5 > max(seconds.values()) > min(seconds.values()) > 0.01
+    assert sum(seconds.values()) + 5 < time.perf_counter() - began
+
+
 def test_campaign_measures_its_own_baseline(spark, small, sizes):
     rows = benchmarks.benchmark_campaign(spark, small).collect()
     assert len({(r["algorithm_version"], r["dataset_file_name"], r["threads_used"]) for r in rows}) == len(rows) == 11 * len(sizes)

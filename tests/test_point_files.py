@@ -65,14 +65,16 @@ def test_profile(spark):
 
 
 def test_wide_csv_round_trip_keeps_values_and_order(spark, scratch):
-    rows = [("ds", i, 1000 - i, [float(i) * 0.1, -0.0 if i == 3 else 1.0 / (i + 1)], None if i % 4 == 0 else i % 3)
+    rows = [("ds", i, (1000 - i) // 2, [float(i) * 0.1, -0.0 if i == 3 else 1.0 / (i + 1)], None if i % 4 == 0 else i % 3)
             for i in range(200)]
     pts = spark.createDataFrame(rows, "dataset STRING, point_id BIGINT, row_no BIGINT, features ARRAY<DOUBLE>, label INT")
     path = scratch + "/points"
     C.write_points_csv(pts.repartition(5), path, 2)
-    back = C.load_points(C.read_lines(spark, path)).collect()
-    ordered = sorted(back, key=lambda r: (r["file_name"], r["line_no"]))
-    expected = sorted(rows, key=lambda r: r[2])
+    lines = C.read_parts(spark, path).orderBy("line_no").collect()
+    assert [r["line_no"] for r in lines] == list(range(1, len(rows) + 2))
+    assert [r["line_no"] for r in lines if r["line"].startswith("x1,x2,label")] == [1]
+    ordered = C.load_points(C.read_parts(spark, path)).orderBy("line_no").collect()
+    expected = sorted(rows, key=lambda r: (r[2], r[1]))
     assert len(ordered) == len(expected)
     for got, exp in zip(ordered, expected):
         assert got["features"] == exp[3] or (exp[1] == 3 and got["features"][1] == 0.0)
