@@ -22,9 +22,12 @@ HEX_BITS, MIXED_BITS = 3.0, 3.7
 #: Candidates that are no secrets: no digit or no letter, counters and alphabets, placeholders, words with dashes.
 ALLOWED = (
     r"^[^0-9]*$|^[^A-Za-z]*$|(?i)0123456789|abcdefgh|example|placeholder|your[_-]|x{6}"
-    r"|^[a-z0-9]{1,12}([-_/=+][a-z0-9]{0,12})+$"
+    r"|^[a-z0-9]{1,12}+(?:[-_/=+][a-z0-9]{0,12}+)++$"
 )
 
+#: Matches whose places are added up in one array.
+LOT = 256
+
 _FOUND = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -32,7 +35,8 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches of ``pattern``, leftmost first: start and end in code points, and the text of ``group``.
 
     What lies between the matches and the matches themselves make up the text, so adding up
-    their lengths gives the places.
+    their lengths gives the places. This is done in lots of ``LOT`` matches, each from where the
+    one before it ended: an array that grows match by match would take quadratic time.
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"),
@@ -46,8 +50,18 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
         return F.when(part["whole"].isNull(), state).otherwise(
             F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).cast(_FOUND).alias("found")))
 
-    walked = F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("found")), step)
-    return F.when(text.rlike(pattern), walked["found"]).otherwise(nothing)
+    def lots(parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / LOT).cast("int")), lambda i: F.slice(parts, i * LOT + 1, LOT))
+
+    def ends(lot: Column) -> Column:
+        return F.aggregate(lot, F.lit(0), lambda n, part: n + F.length(part["gap"]) + F.coalesce(F.length(part["whole"]), F.lit(0)))
+
+    def with_starts(lots: Column) -> Column:
+        starts = F.aggregate(lots, F.array(F.lit(0)), lambda a, lot: F.concat(a, F.array(F.element_at(a, -1) + ends(lot))))
+        return bound(starts, lambda at: F.flatten(F.transform(lots, lambda lot, i: F.aggregate(
+            lot, F.struct(F.get(at, i).alias("at"), nothing.alias("found")), step)["found"])))
+
+    return F.when(text.rlike(pattern), bound(bound(parts, lots), with_starts)).otherwise(nothing)
 
 
 def entropy_span(value: Column) -> Column:
