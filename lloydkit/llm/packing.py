@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,18 +33,31 @@ PIECES = ("id string, start long, length long, token_ids array<int>, doc_tokens
           "loss_tokens long")
 
 
+whole_encoder = functools.cache(tokenizers.Tokenizer.from_file)
+
+
 @functools.cache
 def encoder(path: str | None = None) -> Callable[[str], np.ndarray]:
     """Encodes text with the byte-level vocabulary at ``path``, a file of ranks.
 
     By default the file is ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names
     on each machine. The ids are those of the same vocabulary's ``tokenizers`` file, in a fifth of
-    the time.
+    the time. That file, of the same name with the ending ``json``, encodes texts that the faster
+    reader refuses, as with a million spaces in a row.
     """
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=RESERVED)
-    return lambda text: np.array(encoding.encode(text, allowed_special="all"), dtype=np.int32)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            ids = encoding.encode(text, allowed_special="all")
+        except ValueError:
+            ids = whole_encoder(os.path.splitext(path)[0] + ".json").encode(text, add_special_tokens=False).ids
+        return np.array(ids, dtype=np.int32)
+
+    return encode
 
 
 class Packer:
