@@ -14,7 +14,7 @@ from lloydkit.session import ship_package
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|noscript|template|textarea|iframe|(?:style|title)(?![^>]*/>))\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attrs>(?:[^\"'>]++|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attrs>(?:[^=>]++|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*+)?+)*+)>"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"(class|id|role|itemprop|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
@@ -58,7 +58,7 @@ def is_beside(name: str) -> bool:
 class Element:
     """An element of the page: its place in the tree, its text so far and its points."""
 
-    __slots__ = ("tag", "parent", "beside", "article", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "beside", "article", "link", "foreign", "points", "length", "linked", "scored", "inside", "part")
 
     def __init__(self, tag: str, parent: Element | None, attrs: str = "") -> None:
         names: list[str] = []
@@ -71,25 +71,23 @@ class Element:
                 names += value.split()
         self.tag, self.parent = tag, parent
         self.article = tag in ("article", "main") or any(ARTICLE.match(w) for name in names for w in re.split(r"[^a-z0-9]+", name))
-        marked = tag not in ("html", "body", "article", "main") and any(map(is_beside, names))
+        # A class like category-promo says little about an element whose other class is post.
+        named = any(map(BESIDE.match, names)) or not any(map(ARTICLE.match, names))
+        marked = tag not in ("html", "body", "article", "main") and named and any(map(is_beside, names))
         self.beside = (parent is not None and parent.beside) or hidden or tag in ASIDES or tag in UNSEEN or marked
-        self.points, self.length, self.linked = 0.0, 0, 0
+        self.link = tag == "a" or (parent is not None and parent.link)
+        self.foreign = tag in FOREIGN or (parent is not None and parent.foreign)
+        self.points, self.length, self.linked, self.scored = 0.0, 0, 0, False
 
-    def within(self, other: Element) -> bool:
-        """Whether this element is ``other`` or lies in it."""
-        at: Element | None = self
-        while at is not None and at is not other:
-            at = at.parent
-        return at is other
 
-
-def text_blocks(page: str) -> list[tuple[Element, str, int]]:
-    """The page's blocks of text in order: the element around each, its text, its characters in links.
+def text_blocks(page: str) -> tuple[list[tuple[Element, str, int]], list[Element]]:
+    """The page's blocks of text in order (the element around each, its text, its characters in
+    links), and all elements, parents before their children.
 
     Elements that the page leaves open are closed where their parents or successors demand it.
     """
     root = Element("html", None)
-    stack, blocks = [root], []
+    stack, blocks, elements = [root], [], [root]
     run: list[str] = []
     linked = at = 0
 
@@ -111,13 +109,13 @@ def text_blocks(page: str) -> list[tuple[Element, str, int]]:
                 return
 
     def is_foreign(tag: str) -> bool:
-        return tag in FOREIGN or (tag not in BLOCKS and any(e.tag in FOREIGN for e in stack))
+        return tag in FOREIGN or (tag not in BLOCKS and stack[-1].foreign)
 
     def add(text: str) -> None:
         nonlocal linked
         if text and not stack[-1].beside:
             run.append(text)
-            if any(e.tag == "a" for e in stack[-4:]):
+            if stack[-1].link:
                 linked += len(text.strip())
 
     for m in _MARKUP.finditer(page, 0, page.rfind(">") + 1):
@@ -140,9 +138,10 @@ def text_blocks(page: str) -> list[tuple[Element, str, int]]:
             if tag in ENDS:
                 close(*ENDS[tag])
             stack.append(Element(tag, stack[-1], m["attrs"]))
+            elements.append(stack[-1])
     add(page[at:])
     close_block()
-    return blocks
+    return blocks, elements
 
 
 def main_text(page: str | None) -> str:
@@ -153,37 +152,35 @@ def main_text(page: str | None) -> str:
     taken, or the marked article around it, with all of its text; and so are its siblings, if they
     are marked too or not mostly links. Menus, notices, adverts, comments and the like are left out throughout.
     """
-    blocks = text_blocks(page or "")
-    scored: dict[int, Element] = {}
+    blocks, elements = text_blocks(page or "")
     for owner, text, linked in blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         at = owner if owner.tag in CONTAINERS else owner.parent
-        share = 1.0
-        while at is not None:
-            at.points += points * share
-            scored[id(at)] = at
-            at, share = at.parent, share / 2
-        at = owner
-        while at is not None:
-            at.length, at.linked, at = at.length + len(text), at.linked + linked, at.parent
+        if at is not None:
+            at.points += (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+            at.scored = True
+        owner.length, owner.linked = owner.length + len(text), owner.linked + linked
+    for e in reversed(elements[1:]):
+        e.parent.points += e.points / 2
+        e.parent.scored |= e.scored
+        e.parent.length, e.parent.linked = e.parent.length + e.length, e.parent.linked + e.linked
+    scored = [e for e in elements if e.scored]
     if not scored:
         return " ".join(text for _, text, _ in blocks)
-    best = max(scored.values(), key=lambda e: e.points)
+    best = max(scored, key=lambda e: e.points)
     at = best
     while at is not None:
         if at.article:
             best = at
         at = at.parent
     around = best if best.parent is None or best.parent.tag == "html" else best.parent
+    for e in elements:
+        # The child of ``around`` that an element lies in, if any.
+        e.inside = e is best or (e.parent is not None and e.parent.inside)
+        e.part = e if e.parent is around else e.parent and e.parent.part
 
     def kept(owner: Element) -> bool:
-        if owner.within(best):
-            return True
-        if not owner.within(around) or owner is around:
-            return owner is around
-        while owner.parent is not around:
-            owner = owner.parent
-        return owner.article or owner.linked * 2 < owner.length
+        part = owner.part
+        return owner.inside or owner is around or (part is not None and (part.article or part.linked * 2 < part.length))
 
     return " ".join(text for owner, text, _ in blocks if kept(owner))
 
