@@ -10,6 +10,8 @@ from lloydkit.llm.storage import saved
 
 #: Ids that share a block: what a window holds at once.
 BLOCK_BITS = 10
+#: Characters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese): each is a word.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\x{20000}-\x{3FFFF}]"
 
 
 def syncmers(text: Column) -> Column:
@@ -30,7 +32,8 @@ def syncmers(text: Column) -> Column:
     def pairs(words: Column) -> Column:
         return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
 
-    hashes = F.transform(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
+    apart = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    hashes = F.transform(F.split(apart, r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
     return bound(bound(hashes, pairs), choose)
 
 
