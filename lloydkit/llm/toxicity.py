@@ -17,6 +17,8 @@ from lloydkit.session import ship_package
 #: Lengths in bytes of the word beginnings that patterns ask for.
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
 MOST_VOTERS = 512
+#: Toxic texts that a pattern must be found in, however many there are.
+LEAST_TEXTS = 3
 #: Least share of toxic texts that the annotator is taken to have marked.
 ANNOTATED = 0.95
 
@@ -127,8 +129,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
                        label_col: str = "toxic", most_rows: int = 20_000) -> ToxicityModel:
     """Learns from about ``most_rows`` labelled documents, whole texts.
 
-    The voters are words and word beginnings that at least three, and one in a hundred, of the
-    texts marked as toxic have, and far more of them than chance would give. A label model turns
+    The voters are words and word beginnings that at least ``LEAST_TEXTS`` of the texts marked as
+    toxic have, and far more of them than chance would give; the ``MOST_VOTERS`` clearest vote. A label model turns
     their votes and the marks into posterior labels, and a linear classifier is trained on these.
     Labels other than 0 and 1 and labels without a document are left out. Without any toxic
     label, every text scores 0.
@@ -144,7 +146,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     if not n_toxic:
         return nothing
 
-    often = _frequencies(rows.where("mark = 1")).where(F.col("n") >= max(3, n_toxic / 100)).toPandas()
+    often = _frequencies(rows.where("mark = 1")).where(F.col("n") >= LEAST_TEXTS).toPandas()
     often["pattern"] = often["pattern"].to_numpy().view(np.uint64)
     often = often.sort_values("pattern")
     known = often["pattern"].to_numpy()
