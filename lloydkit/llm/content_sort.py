@@ -121,9 +121,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """``docs`` with one row for each distinct normalised text; rows without an id all stay."""
+    """``docs`` with one row for each distinct normalised text.
+
+    A row goes by its id and text, so another text under the same id stays. Rows without an id stay
+    beside those with one, once for each text.
+    """
     copies = exact_copies(docs, id_col, text_col, keep)
-    gone = copies.where("not kept and id is not null").select(F.col("id").alias(id_col)).distinct()
     mark = "__text_digest"
-    once = docs.join(gone, id_col, "left_anti").withColumn(mark, F.sha2(normalised(F.col(text_col)), 256))
+    gone = copies.where("not kept and id is not null").select(F.col("id").alias(id_col), F.col("text_sha256").alias(mark)).distinct()
+    once = docs.withColumn(mark, F.sha2(normalised(F.col(text_col)), 256)).join(gone, [id_col, mark], "left_anti")
     return once.dropDuplicates([id_col, mark]).select(*docs.columns)

@@ -167,8 +167,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        radius: int = 4) -> DataFrame:
     """``docs`` without near duplicates: of every group, the row with the smallest id stays.
 
-    Rows that repeat this id stay with it, and so do rows without an id.
+    Rows that repeat this id stay with it, whatever group their own texts are in, and so do rows
+    without an id.
     """
     groups = simhash_groups(docs, id_col, text_col, words, radius)
-    gone = groups.where("id > component_id").select(F.col("id").alias(id_col)).distinct()
+    gone = groups.groupBy("id").agg(F.max(F.col("id") == F.col("component_id")).alias("stays")).where("not stays").select(F.col("id").alias(id_col))
     return docs.join(gone, id_col, "left_anti")
