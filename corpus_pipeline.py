@@ -35,10 +35,13 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeats documents of small sources, up to 1.5 times on average, in the order of the mixture."""
+    """Repeats documents of small sources, up to 1.5 times on average, in the order of the mixture.
+
+    The files that the result is written to follow each other in that order.
+    """
     rows = docs.select(F.struct("*").alias("row"))
     mixed = mix_sources(rows, "row.doc_id", "row.source", "row.text", max_epochs=1.5)
-    return mixed.repartition(F.floor(F.col("position") * 4096)).sortWithinPartitions("position").select("row.*")
+    return mixed.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
