@@ -17,6 +17,7 @@ from lloydkit.operators import runs as R
 from lloydkit.operators import seeding
 from lloydkit.operators.lloyd import FitOptions
 from lloydkit.operators.points import collect_dataset_info
+from lloydkit.operators.usage import UsageMeter
 from lloydkit.plans.clustering import VARIANTS, blob_valid_points, embedding_points, fit_each_alone, fit_table, run_fit
 from lloydkit.session import scratch_path
 from lloydkit.sources.results_csv import MISSING, export_columns, read_results_csv, write_results_csv
@@ -47,9 +48,9 @@ def _run_rows(spark, valid: DataFrame, variant: str, algorithm: str, threads=(0,
             for n, f, seconds in fit_each_alone(spark, valid, init, options, threads, infos)]
 
 
-def _finish(spark: SparkSession, rows: list[tuple], baselines: DataFrame | None) -> DataFrame:
-    """Run rows with tier, speedup, throughput and status."""
-    df = spark.createDataFrame(rows, RUN_SCHEMA).withColumn("seconds", F.col("execution_time_seconds"))
+def _finish(spark: SparkSession, rows: list[tuple], baselines: DataFrame | None, measured: tuple[str, ...] = ()) -> DataFrame:
+    """Run rows with tier, speedup, throughput and status. ``measured`` names further numbers at their end."""
+    df = spark.createDataFrame(rows, RUN_SCHEMA + "".join(f", {c} DOUBLE" for c in measured)).withColumn("seconds", F.col("execution_time_seconds"))
     if baselines is None:
         df = df.withColumn("speedup", F.lit(None).cast("double"))
     else:
@@ -58,7 +59,7 @@ def _finish(spark: SparkSession, rows: list[tuple], baselines: DataFrame | None)
         "algorithm_version", "dataset_file_name", tier_of(F.col("dataset_file_name")).alias("dataset_tier"),
         "number_of_points", "dimensions", "number_of_clusters", "threads_used", "execution_time_seconds", "speedup",
         R.throughput(F.col("number_of_points"), F.col("seconds")).alias("throughput_points_per_second"),
-        "convergence_iterations", F.lit(R.SUCCESS).alias("status"))
+        "convergence_iterations", F.lit(R.SUCCESS).alias("status"), *measured)
 
 
 def _catalog_points(spark, base_dir):
@@ -172,14 +173,15 @@ def benchmark_campaign(spark: SparkSession, base_dir: str, results_dir: str | No
 
 
 def _as_typed(rows: DataFrame) -> DataFrame:
-    """Run rows widened to the typed results columns (fields a fit does not measure are NULL)."""
+    """Run rows widened to the typed results columns (fields that were not measured are NULL)."""
     typed = rows
     for c in ["power_metrics_status", "dataset_dimensions"]:
         typed = typed.withColumn(c, F.lit(None).cast("string"))
     typed = typed.withColumn("hardware_info", F.lit(MISSING))
     for c in ["memory_usage_mb", "cpu_power_w", "package_power_w", "package_energy_j", "cpu_utilization_percent",
               "instructions_per_cycle"]:
-        typed = typed.withColumn(c, F.lit(None).cast("double"))
+        if c not in rows.columns:
+            typed = typed.withColumn(c, F.lit(None).cast("double"))
     return typed
 
 
@@ -206,6 +208,27 @@ def fit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         "threads_used", "execution_time_seconds", "convergence_iterations", F.lit(R.SUCCESS).alias("status"))
 
 
+def benchmark_resource_usage(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    """What every fit of every variant cost: wall time, CPU time of all processes, CPU share and peak memory.
+
+    The rows are appended to the results folder ``results_dir``, by default a new one under the
+    checkpoint folder.
+    """
+    valid = _catalog_points(spark, base_dir).persist()
+    infos = collect_dataset_info(valid)
+    meter = UsageMeter(spark)
+    rows = []
+    for variant in ("first_shift", "first_stable", "random_stable", "kmeanspp"):
+        init, options = VARIANTS[variant]
+        for n, f, seconds in fit_each_alone(spark, valid, init, options, infos=infos, meter=meter):
+            rows.append((ALGORITHM_OF[variant], f.info.name, f.info.n, f.info.d, f.info.k, n, seconds, int(f.iterations),
+                         meter.cpu_seconds, 100 * meter.cpu_seconds / seconds, meter.memory_mb))
+    runs = _finish(spark, rows, None, ("cpu_seconds", "cpu_utilization_percent", "memory_usage_mb"))
+    append_results(runs, results_dir or scratch_path(spark, "usage"))
+    return runs.select("algorithm_version", "dataset_file_name", "number_of_points", "convergence_iterations",
+                       "execution_time_seconds", "cpu_seconds", "cpu_utilization_percent", "memory_usage_mb")
+
+
 def partition_sweep_fit(spark: SparkSession, base_dir: str, parallelism=THREAD_COUNTS) -> DataFrame:
     """The largest catalog dataset fitted at 1, 2, 4 and 8 way parallelism: time per pass."""
     valid = _catalog_points(spark, base_dir)

@@ -23,6 +23,7 @@ from lloydkit.operators import seeding
 from lloydkit.operators.lloyd import FitOptions, PreparedPoints
 from lloydkit.operators.ordered import exact_rank_values
 from lloydkit.operators.points import DatasetInfo, collect_dataset_info, valid_points
+from lloydkit.operators.usage import UsageMeter
 from lloydkit.plans.sql_fragments import FIRST_K_SEEDS_SQL, SEED_DISTANCES_SQL, VALID_POINTS_SQL
 from lloydkit.session import scratch_path
 from lloydkit.sources.tables import read_table
@@ -137,12 +138,13 @@ def run_fit(spark: SparkSession, valid: DataFrame, init: str = "first", options:
 
 
 def fit_each_alone(spark: SparkSession, valid: DataFrame, init: str, options: FitOptions, tasks: Iterable[int] = (0,),
-                   infos: list[DatasetInfo] | None = None) -> Iterator[tuple[int, lloyd.DatasetFit, float]]:
+                   infos: list[DatasetInfo] | None = None,
+                   meter: UsageMeter | None = None) -> Iterator[tuple[int, lloyd.DatasetFit, float]]:
     """Fits one dataset after the other, each with every number of ``tasks`` at once (0: as many as can run).
 
     Yields the number of tasks, the fit and its wall seconds. A dataset is stored by itself first,
     so the clock runs while Spark works on its passes and on nothing else. Results are those of a
-    fit of all datasets together.
+    fit of all datasets together. A ``meter`` holds the CPU time and memory of the fit just yielded.
     """
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
     infos = collect_dataset_info(valid) if infos is None else infos
@@ -152,12 +154,19 @@ def fit_each_alone(spark: SparkSession, valid: DataFrame, init: str, options: Fi
         together = lloyd.prepare_points(spark, seeding.with_seed_hash(valid, 42), infos, None, ("h",))
     seeds, _ = seed_arrays(spark, valid, together, init)
     for info in infos:
+        if meter:
+            meter.loading()
         stored = lloyd.prepare_points(spark, valid.filter(F.col("dataset") == info.name), [info], max(tasks) or None)
         for n in tasks:
             own = stored.limited(n) if n else stored
+            if meter:
+                meter.started()
             began = time.perf_counter()
             fitted = lloyd.fit(spark, own, {info.index: seeds[info.index]}, options)[info.index]
-            yield n or own.workers(spark), fitted, time.perf_counter() - began
+            seconds = time.perf_counter() - began
+            if meter:
+                meter.stopped()
+            yield n or own.workers(spark), fitted, seconds
         stored.release()
     together.release()
     valid.unpersist()
