@@ -4,9 +4,12 @@
     spark.read.format("sampler_logs").load(folder)
     spark.readStream.format("sampler_logs").load(folder)
 
+The format ``log_lines`` reads the same files line by line.
+
 Each run's log is a text file in a folder ``run_id=<run>``. A file is read in pieces of
-``piece_bytes`` (64 MB unless the option says otherwise), by as many tasks. A sample belongs to the
-piece that its header starts in, so where a file is divided changes nothing.
+``piece_bytes`` (64 MB unless the option says otherwise), by as many tasks, and a task reads small
+files up to that size together. A sample belongs to the piece that its header starts in, so where a
+file is divided changes nothing.
 """
 
 from __future__ import annotations
@@ -17,8 +20,10 @@ import re
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
@@ -31,7 +36,11 @@ SCHEMA = (
     "run_id STRING, byte_offset BIGINT, sampled_at TIMESTAMP, elapsed_ms DOUBLE, cpu_w DOUBLE, gpu_w DOUBLE, package_w DOUBLE, "
     "tasks ARRAY<STRUCT<name: STRING, pid: BIGINT, cpu_ms: DOUBLE, instructions: DOUBLE, cycles: DOUBLE>>"
 )
+LINE_SCHEMA = "run_id STRING, byte_offset BIGINT, line STRING"
 PIECE_BYTES = 64 << 20
+#: What opening a file counts for, in bytes, when small files are put together for one task.
+OPEN_BYTES = 4096
+BATCH_BYTES = 1 << 20
 RUN = "run_id="
 #: The folder name that stands for a missing value in partitioned tables.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -43,7 +52,7 @@ _DECIMAL, _INTEGER = re.compile(DECIMAL_PATTERN), re.compile(INTEGER_PATTERN)
 
 
 @dataclass
-class Piece(InputPartition):
+class Piece:
     """The samples whose headers start in ``[start, end)`` of a run's log."""
 
     run: str | None
@@ -52,6 +61,13 @@ class Piece(InputPartition):
     end: int
 
 
+@dataclass
+class Share(InputPartition):
+    """The pieces that one task reads."""
+
+    pieces: list[Piece]
+
+
 def _header(line: str) -> tuple[datetime.datetime | None, float | None]:
     found = _HEADER.match(line)
     if not found:
@@ -116,6 +132,34 @@ def read_piece(piece: Piece) -> Iterator[tuple]:
             yield parse_sample(piece.run, offset, lines)
 
 
+def read_lines(pieces: list[Piece]) -> Iterator[pa.RecordBatch]:
+    """The lines that start in the pieces, as rows of ``LINE_SCHEMA`` in batches of about a megabyte."""
+    runs, offsets, lines, size = [], [], [], 0
+    for piece in pieces:
+        store, path = fs.FileSystem.from_uri(piece.path)
+        with io.BufferedReader(store.open_input_file(path), 1 << 16) as file:
+            at = max(0, piece.start - 1)
+            file.seek(at)
+            if piece.start:
+                at += len(file.readline())
+            while at < piece.end and (raw := file.readline()):
+                runs.append(piece.run)
+                offsets.append(at)
+                lines.append(raw.removesuffix(b"\n").decode("utf-8", "replace"))
+                at += len(raw)
+                size += len(raw) + 16
+                if size >= BATCH_BYTES:
+                    yield _line_batch(runs, offsets, lines)
+                    runs, offsets, lines, size = [], [], [], 0
+    if lines:
+        yield _line_batch(runs, offsets, lines)
+
+
+def _line_batch(runs: list, offsets: list, lines: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(runs, pa.string()), pa.array(offsets, pa.int64()), pa.array(lines, pa.string())],
+                                      names=["run_id", "byte_offset", "line"])
+
+
 class Logs:
     """The log files of a folder."""
 
@@ -137,16 +181,33 @@ class Logs:
                 found.append(Piece(None if run == NO_VALUE else run, scheme + info.path, start, min(start + self.piece_bytes, info.size)))
         return found
 
+    def shares(self, after: int = -1, until: int | None = None) -> list[Share]:
+        """The same pieces, put together up to ``piece_bytes`` for each task; one empty share if there are none."""
+        shares, size = [Share([])], 0
+        for piece in self.pieces(after, until):
+            cost = piece.end - piece.start + OPEN_BYTES
+            if shares[-1].pieces and size + cost > self.piece_bytes:
+                shares.append(Share([]))
+                size = 0
+            shares[-1].pieces.append(piece)
+            size += cost
+        return shares
+
 
 class LogReader(DataSourceReader):
     def __init__(self, logs: Logs) -> None:
         self.logs = logs
 
-    def partitions(self) -> list[Piece]:
-        return self.logs.pieces() or [Piece(None, "", 0, 0)]
+    def partitions(self) -> list[Share]:
+        return self.logs.shares()
+
+    def read(self, share: Share) -> Iterator[tuple]:
+        return chain.from_iterable(map(read_piece, share.pieces))
 
-    def read(self, piece: Piece) -> Iterator[tuple]:
-        return read_piece(piece) if piece.path else iter(())
+
+class LineReader(LogReader):
+    def read(self, share: Share) -> Iterator[pa.RecordBatch]:
+        return read_lines(share.pieces)
 
 
 class LogStreamReader(LogReader, DataSourceStreamReader):
@@ -168,8 +229,8 @@ class LogStreamReader(LogReader, DataSourceStreamReader):
         time.sleep(self.settle_seconds)
         return {"until": now}
 
-    def partitions(self, start: dict, end: dict) -> list[Piece]:
-        return self.logs.pieces(start["until"], end["until"]) or [Piece(None, "", 0, 0)]
+    def partitions(self, start: dict, end: dict) -> list[Share]:
+        return self.logs.shares(start["until"], end["until"])
 
 
 class SamplerLogs(DataSource):
@@ -187,7 +248,20 @@ class SamplerLogs(DataSource):
         return LogStreamReader(Logs(self.options), float(self.options.get("settle_seconds", 1)))
 
 
+class LogLines(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "log_lines"
+
+    def schema(self) -> str:
+        return LINE_SCHEMA
+
+    def reader(self, schema) -> LineReader:
+        return LineReader(Logs(self.options))
+
+
 def register(spark: SparkSession) -> None:
-    """Makes the format ``sampler_logs`` known to the session."""
+    """Makes the formats ``sampler_logs`` and ``log_lines`` known to the session."""
     ship_package(spark)
     spark.dataSource.register(SamplerLogs)
+    spark.dataSource.register(LogLines)

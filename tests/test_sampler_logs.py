@@ -63,3 +63,14 @@ def test_white_space_around_process_rows_changes_nothing(spark):
     assert {r["ipc"] for r in telemetry.ipc_samples(lines).collect()} == {3.0}
     assert telemetry.power_summary(lines).where("ipc = 3.0").count() == 4
     assert {r["instr_per_cycle"] for r in telemetry.process_cpu_share(lines).collect()} == {3.0} and telemetry.process_cpu_share(lines).count() == 4
+
+
+def test_small_files_are_read_together(spark, scratch):
+    for run in range(300):
+        os.makedirs(f"{scratch}/logs/run_id={run}")
+        with open(f"{scratch}/logs/run_id={run}/part-0.txt", "w", encoding="utf-8") as f:
+            f.write(LOG)
+    sampler_logs.register(spark)
+    logs = spark.read.format("sampler_logs").load(scratch + "/logs")
+    assert logs.count() == 900 and logs.select("run_id").distinct().count() == 300
+    assert logs.rdd.getNumPartitions() == 1
