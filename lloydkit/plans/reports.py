@@ -13,7 +13,7 @@ from lloydkit.operators import run_times
 from lloydkit.operators import runs as R
 from lloydkit.operators import telemetry as T
 from lloydkit.operators.points import classify_points
-from lloydkit.sources.points_csv import read_lines
+from lloydkit.sources import sampler_logs
 from lloydkit.sources.results_csv import export_columns, shape_label, write_results_csv
 from lloydkit.plans.sql_fragments import (
     CLASSIFIED_POINTS_SQL, PARSED_NUMBER_SQL, RUN_SPEEDUP_SQL, SERIAL_BASELINE_SQL, TIER_SQL,
@@ -181,12 +181,13 @@ def power_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.power_summary(_lines(spark, base_dir))
 
 
-def log_file_summary(spark: SparkSession, path: str, name: str = "run_id") -> DataFrame:
+def log_file_summary(spark: SparkSession, path: str) -> DataFrame:
     """Power, instructions per cycle and temperature of every sampler log in a folder of text files.
 
-    Each log lies in a folder ``<name>=<run>``, which tells its run.
+    Each log lies in a folder ``run_id=<run>``, which tells its run.
     """
-    return T.summarise_logs(read_lines(spark, path, name).withColumnRenamed(name, "run_id"))
+    sampler_logs.register(spark)
+    return T.summarise_logs(spark.read.format("log_lines").load(path))
 
 
 def sample_intervals(spark: SparkSession, base_dir: str) -> DataFrame:

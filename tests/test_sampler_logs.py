@@ -6,6 +6,7 @@ import os
 import pytest
 
 from lloydkit.operators import telemetry
+from lloydkit.plans import reports
 from lloydkit.sources import sampler_logs
 
 HEAD = "*** Sampled system activity (Tue Mar  3 10:00:{:02d} 2026 +0000) (500.50ms elapsed) ***"
@@ -74,3 +75,15 @@ def test_small_files_are_read_together(spark, scratch):
     logs = spark.read.format("sampler_logs").load(scratch + "/logs")
     assert logs.count() == 900 and logs.select("run_id").distinct().count() == 300
     assert logs.rdd.getNumPartitions() == 1
+
+
+def test_lines_of_logs_are_read_once_whatever_the_pieces(spark, folder):
+    sampler_logs.register(spark)
+    read = lambda size: sorted(spark.read.format("log_lines").option("piece_bytes", size).load(folder).collect())
+    rows = read(1 << 20)
+    assert [r["line"] for r in rows if r["run_id"] == "a b"] == LOG.split("\n")[:-1]
+    assert all(read(size) == rows for size in (1000, 97))
+    summary = reports.log_file_summary(spark, folder)
+    assert {r["run_id"]: (r["n_lines"], r["n_samples"], r["thermals"]) for r in summary.collect()} == {
+        "a b": (11, 3, "N/A"), "c:d": (33, 9, "N/A"), "none": (1, 0, "N/A")}
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("log_lines") == 1
