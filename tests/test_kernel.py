@@ -2,8 +2,10 @@
 
 import math
 from fractions import Fraction
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from lloydkit.operators import kernel as K
 
@@ -92,3 +94,17 @@ def test_cluster_sums_equal_plain_limb_sums_for_small_and_large_k():
             for i, limb in enumerate(K.exact_limbs(X[sel], 3)):
                 ref[j, K.COORD_SLOT0 + i * 7: K.COORD_SLOT0 + (i + 1) * 7] = limb.sum(axis=0)
         assert (ref == acc.stats).all()
+
+
+def test_packed_points_give_the_same_statistics():
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(700, 3)).astype(np.float32)
+    ds = rng.integers(0, 2, 700).astype(np.int32)
+    batch = pa.RecordBatch.from_arrays([pa.array(ds), pa.array(np.arange(700)), pa.array(X.tolist(), pa.list_(pa.float32()))],
+                                       names=["ds", "point_id", "features"])
+    models = SimpleNamespace(value={g: {"C": X[:4].astype(np.float64), "E": 3, "Ep": 12} for g in (0, 1)})
+    packed = list(K.pack([batch]))
+    assert [b.column("ds").to_pylist() for b in packed] == [[0, 1]]
+    (plain,), (same,) = K.pass_kernel(models)([batch]), K.unpacked(K.pass_kernel(models))(packed)
+    key = lambda b: sorted(map(tuple, zip(*b.to_pydict().values())))
+    assert key(plain) == key(same)

@@ -43,3 +43,10 @@ def test_a_fit_pass_does_not_shuffle_points(spark, sf001):
     text = plan(prepared.df.mapInArrow(K.pass_kernel(bc), K.STAT_SCHEMA))
     assert "InMemoryTableScan" in text and "Exchange" not in text.split("InMemoryTableScan")[0]
     prepared.release()
+
+
+def test_points_kept_by_the_caller_stay_for_the_next_fit(spark, sf001):
+    valid = clustering.blob_valid_points(spark, sf001).where("dataset = 'single_blob.csv'").persist()
+    list(clustering.fit_each_alone(spark, valid, "first", lloyd.FitOptions()))
+    assert valid.storageLevel.useMemory
+    valid.unpersist()
