@@ -108,3 +108,39 @@ def test_packed_points_give_the_same_statistics():
     (plain,), (same,) = K.pass_kernel(models)([batch]), K.unpacked(K.pass_kernel(models))(packed)
     key = lambda b: sorted(map(tuple, zip(*b.to_pydict().values())))
     assert key(plain) == key(same)
+
+
+def test_passes_without_distances_count_and_sum_the_same():
+    rng = np.random.default_rng(8)
+    for trial in range(40):
+        m, d, k = int(rng.integers(20, 6000)), int(rng.integers(1, 40)), int(rng.integers(1, 12))
+        X = rng.normal(size=(m, d)) * 10 ** rng.uniform(-3, 3)
+        if trial % 3:
+            X = X.astype(np.float32).astype(np.float64)
+        if trial % 4 == 0:
+            X = np.round(X)
+        X[rng.random(X.shape) < 0.1] *= 1e-9
+        e = K.value_exponent(np.abs(X).max())
+        batch = pa.RecordBatch.from_arrays([pa.array(np.zeros(m, np.int32)), pa.array(list(X), pa.list_(pa.float64()))], names=["ds", "features"])
+        model = {"C": X[:k].copy(), "E": e} | ({"P": X[-k:].copy()} if trial % 2 else {})
+
+        def totals(more):
+            out = {}
+            for rows in K.pass_kernel(SimpleNamespace(value={0: model | more}))([batch]):
+                for _, grp, slot, v in zip(*rows.to_pydict().values()):
+                    limb, dim = divmod(slot - K.COORD_SLOT0, d)
+                    if slot >= K.COORD_SLOT0:
+                        out[grp, dim] = out.get((grp, dim), 0) + (v << K.LIMB_WEIGHTS[limb])
+                    elif slot < K.SLOT_SSE0:
+                        out[grp, "count", slot] = v
+            return {key: v for key, v in out.items() if v}
+
+        assert totals({}) == totals({"Ep": K.squared_exponent(e, d)}), trial
+
+
+def test_points_of_small_batches_share_blocks():
+    batches = [pa.RecordBatch.from_arrays([pa.array([0, 1], pa.int32()), pa.array([i, -i])], names=["ds", "point_id"]) for i in range(50)]
+    (packed,) = K.pack(batches)
+    assert packed.column("ds").to_pylist() == [0, 1]
+    ids = [pa.ipc.open_stream(b.as_buffer()).read_all().column("point_id").to_pylist() for b in packed.column("block")]
+    assert ids == [list(range(50)), [-i for i in range(50)]]
