@@ -1,7 +1,9 @@
 """Physical plans keep the properties that matter at scale."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lloydkit.operators import kernel as K
 from lloydkit.operators import lloyd
@@ -50,3 +52,19 @@ def test_points_kept_by_the_caller_stay_for_the_next_fit(spark, sf001):
     list(clustering.fit_each_alone(spark, valid, "first", lloyd.FitOptions()))
     assert valid.storageLevel.useMemory
     valid.unpersist()
+
+
+def test_workers_get_few_packed_blocks_at_once(spark):
+    blocks = spark.range(0, 40, 1, 1).select(F.lit(0).alias("ds"), F.repeat(F.lit("x"), 1 << 20).cast("binary").alias("values"))
+
+    def sizes(_):
+        def run(batches):
+            for b in batches:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([0], pa.int32())] * 3 + [pa.array([b.nbytes], pa.int64())], names=["ds", "grp", "slot", "ival"])
+        return run
+
+    before = spark.conf.get(lloyd.BATCH_SETTING)
+    found = [r["ival"] for r in lloyd.run_kernel(spark, blocks, {0: {}}, sizes, K.STAT_SCHEMA, reduce="none")]
+    assert sum(found) >= 40 << 20 and max(found) < 10 << 20
+    assert spark.conf.get(lloyd.BATCH_SETTING) == before
