@@ -68,3 +68,12 @@ def test_workers_get_few_packed_blocks_at_once(spark):
     found = [r["ival"] for r in lloyd.run_kernel(spark, blocks, {0: {}}, sizes, K.STAT_SCHEMA, reduce="none")]
     assert sum(found) >= 40 << 20 and max(found) < 10 << 20
     assert spark.conf.get(lloyd.BATCH_SETTING) == before
+
+
+def test_partitions_are_merged_before_points_are_joined(spark, sf001):
+    valid = clustering.blob_valid_points(spark, sf001).where("dataset = 'single_blob.csv'").repartition(9).persist()
+    prepared = lloyd.prepare_points(spark, valid, collect_dataset_info(valid))
+    steps = plan(prepared.df)
+    assert prepared.partitions < 9 and steps.index("BroadcastHashJoin") < steps.index("Coalesce")
+    prepared.release()
+    valid.unpersist()
