@@ -38,19 +38,36 @@ def shares(rows: DataFrame, group: list[str], value: str, tie: str, parts: Colum
     return ranked.withColumn(out, part).drop(SLICE, "_place", "_before", "_all")
 
 
+def tile_of(points: DataFrame, tiled: DataFrame) -> DataFrame:
+    """Adds ``tile`` to whole points, by the first point of every strip and tile in ``tiled``.
+
+    The table of these first points has a row for each dataset and an entry for each file, so it is broadcast.
+    """
+    tiles = tiled.groupBy("dataset", "_strip", "tile").agg(F.min(F.struct("_x", "ord")).alias("x"), F.min(F.struct("_y", "ord")).alias("y"))
+    strips = tiles.groupBy("dataset", "_strip").agg(F.min("x").alias("x"), F.collect_list(F.struct("y", "tile")).alias("tiles"))
+    borders = strips.groupBy("dataset").agg(F.sort_array(F.collect_list(F.struct("x", F.sort_array("tiles").alias("tiles")))).alias("_strips"))
+
+    def last(entries: Column, key: str, value: Column) -> Column:
+        return F.element_at(F.filter(entries, lambda e: e[key] <= F.struct(value, "ord")), -1)
+
+    tile = last(last(F.col("_strips"), "x", coordinate(0))["tiles"], "y", coordinate(1))["tile"]
+    return points.join(F.broadcast(borders), "dataset").select(*points.columns, tile.alias("tile"))
+
+
 def write_tiles(points: DataFrame, path: str, points_per_file: int = POINTS_PER_FILE) -> DataFrame:
     """Writes a point table as ``<path>/points``, one file per tile, and returns the list of tiles.
 
     ``points`` has ``dataset``, ``ord`` and ``features`` and is read several times. The list, kept
     as ``<path>/tiles``, has each tile's number of points and smallest and largest coordinates.
+    Borders are found from two coordinates alone, so whole points are shuffled only once, to their files.
     """
     sizes = points.groupBy("dataset").agg(F.count(F.lit(1)).alias("_n"))
     tiles = F.greatest(F.ceil(F.col("_n") / points_per_file), F.when(F.col("_n") >= SPLIT_FROM, LEAST_TILES).otherwise(1))
     sides = sizes.select("dataset", F.ceil(F.sqrt(tiles)).cast("int").alias("_side"))
-    rows = points.join(sides, "dataset").withColumns({"_x": coordinate(0), "_y": coordinate(1)})
+    rows = points.select("dataset", "ord", coordinate(0).alias("_x"), coordinate(1).alias("_y")).join(sides, "dataset")
     strips = shares(rows, ["dataset"], "_x", "ord", F.col("_side"), "_strip")
     tiled = shares(strips, ["dataset", "_strip"], "_y", "ord", F.col("_side"), "_tile")
-    tiled = tiled.withColumn("tile", F.col("_strip") * F.col("_side") + F.col("_tile")).select(*points.columns, "tile")
+    tiled = tile_of(points, tiled.withColumn("tile", F.col("_strip") * F.col("_side") + F.col("_tile")))
     tiled.repartition("dataset", "tile").write.partitionBy("dataset", "tile").parquet(f"{path}/points")
     spark = points.sparkSession
     x, y = coordinate(0), coordinate(1)

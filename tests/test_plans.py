@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lloydkit.operators import kernel as K
+from lloydkit.operators import layout
 from lloydkit.operators import lloyd
 from lloydkit.operators.points import collect_dataset_info
 from lloydkit.plans import clustering, points, reports
@@ -77,3 +78,15 @@ def test_partitions_are_merged_before_points_are_joined(spark, sf001):
     assert prepared.partitions < 9 and steps.index("BroadcastHashJoin") < steps.index("Coalesce")
     prepared.release()
     valid.unpersist()
+
+
+def test_points_get_their_tile_without_a_shuffle(spark):
+    values = [(("a", "b")[i % 2], i, [float(i * 7 % 5), float(i * 3 % 4)]) for i in range(60)]
+    rows = spark.createDataFrame(values, "dataset string, ord long, features array<double>")
+    sides = rows.select("dataset", "ord", layout.coordinate(0).alias("_x"), layout.coordinate(1).alias("_y"))
+    strips = layout.shares(sides, ["dataset"], "_x", "ord", F.lit(3), "_strip")
+    tiled = layout.shares(strips, ["dataset", "_strip"], "_y", "ord", F.lit(2), "_tile").withColumn("tile", F.col("_strip") * 2 + F.col("_tile"))
+    found = layout.tile_of(rows, tiled)
+    assert "Exchange" not in plan(found).split("BroadcastExchange")[0]
+    key = lambda df: {(r["dataset"], r["ord"]): r["tile"] for r in df.collect()}
+    assert key(found) == key(tiled) and len(set(key(found).values())) == 6
